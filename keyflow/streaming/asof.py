@@ -1,0 +1,153 @@
+"""Streaming as-of lookup of events in a changelog table.
+
+Spark has no streaming as-of join, so this is a stateful operator per key
+(``applyInPandasWithState``).  Events and table versions of one key arrive in
+the same group; the state holds the key's current table version and, in
+buffered mode, the rows the watermark has not passed yet.
+
+* **Buffered** (event-time timeout): rows wait until the watermark passes
+  their time, then are applied in ``(time, versions first, offset,
+  partition)`` order, so an event sees every version with a time not after
+  its own, even one that arrived in a later micro-batch.  Output waits for
+  the watermark, and a finite replay keeps its last ``delay`` of rows in
+  state until newer rows move the watermark.
+* **Low latency** (no timeout): rows of each micro-batch are applied at once
+  in the same order, so an event sees whatever version has been applied so
+  far, as an embedded key-value lookup does.
+
+A key whose current version is a delete and that has nothing buffered is
+removed from state: a missing key and a deleted key answer the same.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from keyflow.functions.text import epoch_millis
+
+VERSION, EVENT = 0, 1
+
+STATE_SCHEMA = StructType(
+    [
+        StructField("has_version", BooleanType()),
+        StructField("t", LongType()),
+        StructField("offset", LongType()),
+        StructField("partition", IntegerType()),
+        StructField("value", StringType()),
+        StructField("pending", StringType()),
+    ]
+)
+OUTPUT_SCHEMA = StructType(
+    [
+        StructField("key", StringType()),
+        StructField("payload", StringType()),
+        StructField("table_value", StringType()),
+    ]
+)
+
+
+def _order(row: list) -> tuple:
+    t, side, offset, partition = row[0], row[1], row[2], row[3]
+    return (t, side, -1 if offset is None else offset, -1 if partition is None else partition)
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def asof_step(buffered: bool):
+    """The per-key state function for ``applyInPandasWithState``."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            has, cur_t, cur_off, cur_part, cur_val, pending_json = state.get
+            pending = json.loads(pending_json) if pending_json else []
+        else:
+            has, cur_t, cur_off, cur_part, cur_val, pending = False, None, None, None, None, []
+        rows = pending
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                rows.append([
+                    int(r.t), int(r.side),
+                    None if _none(r.offset) is None else int(r.offset),
+                    None if _none(r.partition) is None else int(r.partition),
+                    _none(r.value), _none(r.payload),
+                ])
+        if buffered:
+            watermark = state.getCurrentWatermarkMs()
+            ready = [r for r in rows if r[0] <= watermark]
+            later = [r for r in rows if r[0] > watermark]
+        else:
+            ready, later = rows, []
+        ready.sort(key=_order)
+        out_payload, out_value = [], []
+        for t, side, offset, partition, value, payload in ready:
+            if side == VERSION:
+                newer = not has or (t, offset, partition) >= (cur_t, cur_off, cur_part) or not buffered
+                if newer:
+                    has, cur_t, cur_off, cur_part, cur_val = True, t, offset, partition, value
+            elif has and cur_val is not None:
+                out_payload.append(payload)
+                out_value.append(cur_val)
+        if later or (has and cur_val is not None):
+            state.update((has, cur_t, cur_off, cur_part, cur_val, json.dumps(later) if later else None))
+            if later:
+                state.setTimeoutTimestamp(min(r[0] for r in later))
+        else:
+            state.remove()
+        if out_payload:
+            yield pd.DataFrame({"key": [key[0]] * len(out_payload), "payload": out_payload, "table_value": out_value})
+
+    return step
+
+
+def asof_stream(
+    events: DataFrame,
+    versions: DataFrame,
+    event_ts_ms: str,
+    payload: list[str],
+    buffered: bool = True,
+) -> DataFrame:
+    """Streaming as-of lookup: ``key, payload (JSON of the event's payload
+    columns), table_value``.  In buffered mode both inputs must already carry
+    a watermark on ``ts``."""
+    ev = events.where(F.col("key").isNotNull()).select(
+        "key",
+        "ts",
+        F.col(event_ts_ms).cast("long").alias("t"),
+        F.lit(EVENT).alias("side"),
+        F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("string").alias("value"),
+        F.to_json(F.struct(*payload)).alias("payload"),
+    )
+    vs = versions.where(F.col("key").isNotNull()).select(
+        "key",
+        "ts",
+        epoch_millis("ts").alias("t"),
+        F.lit(VERSION).alias("side"),
+        "offset",
+        "partition",
+        "value",
+        F.lit(None).cast("string").alias("payload"),
+    )
+    timeout = GroupStateTimeout.EventTimeTimeout if buffered else GroupStateTimeout.NoTimeout
+    return (
+        ev.unionByName(vs)
+        .groupBy("key")
+        .applyInPandasWithState(asof_step(buffered), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+    )
