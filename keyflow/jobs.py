@@ -25,7 +25,7 @@ from keyflow.sources.sinks import (
     count_by_topic,
     publish,
     read_published,
-    route_by_topic,
+    route_by_topic as write_routed,
 )
 from keyflow.sources.topics import INPUT_TOPICS, distinct_records, read_topic
 from keyflow.sources.wire import WIRE_RECORD_ID, decode_wire, read_wire
@@ -66,13 +66,13 @@ def decode_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def route_by_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode raw records and write each under its topic's folder; report
     records and null values written per topic (read back from the folders)."""
     wire = read_wire(spark, table_path(tables_dir, "wire_log")).drop("headers")
     decoded = decode_wire(distinct_records(wire, record_id=WIRE_RECORD_ID))
     root = new_run_dir(spark, "route_by_topic")
-    route_by_topic(decoded.select("topic", "partition", "offset", "key", "value", "ts"), root)
+    write_routed(decoded.select("topic", "partition", "offset", "key", "value", "ts"), root)
     written = spark.read.parquet(root)
     return count_by_topic(written)
 
