@@ -228,12 +228,19 @@ def correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlate_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship job, written to output-a; returns output-a."""
+    run = new_run_dir(spark, "correlate_and_enrich")
+
+    def keep_pairs(pairs: DataFrame) -> DataFrame:
+        pairs.write.mode("append").parquet(f"{run}/pairs")
+        return spark.read.schema(pairs.schema).parquet(f"{run}/pairs")
+
     out = primary.correlate_and_enrich(
         topic(spark, tables_dir, "input_a"),
         topic(spark, tables_dir, "input_b"),
         topic(spark, tables_dir, "input_c"),
+        materialize=keep_pairs,
     )
-    path = new_run_dir(spark, "correlate_and_enrich") + "/output-a"
+    path = f"{run}/output-a"
     publish(out, path, OUTPUT_SCHEMA)
     return read_published(spark, path, OUTPUT_SCHEMA)
 

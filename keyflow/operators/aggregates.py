@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import epoch_millis
 from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
-from keyflow.sources.topics import RECORD_ID, distinct_records
+from keyflow.sources.topics import distinct_records
 
 
 def reduce_by_key(events: DataFrame, measure: str = "n") -> DataFrame:
@@ -56,7 +56,7 @@ def running_reduce(
             Running("ts_ms", "max", "_ts_ms"),
         ],
         split_on="offset",
-        distinct_on=RECORD_ID if distinct else None,
+        distinct=distinct,
         rows_per_chunk=rows_per_chunk,
     )
     return scanned.drop("_ts_ms")

@@ -97,6 +97,7 @@ def asof_join(
     events: DataFrame,
     versions: DataFrame,
     event_ts_ms: str = "ts_ms",
+    distinct: bool = False,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
@@ -113,7 +114,10 @@ def asof_join(
     versions before events at equal times, carrying the greatest version seen
     so far (``ordered_scan``, which splits heavy keys into time chunks).  The
     version is carried as a struct so a tombstone hides older values instead
-    of being skipped like a null.
+    of being skipped like a null.  With ``distinct``, identical input rows
+    (redelivered copies) are dropped in the same shuffle.  Only versions feed
+    the carried maximum, so heavy keys' chunk totals are computed from the
+    versions alone.
     """
     ev = events.where(F.col("key").isNotNull())
     ev_struct = F.struct(*[F.col(c) for c in ev.columns])
@@ -148,6 +152,8 @@ def asof_join(
         order=["_t", "_side"],
         measures=[Running("_asof", "max", "_ver", inclusive=True)],
         split_on="_t",
+        distinct=distinct,
+        carry_from=right,
         rows_per_chunk=rows_per_chunk,
         broadcast_limit=broadcast_limit,
     )

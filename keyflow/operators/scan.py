@@ -11,10 +11,12 @@ consecutive positions and computes a two-level prefix:
    The table of heavy groups has at most ``rows / rows_per_chunk`` rows; it is
    broadcast only when that count is under ``broadcast_limit``, and joined by
    shuffle otherwise.
-2. Rows are hash partitioned once on ``(group, chunk)``.  Per-chunk totals are
-   aggregated in place, a small window over the chunk totals of each group
-   gives every chunk the total of all chunks before it (the carry), and the
+2. Rows are hash partitioned once on ``(group, chunk)``.  Chunk totals of the
+   heavy groups are aggregated, a small window over them gives every chunk id
+   of a heavy group the total of all chunks before it (the carry), and the
    carry is joined back on ``(group, chunk)`` without moving the rows again.
+   When no group is heavy, all of this reduces to one shuffle on the group
+   and one window.
 3. A window per ``(group, chunk)`` adds the running value inside the chunk to
    its carry.
 
@@ -59,15 +61,20 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def assign_chunks(
-    df: DataFrame,
-    by: list[str],
-    split_on: str,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary groups, a range index of ``split_on``
-    for groups with more than ``rows_per_chunk`` rows."""
+def _chunked(df: DataFrame, by: list[str], split_on: str, heavy: DataFrame | None, n_heavy: int, broadcast_limit: int) -> DataFrame:
+    side = F.broadcast(heavy) if n_heavy <= broadcast_limit else heavy
+    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor((F.col(split_on) - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
+    )
+    return df.join(side, on=by, how="left").withColumn("_chunk", chunk).drop("_lo", "_hi", "_width")
+
+
+def heavy_groups(
+    df: DataFrame, by: list[str], split_on: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> tuple[DataFrame, int]:
+    """Groups with more than ``rows_per_chunk`` rows, with the width of
+    ``split_on`` that gives each chunk about that many rows.  Returns the
+    table and its row count (at most ``rows / rows_per_chunk``)."""
     stats = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(split_on).alias("_lo"),
@@ -77,18 +84,12 @@ def assign_chunks(
     heavy = stats.where(F.col("_n") > F.lit(rows_per_chunk)).select(
         *by,
         "_lo",
+        "_hi",
         F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_chunk)) / F.col("_n")))
         .cast("long")
         .alias("_width"),
     )
-    n_heavy = heavy.count()
-    if n_heavy == 0:
-        return df.withColumn("_chunk", F.lit(0).cast("long"))
-    side = F.broadcast(heavy) if n_heavy <= broadcast_limit else heavy
-    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((F.col(split_on) - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    )
-    return df.join(side, on=by, how="left").withColumn("_chunk", chunk).drop("_lo", "_width")
+    return heavy, heavy.count()
 
 
 def ordered_scan(
@@ -97,30 +98,71 @@ def ordered_scan(
     order: list[str | Column],
     measures: list[Running],
     split_on: str,
-    distinct_on: tuple[str, ...] | None = None,
+    distinct: bool = False,
+    carry_from: DataFrame | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Running sums and maxima per group ``by`` in ``order``.
 
-    ``split_on`` must be the leading ordering column (numeric).  When
-    ``distinct_on`` names a record id, copies of a record are dropped inside
-    the same shuffle.  Rows whose ``by`` columns are null are kept and scanned
-    as one unsplit group.
+    ``split_on`` must be the leading ordering column (numeric).  With
+    ``distinct`` identical rows (redelivered copies) are dropped inside the
+    same shuffle.  ``carry_from`` may hold just the rows that contribute to
+    the measures (the others would add nothing); the chunk totals are then
+    computed from it instead of from ``df``.  Rows whose ``by`` columns are
+    null are kept and scanned as one unsplit group.
+
+    When no group is heavy the plan is one hash shuffle on ``by`` followed by a
+    window; otherwise heavy groups are split as described in the module
+    docstring.
     """
-    chunked = assign_chunks(df, by, split_on, rows_per_chunk, broadcast_limit)
-    parts = [*by, "_chunk"]
-    chunked = chunked.repartition(*parts)
-    if distinct_on:
-        chunked = chunked.dropDuplicates([*parts, *distinct_on])
+    heavy, n_heavy = heavy_groups(df, by, split_on, rows_per_chunk)
+
+    if n_heavy == 0:
+        rows = df.repartition(*by)
+        if distinct:
+            rows = rows.distinct()
+        window = Window.partitionBy(*by).orderBy(*order)
+        for m in measures:
+            frame = window.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
+            rows = rows.withColumn(m.name, _agg(m.kind, F.col(m.column)).over(frame))
+        return rows
 
-    per_chunk = chunked.groupBy(*parts).agg(
+    parts = [*by, "_chunk"]
+    chunked = _chunked(df, by, split_on, heavy, n_heavy, broadcast_limit).repartition(*parts)
+    if distinct:
+        chunked = chunked.distinct()
+    source = chunked if carry_from is None else _chunked(carry_from, by, split_on, heavy, n_heavy, broadcast_limit)
+    if carry_from is not None and distinct:
+        source = source.distinct()
+    heavy_keys = heavy.select(*by)
+    if n_heavy <= broadcast_limit:
+        heavy_keys = F.broadcast(heavy_keys)
+    source = source.join(heavy_keys, on=by, how="left_semi")
+
+    # Totals of every chunk of a heavy group, and one marker row per chunk id
+    # the group's range can hold, so chunks without contributing rows still
+    # get the carry of the chunks before them.
+    totals = source.groupBy(*parts).agg(
         *[_agg(m.kind, F.col(m.column)).alias(f"_chunk_{m.name}") for m in measures]
+    ).withColumn("_is_id", F.lit(False))
+    last_chunk = F.floor((F.col("_hi") - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
+    ids = heavy.select(
+        *by,
+        F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"),
+        *[F.lit(None).cast(totals.schema[f"_chunk_{m.name}"].dataType).alias(f"_chunk_{m.name}") for m in measures],
+        F.lit(True).alias("_is_id"),
     )
-    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        *parts,
-        *[_agg(m.kind, F.col(f"_chunk_{m.name}")).over(before).alias(f"_carry_{m.name}") for m in measures],
+    before = Window.partitionBy(*by).orderBy("_chunk").rangeBetween(Window.unboundedPreceding, -1)
+    carry = (
+        totals.unionByName(ids)
+        .select(
+            *parts,
+            "_is_id",
+            *[_agg(m.kind, F.col(f"_chunk_{m.name}")).over(before).alias(f"_carry_{m.name}") for m in measures],
+        )
+        .where(F.col("_is_id"))
+        .drop("_is_id")
     )
     scanned = chunked.join(carry, on=parts, how="left")
 

@@ -14,6 +14,8 @@ writing topics is left to the jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,17 @@ def correlate_and_enrich(
     within_ms: int = HOUR_MS,
     bucket_ms: int | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The flagship dataflow: ``key, value, ts_ms`` for output-a."""
+    """The flagship dataflow: ``key, value, ts_ms`` for output-a.
+
+    The pairs are materialized between the two stages (by default a reliable
+    ``checkpoint`` in the shared checkpoint folder): the lookup sizes its key
+    groups with one pass and scans them with another, and both then read the
+    stored pairs instead of repeating the windowed join.  A job may pass its
+    own ``materialize`` that writes the pairs to an intermediate folder."""
     pairs = correlated_pairs(stream_a, stream_b, needle, within_ms, bucket_ms)
+    pairs = materialize(pairs) if materialize is not None else pairs.checkpoint()
     return enrich_pairs(pairs, table_c, needle, rows_per_chunk)
 
 
@@ -142,11 +152,10 @@ def stream_table_join(events: DataFrame, table: DataFrame) -> DataFrame:
     """Enrich each event (non-null key and value) with the table's value as of
     the event's time: ``partition, offset, key, value, ts_ms`` where value is
     the event's value followed by the table's."""
-    ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    ev = distinct_records(ev).select(
+    ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "partition", "offset", "key", "value", epoch_millis("ts").alias("ts_ms")
     )
-    hits = asof_join(ev, changelog(table), "ts_ms")
+    hits = asof_join(ev, changelog(table), "ts_ms", distinct=True)
     return hits.select(
         "partition", "offset", "key", F.concat("value", "table_value").alias("value"), "ts_ms"
     )

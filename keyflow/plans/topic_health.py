@@ -98,7 +98,7 @@ def late_arrivals_by_partition(
         order=["offset"],
         measures=[Running("_before", "max", "_t", inclusive=False)],
         split_on="offset",
-        distinct_on=("offset",),
+        distinct=True,
         rows_per_chunk=rows_per_chunk,
     )
     lateness = F.greatest(F.coalesce(F.col("_before") - F.col("_t"), F.lit(0)), F.lit(0))
@@ -135,8 +135,9 @@ def join_fanout_by_key(
     b = usable(stream_b)
     # side orders rows at equal times: lower probes (exclusive) before B
     # records, upper probes (inclusive) after them.
+    b_marks = b.select("key", "_t", F.lit(1).alias("_side"), F.lit(1).alias("_inc"), F.lit(0).alias("_sign"))
     marks = (
-        b.select("key", "_t", F.lit(1).alias("_side"), F.lit(1).alias("_inc"), F.lit(0).alias("_sign"))
+        b_marks
         .unionByName(
             a.select(
                 "key",
@@ -162,6 +163,7 @@ def join_fanout_by_key(
         order=["_t", "_side"],
         measures=[Running("_b_so_far", "sum", "_inc")],
         split_on="_t",
+        carry_from=b_marks,
         rows_per_chunk=rows_per_chunk,
     )
     pairs = (

@@ -70,15 +70,21 @@ def read_topic_stream(
 def distinct_records(df: DataFrame, *cluster: str, record_id=RECORD_ID) -> DataFrame:
     """Keep one row per record, dropping redelivered copies.
 
-    Without ``cluster`` this is a shuffle on the record id.  With ``cluster``
-    columns (a key the next step groups or joins on) the rows are hash
-    partitioned on those columns once and deduplicated inside each partition,
-    so the following aggregate, join or window reuses the same shuffle.  This
-    is exact because copies agree in every column, hence in ``cluster`` too.
+    Copies agree in every column, so in batch this is a ``distinct`` over all
+    columns: a hash aggregate whose map-side half already drops copies that
+    share a task.  Without ``cluster`` it shuffles on the whole row.  With
+    ``cluster`` columns (a key the next step groups or joins on) the rows are
+    hash partitioned on those columns once and deduplicated inside each
+    partition, so the following aggregate, join or window reuses that shuffle.
+
+    On a stream, state is keyed by ``record_id`` alone so it stays small; a
+    copy arriving in a later micro-batch is still dropped.
     """
-    if not cluster:
+    if df.isStreaming:
         return df.dropDuplicates(list(record_id))
-    return df.repartition(*cluster).dropDuplicates([*cluster, *record_id])
+    if cluster:
+        df = df.repartition(*cluster)
+    return df.distinct()
 
 
 def with_ts_ms(df: DataFrame, ts: str = "ts", name: str = "ts_ms") -> DataFrame:
