@@ -378,3 +378,14 @@ def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_key_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.live_key_estimate(input_topics(spark, tables_dir))
+
+
+def wire_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid UTF-8 keys and values per topic of the raw connector records."""
+    return topic_health.wire_decode_errors(read_wire(spark, table_path(tables_dir, "wire_log")))
+
+
+def catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported input topics checked against the topic catalog."""
+    catalog = spark.read.parquet(table_path(tables_dir, "topic_catalog"))
+    return topic_health.catalog_conformance(catalog, input_topics(spark, tables_dir))

@@ -222,3 +222,43 @@ def live_key_estimate(topics: dict[str, DataFrame], rsd: float = 0.01) -> DataFr
         F.count_if(F.col("value").isNotNull()).cast("double").alias("approx_live_keys")
     )
     return approx.join(live, "topic", "left").select("topic", "approx_keys", "approx_live_keys")
+
+
+def wire_decode_errors(wire: DataFrame) -> DataFrame:
+    """Per topic of raw connector records: distinct records, null keys and
+    values, and keys and values whose bytes are not valid UTF-8 (they decode
+    with U+FFFD substitutions).  A rising count points at a producer writing
+    another encoding."""
+    recs = distinct_records(wire.drop("headers"), record_id=("topic", *RECORD_ID))
+
+    def invalid(c: str):
+        return F.col(c).isNotNull() & ~F.is_valid_utf8(F.col(c).cast("string"))
+
+    return recs.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(invalid("key")).alias("invalid_keys"),
+        F.count_if(invalid("value")).alias("invalid_values"),
+    )
+
+
+def catalog_conformance(catalog: DataFrame, topics: dict[str, DataFrame]) -> DataFrame:
+    """Each exported input topic against the topic catalog: declared role,
+    cleanup policy and partition count; partition numbers seen; rows whose
+    partition number is outside ``0 .. partitions - 1``; and deletes (null
+    values), which only a compacted table topic should carry.
+
+    The catalog holds one row per topic, so it is broadcast to the scan."""
+    cat = F.broadcast(catalog.select("topic", "role", "cleanup_policy", "partitions"))
+    rows = labelled(topics).select("topic", "partition", "value").join(cat, "topic", "left")
+    outside = (F.col("partition") < 0) | (F.col("partition") >= F.col("partitions"))
+    return rows.groupBy("topic").agg(
+        F.first("role").alias("role"),
+        F.first("cleanup_policy").alias("cleanup_policy"),
+        F.first("partitions").alias("partitions_declared"),
+        F.count_distinct("partition").alias("partitions_seen"),
+        F.count_if(F.coalesce(outside, F.lit(False))).alias("rows_outside"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+    )

@@ -1,5 +1,6 @@
 """Readers and writers: exported topics, raw connector records, sink folders."""
 
+from keyflow.sources.generator import LOAD_TOPICS, generate_records
 from keyflow.sources.sinks import (
     read_sink,
     read_sink_stream,
@@ -19,12 +20,16 @@ from keyflow.sources.wire import (
     WIRE_SCHEMA,
     decode_utf8,
     decode_wire,
+    kafka_sink_frame,
     kafka_source_options,
     read_wire,
     read_wire_stream,
 )
 
 __all__ = [
+    "LOAD_TOPICS",
+    "generate_records",
+    "kafka_sink_frame",
     "INPUT_TOPICS",
     "OUTPUT_TOPICS",
     "RECORD_SCHEMA",

@@ -104,3 +104,23 @@ def kafka_source_options(
         "includeHeaders": "true",
         "failOnDataLoss": "true",
     }
+
+
+def kafka_sink_frame(records: DataFrame, topic: str | None = None) -> DataFrame:
+    """Shape records (``key``, ``value``, ``ts`` and optionally ``topic``) for
+    ``write(Stream).format("kafka")``: key and value as UTF-8 bytes, nulls
+    kept (a null value is a tombstone), and the event time in a ``ts_ms``
+    header because the Kafka sink sets its own record timestamp.  Without
+    ``topic`` each row goes to the topic it names."""
+    cols = [
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.array(
+            F.struct(
+                F.lit("ts_ms").alias("key"),
+                F.unix_millis(F.col("ts")).cast("string").cast("binary").alias("value"),
+            )
+        ).alias("headers"),
+    ]
+    cols.append(F.lit(topic).alias("topic") if topic else F.col("topic"))
+    return records.select(*cols)

@@ -69,3 +69,33 @@ def test_decode_wire_records_matches_python_decoder(spark, tables_root):
     assert got == expected
     streamed = streaming_jobs.decode_wire_records_stream(spark, tables)
     assert streamed.count() == len(expected)
+
+
+def test_wire_decode_errors_match_python(spark, tables_root):
+    import pyarrow.parquet as pq
+
+    tables = f"{tables_root}/odd"
+    seen = {}
+    for r in pq.read_table(f"{tables}/wire_log.parquet").to_pylist():
+        seen[(r["topic"], r["partition"], r["offset"])] = (r["key"], r["value"])
+
+    def bad(b):
+        if b is None:
+            return False
+        try:
+            b.decode("utf-8")
+            return False
+        except UnicodeDecodeError:
+            return True
+
+    expected = {}
+    for (topic, _, _), (k, v) in seen.items():
+        e = expected.setdefault(topic, [0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += k is None
+        e[2] += v is None
+        e[3] += bad(k)
+        e[4] += bad(v)
+    got = {r.topic: [r.records, r.null_keys, r.null_values, r.invalid_keys, r.invalid_values]
+           for r in jobs.wire_decode_errors(spark, tables).collect()}
+    assert got == expected
