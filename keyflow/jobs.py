@@ -16,7 +16,7 @@ from keyflow.functions.text import epoch_millis, trimmed_utf16_length
 from keyflow.operators.aggregates import running_reduce
 from keyflow.operators.streams import keep_containing, map_values
 from keyflow.functions.text import upper_full, wrap_int32
-from keyflow.operators.tables import changelog, latest_per_key, snapshot, snapshot_as_of
+from keyflow.operators.tables import changelog, snapshot, snapshot_as_of
 from keyflow.plans import lanes, primary, topic_health
 from keyflow.session import new_run_dir, table_path
 from keyflow.sources.sinks import (
@@ -136,9 +136,14 @@ def latest_event_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = topic(spark, tables_dir, "input_a").where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    latest = latest_per_key(a, carry=("value",)).select("key", "value", "offset")
-    times = a.groupBy("key").agg(F.max(epoch_millis("ts")).alias("ts_ms"))
-    return latest.join(times, "key").select("key", "value", "ts_ms", "offset")
+    # One aggregate: the record with the greatest (offset, partition) gives
+    # the value and the greatest offset; the latest time is a separate max.
+    # Both combine map-side, so a hot key costs one row per task.
+    latest = a.groupBy("key").agg(
+        F.max(F.struct("offset", "partition", "value")).alias("_last"),
+        F.max(epoch_millis("ts")).alias("ts_ms"),
+    )
+    return latest.select("key", F.col("_last.value").alias("value"), "ts_ms", F.col("_last.offset").alias("offset"))
 
 
 def reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +305,7 @@ def run_primary_app(spark: SparkSession, tables_dir: str, run_dir: str, observe:
             F.concat("a_value", "b_value").alias("value"),
             F.greatest("a_ts_ms", "b_ts_ms").alias("ts_ms"),
         )
-        out_a = primary.enrich_pairs(pairs, c)
+        out_a = primary.enrich_pairs(pairs.checkpoint(), c)
         e_recs = counted(distinct_records(e), STAGES[6])
         lengths = e_recs.select("partition", "offset", "ts", "key", trimmed_utf16_length("value").alias("n"))
         running = running_reduce(lengths, "n", distinct=False)

@@ -182,15 +182,19 @@ def hot_keys(topics: dict[str, DataFrame], top: int = 10) -> DataFrame:
     """The ``top`` keys by record count in each topic, ties by key, with their
     share of all the topic's records (null keys included in the total).
 
-    The rank filter becomes a per-task top-k before the shuffle
-    (``WindowGroupLimit``), so only ``top`` rows per task and topic move."""
-    recs = distinct_labelled(topics)
-    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
-    counts = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records")
+    One count per ``(topic, key)`` (combined map-side) feeds both the ranking
+    and the per-topic totals, so the copies are dropped and counted once.  The
+    null key sorts after every real key, so it never takes a ranked place, and
+    the rank filter becomes a per-task top-k before the shuffle
+    (``WindowGroupLimit``): only ``top`` rows per task and topic move."""
+    counts = distinct_labelled(topics).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
+    order = Window.partitionBy("topic").orderBy(
+        F.col("key").isNull().asc(), F.col("records").desc(), F.col("key").asc()
+    )
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(
+        (F.col("rank") <= top) & F.col("key").isNotNull()
     )
-    order = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     # One total per topic: a handful of rows whatever the data size.
     return ranked.join(F.broadcast(totals), "topic").select(
         "topic",
