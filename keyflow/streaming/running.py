@@ -1,0 +1,75 @@
+"""Per-record running totals on a stream.
+
+A streaming aggregate in update mode emits one total per key per
+micro-batch.  The change stream of a keyed reduce emits one total per
+record, so this keeps each key's total in state and, per micro-batch, applies
+the key's new records in log order and emits the total after each.
+Records of a key must reach the stream in log order across micro-batches,
+which a Kafka source guarantees within a partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from keyflow.functions.text import epoch_millis, trimmed_utf16_length
+
+STATE_SCHEMA = StructType(
+    [StructField("total", LongType()), StructField("ts_ms", LongType()), StructField("offset", LongType())]
+)
+OUTPUT_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+        StructField("ts_ms", LongType()),
+    ]
+)
+
+
+def _wrap32(total: int) -> int:
+    return (total + 2**31) % 2**32 - 2**31
+
+
+def running_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a key's new records in ``(offset, partition)`` order."""
+    total, ts_ms, offset = state.get if state.exists else (0, None, None)
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["offset", "partition"], kind="mergesort")
+    totals = rows["n"].astype("int64").cumsum() + int(total)
+    times = rows["t"].astype("int64").cummax()
+    if ts_ms is not None:
+        times = times.clip(lower=int(ts_ms))
+    last_offset = int(rows["offset"].max())
+    state.update((int(totals.iloc[-1]), int(times.iloc[-1]), max(last_offset, offset or last_offset)))
+    yield pd.DataFrame(
+        {
+            "partition": rows["partition"].astype("int32").to_numpy(),
+            "offset": rows["offset"].astype("int64").to_numpy(),
+            "key": [key[0]] * len(rows),
+            "value": [str(_wrap32(int(v))) for v in totals],
+            "ts_ms": times.astype("int64").to_numpy(),
+        }
+    )
+
+
+def running_length_records(stream_e: DataFrame) -> DataFrame:
+    """For each E record with a key: its key's running trimmed-length total
+    (32-bit, as text) and greatest time so far, ``partition, offset, key,
+    value, ts_ms``.  Copies are dropped by state keyed on the record id."""
+    recs = stream_e.where(F.col("key").isNotNull()).dropDuplicates(["partition", "offset"])
+    lengths = recs.select(
+        "key", "partition", "offset", epoch_millis("ts").alias("t"), trimmed_utf16_length("value").alias("n")
+    )
+    return lengths.groupBy("key").applyInPandasWithState(
+        running_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )

@@ -269,3 +269,48 @@ def audit_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = frames[0].unionByName(frames[1]).unionByName(frames[2])
     finish(start_append(audit, f"{run}/audit", f"{run}/checkpoints/audit", "audit"))
     return spark.read.schema(audit.schema).parquet(f"{run}/audit")
+
+
+# ---------------------------------------------------------------- application
+
+
+def start_primary_app(
+    spark: SparkSession, tables_dir: str, run_dir: str, available_now: bool = True, interval: str = "30 seconds"
+):
+    """Start the primary application as three continuous queries from one
+    entry point, each with its own checkpoint under ``run_dir``:
+
+    * output-a: windowed join of the normalized A and B lanes and a lookup of
+      each pair against the table C value applied so far (one query);
+    * output-b: table D's upper-cased changes;
+    * output-c: per-record running trimmed-length totals of E.
+
+    Starting again with the same ``run_dir`` resumes all three.  Returns the
+    started queries; with ``available_now`` they stop by themselves once the
+    available input is processed."""
+    from keyflow.streaming.running import running_length_records
+
+    use_rocksdb_state(spark)
+    ship_package(spark)
+    a, b = _lanes(spark, tables_dir)
+    out_a = flows.enrich_stream(flows.windowed_pairs(a, b), topic_stream(spark, tables_dir, "input_c"), buffered=False)
+    out_b = flows.table_changes(topic_stream(spark, tables_dir, "input_d"))
+    out_c = running_length_records(topic_stream(spark, tables_dir, "input_e"))
+    queries = []
+    for name, df in (("output-a", out_a), ("output-b", out_b), ("output-c", out_c)):
+        rows = as_sink_rows(df.select("key", "value", "ts_ms"), OUTPUT_SCHEMA)
+        queries.append(
+            start_append(rows, f"{run_dir}/{name}", f"{run_dir}/checkpoints/{name}", f"primary_{name}",
+                         available_now=available_now, interval=interval)
+        )
+    return queries
+
+
+def primary_app_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the continuous primary application over the available input and
+    return its three outputs, labelled by topic."""
+    from keyflow.jobs import read_outputs
+
+    run = new_run_dir(spark, "primary_app_stream")
+    finish(*start_primary_app(spark, tables_dir, run))
+    return read_outputs(spark, run)

@@ -111,3 +111,94 @@ def test_buffered_asof_sees_late_table_update(spark, tmp_path):
     step(True)
     got = {r.value for r in spark.read.parquet(f"{run}/True/out").collect()}
     assert "A1B1C1LATE" in got
+
+
+def test_totals_stream_counts_late_copy_once(spark, tmp_path):
+    from keyflow.streaming.runner import latest_changes, start_changes
+
+    src = tmp_path / "input_e"
+    src.mkdir()
+    run = new_run_dir(spark, "test_totals")
+
+    def step():
+        totals = flows.length_totals(stream_files(spark, str(src), RECORD_SCHEMA))
+        totals = totals.select("key", "value", "ts_ms", "offset")
+        finish(start_changes(totals, f"{run}/out", f"{run}/ck", "totals"))
+        return latest_changes(spark, f"{run}/out", totals.schema)
+
+    _write_batch(src, "1", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 2, BASE_MS + 3, "k", None), (0, 3, BASE_MS + 1, None, "zz")])
+    step()
+    # The copy of offset 1 arrives again with a new record.
+    _write_batch(src, "2", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 4, BASE_MS + 2, "k", "\U0001F600")])
+    got = {r.key: (r.value, r.ts_ms, r.offset) for r in step().collect()}
+    assert got == {"k": ("4", BASE_MS + 5, 4)}
+
+
+def test_materialized_view_survives_replayed_batch(spark, tmp_path):
+    from keyflow.streaming.runner import latest_changes, start_changes
+
+    src = tmp_path / "input_d"
+    src.mkdir()
+    run = new_run_dir(spark, "test_materialize")
+    _write_batch(src, "1", [(0, 1, BASE_MS, "k1", "x"), (0, 2, BASE_MS, "k2", "y"), (0, 3, BASE_MS, "k2", None)])
+    latest = flows.table_latest(stream_files(spark, str(src), RECORD_SCHEMA))
+    finish(start_changes(latest, f"{run}/changes", f"{run}/ck", "view"))
+    # Replaying batch 0 by hand rewrites the same folder with the same rows.
+    batch0 = spark.read.parquet(f"{run}/changes/batch_id=0")
+    rows = batch0.collect()
+    batch0.write.mode("overwrite").parquet(f"{run}/replay")
+    spark.read.parquet(f"{run}/replay").write.mode("overwrite").parquet(f"{run}/changes/batch_id=0")
+    view = latest_changes(spark, f"{run}/changes", latest.schema).where(F.col("value").isNotNull())
+    assert sorted(tuple(r) for r in view.select("key", "value").collect()) == [("k1", "x")]
+    assert len(rows) == 2
+
+
+def test_low_latency_lookup_uses_values_applied_so_far(spark, tmp_path):
+    m = 60_000
+    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
+    pairs_dir.mkdir()
+    c_dir.mkdir()
+    run = new_run_dir(spark, "test_low_latency")
+    df = spark.createDataFrame([(0, 0, 0, 0, "k", "A1B1", BASE_MS + 20 * m, None)], PAIRS_SCHEMA)
+    df.withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(f"{pairs_dir}/p1")
+    _write_batch(c_dir, "1", [(0, 1, BASE_MS, "k", "c1"), (0, 2, BASE_MS + 30 * m, "k", "c1future")])
+
+    def step():
+        pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
+        c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
+        out = flows.enrich_stream(pairs, c, buffered=False)
+        finish(start_append(out, f"{run}/out", f"{run}/ck", "low"))
+
+    step()
+    _write_batch(c_dir, "2", [(0, 3, BASE_MS + 15 * m, "k", "c1late")])
+    step()
+    assert [r.value for r in spark.read.parquet(f"{run}/out").collect()] == ["A1B1C1"]
+
+
+def test_per_record_running_totals_across_batches(spark, tmp_path):
+    from keyflow.streaming.running import running_length_records
+    from keyflow.session import ship_package
+
+    ship_package(spark)
+    src = tmp_path / "input_e"
+    src.mkdir()
+    run = new_run_dir(spark, "test_running_records")
+    b1 = [(0, 1, BASE_MS + 10, "k", " ab "), (0, 3, BASE_MS + 15, "k", "\t c\r\n"), (0, 2, BASE_MS + 20, "k", None),
+          (0, 4, BASE_MS + 50, None, "zzz")]
+    b2 = [(0, 5, BASE_MS + 30, "k", "\U0001F600"), (0, 3, BASE_MS + 15, "k", "\t c\r\n"),
+          (0, 6, BASE_MS + 40, "k", "\u00a0a\u00a0"), (0, 7, BASE_MS + 60, "j", "")]
+
+    def step():
+        out = running_length_records(stream_files(spark, str(src), RECORD_SCHEMA))
+        finish(start_append(out, f"{run}/out", f"{run}/ck", "running"))
+
+    _write_batch(src, "1", b1)
+    step()
+    _write_batch(src, "2", b2)
+    step()
+    got = sorted((r.offset, r.key, r.value, r.ts_ms - BASE_MS) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [(1, "k", "2", 10), (2, "k", "2", 20), (3, "k", "3", 20), (5, "k", "5", 30),
+                   (6, "k", "8", 40), (7, "j", "0", 60)]
+    # The same rows as the batch job over all records.
+    batch = primary.running_length(records(spark, [[k, v, t - BASE_MS, p, o] for p, o, t, k, v in b1 + b2]))
+    assert sorted((r.offset, r.value) for r in batch.collect()) == [(g[0], g[2]) for g in got]
