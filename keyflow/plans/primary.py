@@ -148,14 +148,16 @@ def length_totals(stream_e: DataFrame) -> DataFrame:
     return reduce_by_key(lengths, "n")
 
 
-def stream_table_join(events: DataFrame, table: DataFrame) -> DataFrame:
+def stream_table_join(
+    events: DataFrame, table: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
     """Enrich each event (non-null key and value) with the table's value as of
     the event's time: ``partition, offset, key, value, ts_ms`` where value is
     the event's value followed by the table's."""
     ev = events.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "partition", "offset", "key", "value", epoch_millis("ts").alias("ts_ms")
     )
-    hits = asof_join(ev, changelog(table), "ts_ms", distinct=True)
+    hits = asof_join(ev, changelog(table), "ts_ms", distinct=True, rows_per_chunk=rows_per_chunk)
     return hits.select(
         "partition", "offset", "key", F.concat("value", "table_value").alias("value"), "ts_ms"
     )

@@ -5,6 +5,7 @@ import pytest
 
 from helpers import duck
 from keyflow import jobs, plans, streaming, streaming_jobs
+from keyflow.plans import primary, topic_health
 from keyflow.compare import multiset_diff
 
 BATCH = plans.reference_sql_names()
@@ -99,3 +100,25 @@ def test_wire_decode_errors_match_python(spark, tables_root):
     got = {r.topic: [r.records, r.null_keys, r.null_values, r.invalid_keys, r.invalid_values]
            for r in jobs.wire_decode_errors(spark, tables).collect()}
     assert got == expected
+
+
+SPLIT_JOBS = {
+    "running_length": lambda t, n: primary.running_length(t["input-e"], rows_per_chunk=n),
+    "correlate_and_enrich": lambda t, n: primary.correlate_and_enrich(
+        t["input-a"], t["input-b"], t["input-c"], rows_per_chunk=n),
+    "stream_table_join": lambda t, n: primary.stream_table_join(t["input-b"], t["input-d"], rows_per_chunk=n),
+    "late_arrivals_by_partition": lambda t, n: topic_health.late_arrivals_by_partition(t, rows_per_chunk=n),
+    "join_fanout_by_key": lambda t, n: topic_health.join_fanout_by_key(t["input-a"], t["input-b"], rows_per_chunk=n),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SPLIT_JOBS))
+def test_split_groups_match_sql(spark, tables_root, name):
+    """A tiny row budget makes most groups heavy, so the chunked path runs on
+    the real tables and must still give the reference rows."""
+    tables = f"{tables_root}/odd"
+    df = SPLIT_JOBS[name](jobs.input_topics(spark, tables), 40)
+    expected = duck(tables).execute(plans.reference_sql(name)).fetchdf()
+    cols = list(expected.columns)
+    diff = multiset_diff(df.select(*cols).toPandas(), expected, cols)
+    assert diff is None, diff
