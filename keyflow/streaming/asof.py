@@ -17,6 +17,12 @@ buffered mode, the rows the watermark has not passed yet.
 
 A key whose current version is a delete and that has nothing buffered is
 removed from state: a missing key and a deleted key answer the same.
+
+Hot keys are salted: their events are spread over ``salts`` groups by a hash
+of the event, and their table versions are copied to every one of those
+groups, so each group applies the same versions and holds a share of the
+events.  The hot-key list comes from the caller (for example the
+``hot_keys`` report over the event topic) and is small by construction.
 """
 
 from __future__ import annotations
@@ -121,10 +127,13 @@ def asof_stream(
     event_ts_ms: str,
     payload: list[str],
     buffered: bool = True,
+    hot_keys: list[str] | tuple[str, ...] = (),
+    salts: int = 8,
 ) -> DataFrame:
     """Streaming as-of lookup: ``key, payload (JSON of the event's payload
     columns), table_value``.  In buffered mode both inputs must already carry
-    a watermark on ``ts``."""
+    a watermark on ``ts``.  Keys in ``hot_keys`` are spread over ``salts``
+    state groups."""
     ev = events.where(F.col("key").isNotNull()).select(
         "key",
         "ts",
@@ -145,9 +154,19 @@ def asof_stream(
         "value",
         F.lit(None).cast("string").alias("payload"),
     )
+    hot = F.col("key").isin(list(hot_keys)) if hot_keys else F.lit(False)
+    ev = ev.withColumn(
+        "_salt", F.when(hot, F.pmod(F.xxhash64("payload"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    vs = vs.withColumn(
+        "_salt",
+        F.explode(
+            F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
+        ),
+    )
     timeout = GroupStateTimeout.EventTimeTimeout if buffered else GroupStateTimeout.NoTimeout
     return (
         ev.unionByName(vs)
-        .groupBy("key")
+        .groupBy("key", "_salt")
         .applyInPandasWithState(asof_step(buffered), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
     )

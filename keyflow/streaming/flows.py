@@ -132,6 +132,7 @@ def enrich_stream(
     delay_ms: int | None = None,
     buffered: bool = True,
     needle: str = "1",
+    hot_keys: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """As-of lookup of pair events in the filtered table C:
     ``key, value, ts_ms`` with C's value appended.
@@ -143,7 +144,7 @@ def enrich_stream(
     if buffered:
         pairs = pairs.withWatermark("ts", _interval(delay))
         versions = versions.withWatermark("ts", _interval(delay))
-    hits = asof_stream(pairs, versions, "ts_ms", PAIR_PAYLOAD, buffered=buffered)
+    hits = asof_stream(pairs, versions, "ts_ms", PAIR_PAYLOAD, buffered=buffered, hot_keys=hot_keys)
     schema = "a_partition int, a_offset long, b_partition int, b_offset long, value string, ts_ms long"
     parsed = hits.select("key", F.from_json("payload", schema).alias("p"), "table_value")
     return parsed.select(
@@ -151,14 +152,21 @@ def enrich_stream(
     )
 
 
-def lookup_stream(events: DataFrame, table: DataFrame, delay_ms: int | None = None) -> DataFrame:
+def lookup_stream(
+    events: DataFrame,
+    table: DataFrame,
+    delay_ms: int | None = None,
+    hot_keys: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
     """Buffered as-of enrichment of events (non-null key and value) with a
     table: ``partition, offset, key, value, ts_ms``."""
     delay = lateness_bound_ms() if delay_ms is None else delay_ms
     ev = watermarked(events.where(F.col("key").isNotNull() & F.col("value").isNotNull()), delay)
     ev = ev.withColumn("ts_ms", epoch_millis("ts"))
     versions = changelog(table).withWatermark("ts", _interval(delay))
-    hits = asof_stream(ev, versions, "ts_ms", ["partition", "offset", "value", "ts_ms"], buffered=True)
+    hits = asof_stream(
+        ev, versions, "ts_ms", ["partition", "offset", "value", "ts_ms"], buffered=True, hot_keys=hot_keys
+    )
     parsed = hits.select(
         "key", F.from_json("payload", "partition int, offset long, value string, ts_ms long").alias("p"),
         "table_value",

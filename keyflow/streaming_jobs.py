@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from keyflow.functions.text import audit_line
 from keyflow.plans import primary
+from keyflow.jobs import topic
 from keyflow.session import new_run_dir, ship_package
 from keyflow.sources.sinks import (
     OUTPUT_SCHEMA,
@@ -204,11 +205,24 @@ def stream_table_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermark passes them; returns the rows emitted."""
     run = _start(spark, "stream_table_join_stream", python_state=True)
     out = flows.lookup_stream(
-        topic_stream(spark, tables_dir, "input_b"), topic_stream(spark, tables_dir, "input_d")
+        topic_stream(spark, tables_dir, "input_b"),
+        topic_stream(spark, tables_dir, "input_d"),
+        hot_keys=hot_event_keys(spark, tables_dir, ("input_b",)),
     )
     return _append_and_read(spark, out, run, "enriched", POSITIONED_SCHEMA)
 
 
+def hot_event_keys(
+    spark: SparkSession, tables_dir: str, tables: tuple[str, ...], min_share: float = 0.01, top: int = 32
+) -> list[str]:
+    """Keys holding at least ``min_share`` of an event topic's records, from
+    the exported tables; at most ``top`` per topic, so the list is small."""
+    from keyflow.plans.topic_health import hot_keys
+
+    report = hot_keys({t: topic(spark, tables_dir, t) for t in tables}, top=top)
+    return sorted({r.key for r in report.where(F.col("share") >= min_share).select("key").collect()})
+
+
 def _lanes(spark, tables_dir):
     a = primary.normalized_lane(topic_stream(spark, tables_dir, "input_a"))
     b = primary.normalized_lane(topic_stream(spark, tables_dir, "input_b"))
@@ -224,7 +238,8 @@ def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str) -> DataFra
     pairs = flows.windowed_pairs(a, b)
     finish(start_append(pairs, f"{run}/pairs", f"{run}/checkpoints/pairs", "pairs"))
     pair_stream = stream_files(spark, f"{run}/pairs", PAIRS_SCHEMA)
-    out = flows.enrich_stream(pair_stream, topic_stream(spark, tables_dir, "input_c"), buffered=True)
+    hot = hot_event_keys(spark, tables_dir, ("input_a", "input_b"))
+    out = flows.enrich_stream(pair_stream, topic_stream(spark, tables_dir, "input_c"), buffered=True, hot_keys=hot)
     return _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
 
 
@@ -234,7 +249,8 @@ def correlate_and_enrich_low_latency(spark: SparkSession, tables_dir: str) -> Da
     run = _start(spark, "correlate_and_enrich_low_latency", python_state=True)
     a, b = _lanes(spark, tables_dir)
     pairs = flows.windowed_pairs(a, b)
-    out = flows.enrich_stream(pairs, topic_stream(spark, tables_dir, "input_c"), buffered=False)
+    hot = hot_event_keys(spark, tables_dir, ("input_a", "input_b"))
+    out = flows.enrich_stream(pairs, topic_stream(spark, tables_dir, "input_c"), buffered=False, hot_keys=hot)
     return _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
 
 

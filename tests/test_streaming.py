@@ -202,3 +202,35 @@ def test_per_record_running_totals_across_batches(spark, tmp_path):
     # The same rows as the batch job over all records.
     batch = primary.running_length(records(spark, [[k, v, t - BASE_MS, p, o] for p, o, t, k, v in b1 + b2]))
     assert sorted((r.offset, r.value) for r in batch.collect()) == [(g[0], g[2]) for g in got]
+
+
+def test_salted_hot_key_lookup_equals_batch(spark, tmp_path):
+    import random
+
+    from keyflow.operators.joins import asof_join
+    from keyflow.plans.primary import enrichment_table
+
+    rng = random.Random(13)
+    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
+    pairs_dir.mkdir()
+    c_dir.mkdir()
+    run = new_run_dir(spark, "test_salted")
+    events = [(0, i, 0, i, rng.choice(["hot", "hot", "hot", "cold"]), f"P{i}", BASE_MS + rng.randint(0, 5000), None)
+              for i in range(400)]
+    versions = [(0, i, BASE_MS + rng.randint(0, 5000), rng.choice(["hot", "cold"]), rng.choice(["v1", "x", None, "v12"]))
+                for i in range(80)]
+    spark.createDataFrame(events, PAIRS_SCHEMA).withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(
+        f"{pairs_dir}/p1")
+    _write_batch(c_dir, "1", versions)
+    pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
+    c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
+    out = flows.enrich_stream(pairs, c, buffered=False, hot_keys=["hot"])
+    finish(start_append(out, f"{run}/out", f"{run}/ck", "salted"))
+    got = sorted((r.key, r.value, r.ts_ms) for r in spark.read.parquet(f"{run}/out").collect())
+
+    batch_pairs = spark.read.parquet(f"{pairs_dir}/p1").drop("ts")
+    c_batch = spark.read.schema(RECORD_SCHEMA).parquet(str(c_dir))
+    hits = asof_join(batch_pairs, enrichment_table(c_batch), "ts_ms")
+    expected = sorted((r.key, r.value + r.table_value, r.ts_ms) for r in hits.collect())
+    assert got == expected
+    assert len(got) > 50
