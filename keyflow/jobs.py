@@ -9,6 +9,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -320,8 +322,12 @@ def run_primary_app(spark: SparkSession, tables_dir: str, run_dir: str, observe:
         "output-b": counted(out_b, STAGES[5]),
         "output-c": counted(out_c, STAGES[7]),
     }
-    for name, df in outputs.items():
-        publish(df, f"{run_dir}/{name}", OUTPUT_SCHEMA)
+    # The three parts share nothing, so their jobs are submitted together and
+    # the scheduler interleaves their tasks.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(publish, df, f"{run_dir}/{name}", OUTPUT_SCHEMA) for name, df in outputs.items()]
+        for f in done:
+            f.result()
     return {stage: obs.get.get("records", 0) for stage, obs in observations.items()}
 
 

@@ -70,7 +70,14 @@ def ship_package(spark: SparkSession) -> None:
         return
     root = os.path.dirname(os.path.abspath(keyflow.__file__))
     target = new_run_dir(spark, "package")
-    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in target and not target.startswith("file:"):
+        # A remote shared folder: stage the archive next to the driver;
+        # addPyFile serves it to the executors from there.
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="keyflow-package-")
+    else:
+        local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(local, exist_ok=True)
     archive = f"{local}/keyflow.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
