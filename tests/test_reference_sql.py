@@ -122,3 +122,60 @@ def test_split_groups_match_sql(spark, tables_root, name):
     cols = list(expected.columns)
     diff = multiset_diff(df.select(*cols).toPandas(), expected, cols)
     assert diff is None, diff
+
+
+@pytest.mark.parametrize(
+    "stream_job, batch_sql",
+    [("windowed_join_stream", "windowed_join"), ("correlate_and_enrich_low_latency", "correlate_and_enrich")],
+)
+def test_single_batch_streams_equal_batch(spark, tables_root, stream_job, batch_sql):
+    """Read as one micro-batch, nothing is behind the watermark, so the
+    continuous join and the unbuffered lookup give the batch rows."""
+    tables = f"{tables_root}/odd"
+    df = getattr(streaming_jobs, stream_job)(spark, tables)
+    expected = duck(tables).execute(plans.reference_sql(batch_sql)).fetchdf()
+    diff = multiset_diff(df.toPandas(), expected, df.columns)
+    assert diff is None, diff
+
+
+LATEST_WATERMARKED = {
+    # The latest event time each buffered lookup watermarks, per input.
+    "stream_table_join_stream": [
+        "SELECT epoch_us(max(ts)) // 1000 FROM input_b WHERE key IS NOT NULL AND value IS NOT NULL",
+        "SELECT epoch_us(max(ts)) // 1000 FROM input_d WHERE key IS NOT NULL",
+    ],
+    "correlate_and_enrich_stream": [
+        "SELECT max(ts_ms) FROM ({pairs})",
+        "SELECT epoch_us(max(ts)) // 1000 FROM input_c WHERE key IS NOT NULL",
+    ],
+}
+
+
+@pytest.mark.parametrize(
+    "stream_job, batch_sql",
+    [("stream_table_join_stream", "stream_table_join"), ("correlate_and_enrich_stream", "correlate_and_enrich")],
+)
+def test_buffered_streams_hold_back_only_the_last_window(spark, tables_root, stream_job, batch_sql):
+    """Buffered lookups emit a row once the watermark (150 minutes behind the
+    slower input's latest time) passes it; a finite replay keeps the rest."""
+    from collections import Counter
+
+    tables = f"{tables_root}/odd"
+    con = duck(tables)
+    df = getattr(streaming_jobs, stream_job)(spark, tables)
+    got = Counter(map(tuple, df.select("key", "value", "ts_ms").collect()))
+    expected = Counter(map(tuple, con.execute(
+        f"SELECT key, value, ts_ms FROM ({plans.reference_sql(batch_sql)})").fetchall()))
+    assert not (got - expected)
+    pairs = plans.reference_sql("correlated_pairs")
+    horizon = min(con.execute(q.format(pairs=pairs)).fetchall()[0][0] for q in LATEST_WATERMARKED[stream_job])
+    held_back = expected - got
+    assert all(ts >= horizon - 9_000_000 for _, _, ts in held_back.elements())
+    assert sum(got.values()) > 0.9 * sum(expected.values())
+
+
+def test_decode_stream_equals_batch(spark, tables_root):
+    tables = f"{tables_root}/odd"
+    batch = jobs.decode_wire_records(spark, tables).toPandas()
+    stream = streaming_jobs.decode_wire_records_stream(spark, tables).toPandas()
+    assert multiset_diff(stream, batch, list(batch.columns)) is None
