@@ -14,10 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import epoch_millis, trimmed_utf16_length
+from keyflow.functions.text import epoch_millis, trimmed_utf16_length, upper_full, wrap_int32
 from keyflow.operators.aggregates import running_reduce
+from keyflow.operators.joins import windowed_join as join_within_window
 from keyflow.operators.streams import keep_containing, map_values
-from keyflow.functions.text import upper_full, wrap_int32
 from keyflow.operators.tables import changelog, snapshot, snapshot_as_of
 from keyflow.plans import lanes, primary, topic_health
 from keyflow.session import new_run_dir, table_path
@@ -212,9 +212,7 @@ def windowed_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     concatenated unchanged (no value filter)."""
     a = topic(spark, tables_dir, "input_a").where(F.col("value").isNotNull())
     b = topic(spark, tables_dir, "input_b").where(F.col("value").isNotNull())
-    from keyflow.operators.joins import windowed_join as join
-
-    pairs = join(a, b)
+    pairs = join_within_window(a, b)
     return pairs.select(
         "a_partition", "a_offset", "b_partition", "b_offset", "key",
         F.concat("a_value", "b_value").alias("value"),
@@ -299,9 +297,7 @@ def run_primary_app(spark: SparkSession, tables_dir: str, run_dir: str, observe:
     if observe:
         lane_a = counted(primary.normalized_lane(counted(distinct_records(a), STAGES[0])), STAGES[1])
         lane_b = counted(primary.normalized_lane(counted(distinct_records(b), STAGES[2])), STAGES[3])
-        from keyflow.operators.joins import windowed_join as join
-
-        pairs = join(lane_a.where(F.col("key").isNotNull()), lane_b.where(F.col("key").isNotNull()), distinct=False)
+        pairs = join_within_window(lane_a.where(F.col("key").isNotNull()), lane_b.where(F.col("key").isNotNull()), distinct=False)
         pairs = pairs.select(
             "a_partition", "a_offset", "b_partition", "b_offset", "key",
             F.concat("a_value", "b_value").alias("value"),

@@ -21,7 +21,10 @@ from pyspark.sql.types import (
 
 from keyflow.functions.text import audit_line
 from keyflow.plans import primary
-from keyflow.jobs import topic
+from keyflow.jobs import read_outputs, run_primary_app, topic
+from keyflow.plans.lanes import lane_output
+from keyflow.plans.topic_health import hot_keys
+from keyflow.streaming.running import running_length_records
 from keyflow.session import new_run_dir, ship_package
 from keyflow.sources.sinks import (
     OUTPUT_SCHEMA,
@@ -147,8 +150,6 @@ def _two_lanes(spark, tables_dir, job: str, build) -> DataFrame:
 def filter_and_normalize_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two filter-and-normalize lanes as two queries with their own
     checkpoints."""
-    from keyflow.plans.lanes import lane_output
-
     return _two_lanes(spark, tables_dir, "filter_and_normalize_stream", lambda s: lane_output(s, "x"))
 
 
@@ -217,8 +218,6 @@ def hot_event_keys(
 ) -> list[str]:
     """Keys holding at least ``min_share`` of an event topic's records, from
     the exported tables; at most ``top`` per topic, so the list is small."""
-    from keyflow.plans.topic_health import hot_keys
-
     report = hot_keys({t: topic(spark, tables_dir, t) for t in tables}, top=top)
     return sorted({r.key for r in report.where(F.col("share") >= min_share).select("key").collect()})
 
@@ -268,8 +267,6 @@ def audit_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the primary application, then follow its three output folders as
     streams and append one labelled audit row per output record to one audit
     table; returns the audit table."""
-    from keyflow.jobs import run_primary_app
-
     run = _start(spark, "audit_outputs")
     run_primary_app(spark, tables_dir, f"{run}/app")
     frames = []
@@ -304,8 +301,6 @@ def start_primary_app(
     Starting again with the same ``run_dir`` resumes all three.  Returns the
     started queries; with ``available_now`` they stop by themselves once the
     available input is processed."""
-    from keyflow.streaming.running import running_length_records
-
     use_rocksdb_state(spark)
     ship_package(spark)
     a, b = _lanes(spark, tables_dir)
@@ -325,8 +320,6 @@ def start_primary_app(
 def primary_app_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous primary application over the available input and
     return its three outputs, labelled by topic."""
-    from keyflow.jobs import read_outputs
-
     run = new_run_dir(spark, "primary_app_stream")
     finish(*start_primary_app(spark, tables_dir, run))
     return read_outputs(spark, run)
