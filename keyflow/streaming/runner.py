@@ -118,3 +118,14 @@ def latest_changes(spark: SparkSession, root: str, schema: StructType, key: str
     data = [c for c in schema.fieldNames() if c != key]
     latest = rows.groupBy(key).agg(F.max(F.struct("batch_id", *data)).alias("_last"))
     return latest.select(key, *[F.col(f"_last.{c}").alias(c) for c in data])
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows that the query's stateful operators dropped as later than
+    the watermark, over the progress reports Spark still holds.  A continuous
+    join or lookup loses exactly these rows, so alert on a non-zero value."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) or []:
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total

@@ -59,11 +59,17 @@ def test_late_data_join_bound(spark, tmp_path):
     b_dir.mkdir()
     run = new_run_dir(spark, "test_late_join")
 
+    dropped = []
+
     def step():
+        from keyflow.streaming.runner import dropped_by_watermark
+
         a = stream_files(spark, str(a_dir), RECORD_SCHEMA)
         b = stream_files(spark, str(b_dir), RECORD_SCHEMA)
         pairs = flows.windowed_pairs(a, b)
-        finish(start_append(pairs, f"{run}/pairs", f"{run}/ck", "late"))
+        q = start_append(pairs, f"{run}/pairs", f"{run}/ck", "late")
+        finish(q)
+        dropped.append(dropped_by_watermark(q))
 
     _write_batch(a_dir, "1", [(0, 1, BASE_MS + 250 * m, "l50", "a"), (0, 2, BASE_MS + 180 * m, "l120", "a"),
                               (0, 3, BASE_MS + 100 * m, "l200", "a")])
@@ -78,6 +84,8 @@ def test_late_data_join_bound(spark, tmp_path):
     step()
     keys = {r.key for r in spark.read.schema(PAIRS_SCHEMA).parquet(f"{run}/pairs").collect()}
     assert keys == {"l50", "l120"}
+    # The B record of l200 came after the watermark passed it.
+    assert dropped[-1] >= 1
 
 
 def test_buffered_asof_sees_late_table_update(spark, tmp_path):
