@@ -23,7 +23,6 @@ from keyflow.functions.text import audit_line
 from keyflow.plans import primary
 from keyflow.jobs import read_outputs, run_primary_app, topic
 from keyflow.plans.lanes import lane_output
-from keyflow.plans.topic_health import hot_keys
 from keyflow.streaming.running import running_length_records
 from keyflow.session import new_run_dir, ship_package
 from keyflow.sources.sinks import (
@@ -216,10 +215,22 @@ def stream_table_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_event_keys(
     spark: SparkSession, tables_dir: str, tables: tuple[str, ...], min_share: float = 0.01, top: int = 32
 ) -> list[str]:
-    """Keys holding at least ``min_share`` of an event topic's records, from
-    the exported tables; at most ``top`` per topic, so the list is small."""
-    report = hot_keys({t: topic(spark, tables_dir, t) for t in tables}, top=top)
-    return sorted({r.key for r in report.where(F.col("share") >= min_share).select("key").collect()})
+    """Keys holding at least ``min_share`` of an event topic's rows, from the
+    exported tables; at most ``top`` per topic, so the list is small.
+
+    Only a salting decision rests on it, so copies are not removed: a count
+    per key combined map-side, a top-k, and the table's row count."""
+    keys: set[str] = set()
+    for t in tables:
+        df = topic(spark, tables_dir, t)
+        total = df.count()
+        if total == 0:
+            continue
+        counts = df.where(F.col("key").isNotNull()).groupBy("key").count()
+        for row in counts.orderBy(F.col("count").desc()).limit(top).collect():
+            if row["count"] >= min_share * total:
+                keys.add(row["key"])
+    return sorted(keys)
 
 
 def _lanes(spark, tables_dir):
