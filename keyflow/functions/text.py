@@ -28,8 +28,15 @@ def contains_literal(value: Column | str, needle: str) -> Column:
 
 def upper_full(value: Column | str) -> Column:
     """Upper case by full Unicode case mapping, with no locale tailoring:
-    one character may become several (``ß`` to ``SS``, ``ﬁ`` to ``FI``)."""
-    return F.upper(_col(value))
+    one character may become several (``ß`` to ``SS``, ``ﬁ`` to ``FI``).
+
+    ``upper`` on a plain string follows the JVM's default locale for
+    non-ASCII text, so a Turkish-locale executor would turn ``i`` into
+    ``İ``.  Upper-casing under the root-locale ``UNICODE`` collation gives the
+    same result on every machine; the value is collated back to the default
+    binary collation so comparisons and joins stay byte-wise."""
+    root = F.collate(_col(value), "UNICODE")
+    return F.collate(F.upper(root), "UTF8_BINARY")
 
 
 def trimmed_utf16_length(value: Column | str) -> Column:

@@ -42,3 +42,10 @@ def test_wrap_int32(spark):
     got = [r.w for r in df.select(wrap_int32("s").alias("w")).collect()]
     assert got == [2147483647, -2147483648, 5, 0]
     assert df.select(wrap_int32(F.col("s")).alias("w")).schema["w"].dataType.simpleString() == "int"
+
+
+def test_upper_full_ignores_the_jvm_locale(spark):
+    # Dotted and dotless i must map as in the root locale on any machine.
+    df = spark.createDataFrame([("istanbul ı",)], "v string")
+    assert df.select(upper_full("v").alias("u")).collect()[0].u == "ISTANBUL I"
+    assert df.select(upper_full("v").alias("u")).schema["u"].dataType.simpleString() == "string"
