@@ -22,6 +22,7 @@ from keyflow.sources.wire import (
     decode_wire,
     kafka_sink_frame,
     kafka_source_options,
+    read_kafka_stream,
     read_wire,
     read_wire_stream,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "decode_wire",
     "distinct_records",
     "kafka_source_options",
+    "read_kafka_stream",
     "read_sink",
     "read_sink_stream",
     "read_topic",

@@ -124,3 +124,13 @@ def kafka_sink_frame(records: DataFrame, topic: str | None = None) -> DataFrame:
     ]
     cols.append(F.lit(topic).alias("topic") if topic else F.col("topic"))
     return records.select(*cols)
+
+
+def read_kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topics: list[str] | tuple[str, ...], starting: str = "earliest"
+) -> DataFrame:
+    """Follow Kafka topics as decoded string records (``topic, partition,
+    offset, key, value, ts, timestamp_type``).  Needs the Kafka connector on
+    the classpath."""
+    raw = spark.readStream.format("kafka").options(**kafka_source_options(bootstrap_servers, topics, starting)).load()
+    return decode_wire(raw)

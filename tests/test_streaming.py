@@ -242,3 +242,25 @@ def test_salted_hot_key_lookup_equals_batch(spark, tmp_path):
     expected = sorted((r.key, r.value + r.table_value, r.ts_ms) for r in hits.collect())
     assert got == expected
     assert len(got) > 50
+
+
+def test_mirrors_progress_independently(spark, tmp_path):
+    a_dir, b_dir = tmp_path / "a", tmp_path / "b"
+    a_dir.mkdir()
+    b_dir.mkdir()
+    run = new_run_dir(spark, "test_mirrors")
+
+    def mirror(src, name):
+        out = as_sink_rows(flows.mirror(stream_files(spark, str(src), RECORD_SCHEMA)).withColumn(
+            "ts_ms", F.unix_millis("ts")).drop("ts"), POSITIONED_SCHEMA)
+        finish(start_append(out, f"{run}/{name}", f"{run}/ck-{name}", name))
+        return sorted(r.offset for r in read_published(spark, f"{run}/{name}", POSITIONED_SCHEMA).collect())
+
+    _write_batch(a_dir, "1", [(0, 1, BASE_MS, "k", None), (0, 2, BASE_MS, None, "")])
+    _write_batch(b_dir, "1", [(0, 7, BASE_MS, "k", "x")])
+    assert mirror(a_dir, "output-a") == [1, 2]
+    _write_batch(a_dir, "2", [(0, 3, BASE_MS, "k", "y"), (0, 1, BASE_MS, "k", None)])
+    assert mirror(a_dir, "output-a") == [1, 2, 3]
+    # B's query starts later with its own checkpoint and sees only its input.
+    assert mirror(b_dir, "output-b") == [7]
+    assert mirror(b_dir, "output-b") == [7]
