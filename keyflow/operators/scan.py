@@ -61,7 +61,10 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _chunked(df: DataFrame, by: list[str], split_on: str, heavy: DataFrame | None, n_heavy: int, broadcast_limit: int) -> DataFrame:
+def _chunked(
+    df: DataFrame, by: list[str], split_on: str, heavy: DataFrame, n_heavy: int, broadcast_limit: int
+) -> DataFrame:
+    """Add ``_chunk``: a range index of ``split_on`` in heavy groups, 0 elsewhere."""
     side = F.broadcast(heavy) if n_heavy <= broadcast_limit else heavy
     chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((F.col(split_on) - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
