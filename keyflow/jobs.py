@@ -396,3 +396,14 @@ def catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported input topics checked against the topic catalog."""
     catalog = spark.read.parquet(table_path(tables_dir, "topic_catalog"))
     return topic_health.catalog_conformance(catalog, input_topics(spark, tables_dir))
+
+
+def enrichment_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per correlated pair of the flagship job, why it was or was not
+    enriched with table C's value; the pairs are written to an intermediate
+    folder first, as in the flagship job."""
+    pairs = primary.correlated_pairs(topic(spark, tables_dir, "input_a"), topic(spark, tables_dir, "input_b"))
+    path = new_run_dir(spark, "enrichment_miss_reasons") + "/pairs"
+    pairs.write.mode("append").parquet(path)
+    stored = spark.read.schema(pairs.schema).parquet(path)
+    return primary.enrichment_miss_reasons(stored, topic(spark, tables_dir, "input_c"))

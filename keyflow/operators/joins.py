@@ -98,6 +98,7 @@ def asof_join(
     versions: DataFrame,
     event_ts_ms: str = "ts_ms",
     distinct: bool = False,
+    keep_unmatched: bool = False,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
@@ -114,7 +115,9 @@ def asof_join(
     versions before events at equal times, carrying the greatest version seen
     so far (``ordered_scan``, which splits heavy keys into time chunks).  The
     version is carried as a struct so a tombstone hides older values instead
-    of being skipped like a null.  With ``distinct``, identical input rows
+    of being skipped like a null.  With ``keep_unmatched`` every event is
+    returned, with ``table_found`` (a version exists) and ``table_value``
+    (null for a delete or no version).  With ``distinct``, identical input rows
     (redelivered copies) are dropped in the same shuffle.  Only versions feed
     the carried maximum, so heavy keys' chunk totals are computed from the
     versions alone.
@@ -157,7 +160,12 @@ def asof_join(
         rows_per_chunk=rows_per_chunk,
         broadcast_limit=broadcast_limit,
     )
-    hits = scanned.where(
-        (F.col("_side") == 1) & F.col("_asof").isNotNull() & F.col("_asof.value").isNotNull()
-    )
+    events_out = scanned.where(F.col("_side") == 1)
+    if keep_unmatched:
+        return events_out.select(
+            "_ev.*",
+            F.col("_asof").isNotNull().alias("table_found"),
+            F.col("_asof.value").alias("table_value"),
+        )
+    hits = events_out.where(F.col("_asof").isNotNull() & F.col("_asof.value").isNotNull())
     return hits.select("_ev.*", F.col("_asof.value").alias("table_value"))

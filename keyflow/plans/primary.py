@@ -177,3 +177,37 @@ def primary_outputs(
         "output-b": table_changelog(table_d).select("key", "value", "ts_ms"),
         "output-c": running_length(stream_e).select("key", "value", "ts_ms"),
     }
+
+
+def enrichment_miss_reasons(
+    pairs: DataFrame,
+    table_c: DataFrame,
+    needle: str = "1",
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Why each correlated pair did or did not get table C's value.
+
+    ``reason`` is ``enriched`` (the version at the pair's time passes the
+    table filter), ``deleted`` (that version is a delete), ``filtered`` (its
+    value fails the filter), ``written_later`` (the key's first version comes
+    after the pair) or ``absent`` (the key never occurs in C).  Rows with
+    ``enriched`` are exactly the flagship job's output rows.
+
+    The lookup is the same as-of scan as the flagship job, over the raw
+    changelog, keeping unmatched pairs; key presence is a map-side combined
+    distinct of C's keys joined on the key."""
+    versions = changelog(table_c)
+    looked_up = asof_join(pairs, versions, "ts_ms", keep_unmatched=True, rows_per_chunk=rows_per_chunk)
+    c_keys = versions.select("key").distinct().withColumn("_in_c", F.lit(True))
+    joined = looked_up.join(c_keys, "key", "left")
+    value = F.col("table_value")
+    reason = (
+        F.when(F.col("table_found") & value.isNull(), F.lit("deleted"))
+        .when(F.col("table_found") & contains_literal(value, needle), F.lit("enriched"))
+        .when(F.col("table_found"), F.lit("filtered"))
+        .when(F.col("_in_c"), F.lit("written_later"))
+        .otherwise(F.lit("absent"))
+    )
+    return joined.select(
+        "a_partition", "a_offset", "b_partition", "b_offset", "key", "ts_ms", reason.alias("reason")
+    )

@@ -179,3 +179,12 @@ def test_decode_stream_equals_batch(spark, tables_root):
     batch = jobs.decode_wire_records(spark, tables).toPandas()
     stream = streaming_jobs.decode_wire_records_stream(spark, tables).toPandas()
     assert multiset_diff(stream, batch, list(batch.columns)) is None
+
+
+def test_enriched_pairs_are_the_flagship_rows(spark, tables_root):
+    tables = f"{tables_root}/odd"
+    reasons = jobs.enrichment_miss_reasons(spark, tables)
+    counts = {r.reason: r["count"] for r in reasons.groupBy("reason").count().collect()}
+    assert set(counts) <= {"enriched", "deleted", "filtered", "written_later", "absent"}
+    assert counts["enriched"] == jobs.correlate_and_enrich(spark, tables).count()
+    assert sum(counts.values()) == jobs.correlated_pairs(spark, tables).count()
