@@ -135,17 +135,22 @@ def ordered_scan(
     chunked = _chunked(df, by, split_on, heavy, n_heavy, broadcast_limit).repartition(*parts)
     if distinct:
         chunked = chunked.distinct()
-    source = chunked if carry_from is None else _chunked(carry_from, by, split_on, heavy, n_heavy, broadcast_limit)
-    if carry_from is not None and distinct:
-        source = source.distinct()
-    heavy_keys = heavy.select(*by)
-    if n_heavy <= broadcast_limit:
-        heavy_keys = F.broadcast(heavy_keys)
-    source = source.join(heavy_keys, on=by, how="left_semi")
-
-    # Totals of every chunk of a heavy group, and one marker row per chunk id
-    # the group's range can hold, so chunks without contributing rows still
-    # get the carry of the chunks before them.
+    if carry_from is None:
+        source = chunked
+    else:
+        heavy_keys = heavy.select(*by)
+        if n_heavy <= broadcast_limit:
+            heavy_keys = F.broadcast(heavy_keys)
+        source = _chunked(carry_from, by, split_on, heavy, n_heavy, broadcast_limit)
+        source = source.join(heavy_keys, on=by, how="left_semi")
+        if distinct:
+            source = source.distinct()
+
+    # Totals per chunk (one small row per group and chunk), and one marker row
+    # per chunk id a heavy group's range can hold, so chunks without
+    # contributing rows still get the carry of the chunks before them.
+    # Computed from the same shuffled rows as the scan below, so adaptive
+    # execution reuses that shuffle instead of moving the rows twice.
     totals = source.groupBy(*parts).agg(
         *[_agg(m.kind, F.col(m.column)).alias(f"_chunk_{m.name}") for m in measures]
     ).withColumn("_is_id", F.lit(False))
