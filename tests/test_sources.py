@@ -45,3 +45,11 @@ def test_route_by_topic_keeps_nulls(spark):
     route_by_topic(df, root)
     t1 = read_sink(spark, f"{root}/topic=t1", df.drop("topic").schema)
     assert sorted((r.offset, r.key, r.value) for r in t1.collect()) == [(1, "k", None), (2, None, "v")]
+
+
+def test_command_line_runs_a_job(spark, tables_root, tmp_path):
+    from keyflow.__main__ import main
+
+    out = str(tmp_path / "snapshot")
+    main(["table_snapshot", f"{tables_root}/odd", "--output", out])
+    assert spark.read.parquet(out).count() > 0
