@@ -25,7 +25,7 @@ BATCH_JOBS = (
     "table_snapshot_as_of", "table_changelog_source", "filtered_table_changelog", "filtered_table_snapshot",
     "key_activity_profile", "partition_offset_summary", "key_partition_violations",
     "late_arrivals_by_partition", "join_fanout_by_key", "hot_keys", "live_key_estimate",
-    "wire_decode_errors", "catalog_conformance", "enrichment_miss_reasons",
+    "wire_decode_errors", "catalog_conformance", "enrichment_miss_reasons", "table_version_history",
 )
 CONTINUOUS_JOBS = (
     "table_changelog_stream", "running_length_stream", "table_snapshot_stream", "materialize_table",

@@ -6,23 +6,29 @@ against their own reference query.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 
 
 def _norm(v):
+    """One cell as a plain Python value: every kind of missing value (None,
+    NaN, pandas NA, NaT) becomes None, integral floats become ints (a nullable
+    integer column may arrive as float), other floats are rounded."""
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    try:
+        if pd.isna(v):
             return None
-        return round(v, 9)
+    except (TypeError, ValueError):
+        pass
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
-            return _norm(v.item())
+            v = v.item()
         except Exception:
             return v
+    if isinstance(v, float):
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        return round(v, 9)
     return v
 
 

@@ -407,3 +407,9 @@ def enrichment_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs.write.mode("append").parquet(path)
     stored = spark.read.schema(pairs.schema).parquet(path)
     return primary.enrichment_miss_reasons(stored, topic(spark, tables_dir, "input_c"))
+
+
+def table_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every key of tables C and D with the version that replaced each."""
+    topics = input_topics(spark, tables_dir)
+    return topic_health.table_version_history({t: topics[t] for t in topic_health.TABLE_TOPICS})

@@ -37,7 +37,7 @@ DEFAULT_BROADCAST_LIMIT = 200_000
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``kind`` is ``"sum"`` or ``"max"`` of ``column``
+    """One running aggregate: ``kind`` is ``"sum"``, ``"max"`` or ``"min"`` of ``column``
     over the rows before the current one, and the current one when
     ``inclusive``.  The result goes to column ``name``."""
 
@@ -52,12 +52,16 @@ def _agg(kind: str, c: Column) -> Column:
         return F.sum(c)
     if kind == "max":
         return F.max(c)
+    if kind == "min":
+        return F.min(c)
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if kind == "min":
+        return F.least(carry, local)
     return F.greatest(carry, local)
 
 
@@ -106,7 +110,7 @@ def ordered_scan(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """Running sums and maxima per group ``by`` in ``order``.
+    """Running sums, maxima and minima per group ``by`` in ``order``.
 
     ``split_on`` must be the leading ordering column (numeric).  With
     ``distinct`` identical rows (redelivered copies) are dropped inside the

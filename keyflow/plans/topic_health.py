@@ -266,3 +266,36 @@ def catalog_conformance(catalog: DataFrame, topics: dict[str, DataFrame]) -> Dat
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
     )
+
+
+def table_version_history(
+    tables: dict[str, DataFrame], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    """Every version of every key of the table topics, in log order, with the
+    version that replaced it: ``topic, key, partition, offset, value, ts_ms,
+    next_offset, next_ts_ms`` (the next two null for the current version).
+    A version was current from its own log position to ``next_offset``.
+
+    The next version is the smallest later position, a running minimum when
+    the key's records are scanned from the end of the log backwards; the scan
+    splits heavy keys like the other running aggregates.  Copies are dropped
+    in the same shuffle; null keys are left out."""
+    recs = labelled(tables).where(F.col("key").isNotNull()).select(
+        "topic", "key", "partition", "offset", "value", epoch_millis("ts").alias("ts_ms"),
+        (-F.col("offset")).alias("_back"),
+        F.struct("offset", "partition", epoch_millis("ts").alias("ts_ms")).alias("_pos"),
+    )
+    scanned = ordered_scan(
+        recs,
+        by=["topic", "key"],
+        order=["_back", F.col("partition").desc()],
+        measures=[Running("_next", "min", "_pos", inclusive=False)],
+        split_on="_back",
+        distinct=True,
+        rows_per_chunk=rows_per_chunk,
+    )
+    return scanned.select(
+        "topic", "key", "partition", "offset", "value", "ts_ms",
+        F.col("_next.offset").alias("next_offset"),
+        F.col("_next.ts_ms").alias("next_ts_ms"),
+    )

@@ -109,6 +109,8 @@ SPLIT_JOBS = {
     "stream_table_join": lambda t, n: primary.stream_table_join(t["input-b"], t["input-d"], rows_per_chunk=n),
     "late_arrivals_by_partition": lambda t, n: topic_health.late_arrivals_by_partition(t, rows_per_chunk=n),
     "join_fanout_by_key": lambda t, n: topic_health.join_fanout_by_key(t["input-a"], t["input-b"], rows_per_chunk=n),
+    "table_version_history": lambda t, n: topic_health.table_version_history(
+        {k: t[k] for k in topic_health.TABLE_TOPICS}, rows_per_chunk=n),
 }
 
 
