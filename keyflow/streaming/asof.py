@@ -31,7 +31,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 )
 
 from keyflow.functions.text import epoch_millis
+from keyflow.operators.joins import asof_join
 
 VERSION, EVENT = 0, 1
 
@@ -57,6 +58,10 @@ STATE_SCHEMA = StructType(
         StructField("pending", StringType()),
     ]
 )
+# Rows waiting for the watermark, kept in state as a JSON list of objects.
+PENDING_FIELDS = ("t", "side", "offset", "partition", "value", "payload")
+PENDING_SCHEMA = "array<struct<t:bigint,side:int,offset:bigint,partition:int,value:string,payload:string>>"
+
 OUTPUT_SCHEMA = StructType(
     [
         StructField("key", StringType()),
@@ -81,7 +86,7 @@ def asof_step(buffered: bool):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             has, cur_t, cur_off, cur_part, cur_val, pending_json = state.get
-            pending = json.loads(pending_json) if pending_json else []
+            pending = [[d[f] for f in PENDING_FIELDS] for d in json.loads(pending_json)] if pending_json else []
         else:
             has, cur_t, cur_off, cur_part, cur_val, pending = False, None, None, None, None, []
         rows = pending
@@ -110,7 +115,8 @@ def asof_step(buffered: bool):
                 out_payload.append(payload)
                 out_value.append(cur_val)
         if later or (has and cur_val is not None):
-            state.update((has, cur_t, cur_off, cur_part, cur_val, json.dumps(later) if later else None))
+            kept = json.dumps([dict(zip(PENDING_FIELDS, r)) for r in later]) if later else None
+            state.update((has, cur_t, cur_off, cur_part, cur_val, kept))
             if later:
                 state.setTimeoutTimestamp(min(r[0] for r in later))
         else:
@@ -170,3 +176,30 @@ def asof_stream(
         .groupBy("key", "_salt")
         .applyInPandasWithState(asof_step(buffered), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
     )
+
+
+def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Resolve the rows a stopped buffered lookup still holds, as if the
+    watermark had passed them all: ``key, payload, table_value``.
+
+    For the end of a finite replay (a backfill): Spark reads the query's
+    state from its checkpoint as a table, and the batch as-of join looks the
+    pending events up in the key's current version and pending versions.
+    Do not resume the query afterwards: it would emit these rows again."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r.operatorId for r in meta.where(F.col("operatorName") == "applyInPandasWithState").collect()]
+    if not ops:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    groups = state.select(F.col("key.key").alias("key"), "value.groupState.*")
+    current = groups.where(F.col("has_version")).select("key", "t", "offset", "partition", "value")
+    pending = groups.select("key", F.explode(F.from_json("pending", PENDING_SCHEMA)).alias("p")).select("key", "p.*")
+    # Salted keys hold a copy of each version per salt; one is enough.
+    versions = (
+        current.unionByName(pending.where(F.col("side") == VERSION).select("key", "t", "offset", "partition", "value"))
+        .distinct()
+        .withColumn("ts", F.timestamp_millis("t"))
+    )
+    events = pending.where(F.col("side") == EVENT).select("key", "payload", F.col("t").alias("ts_ms"))
+    hits = asof_join(events, versions, "ts_ms")
+    return hits.select("key", "payload", "table_value")

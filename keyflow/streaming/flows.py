@@ -145,6 +145,11 @@ def enrich_stream(
         pairs = pairs.withWatermark("ts", _interval(delay))
         versions = versions.withWatermark("ts", _interval(delay))
     hits = asof_stream(pairs, versions, "ts_ms", PAIR_PAYLOAD, buffered=buffered, hot_keys=hot_keys)
+    return enriched_pair_rows(hits)
+
+
+def enriched_pair_rows(hits: DataFrame) -> DataFrame:
+    """Lookup results of pair events as output-a rows: ``key, value, ts_ms``."""
     schema = "a_partition int, a_offset long, b_partition int, b_offset long, value string, ts_ms long"
     parsed = hits.select("key", F.from_json("payload", schema).alias("p"), "table_value")
     return parsed.select(
@@ -167,6 +172,11 @@ def lookup_stream(
     hits = asof_stream(
         ev, versions, "ts_ms", ["partition", "offset", "value", "ts_ms"], buffered=True, hot_keys=hot_keys
     )
+    return enriched_event_rows(hits)
+
+
+def enriched_event_rows(hits: DataFrame) -> DataFrame:
+    """Lookup results of record events: ``partition, offset, key, value, ts_ms``."""
     parsed = hits.select(
         "key", F.from_json("payload", "partition int, offset long, value string, ts_ms long").alias("p"),
         "table_value",

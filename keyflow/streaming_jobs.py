@@ -30,11 +30,13 @@ from keyflow.sources.sinks import (
     POSITIONED_SCHEMA,
     as_sink_rows,
     count_by_topic,
+    publish,
     read_published,
 )
 from keyflow.sources.topics import RECORD_SCHEMA
 from keyflow.sources.wire import WIRE_SCHEMA
 from keyflow.streaming import flows
+from keyflow.streaming.asof import drain_pending
 from keyflow.streaming.runner import (
     finish,
     latest_changes,
@@ -200,16 +202,31 @@ def windowed_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(PAIRS_SCHEMA).parquet(f"{run}/pairs").drop("ts")
 
 
-def stream_table_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _with_drained(spark, run: str, name: str, schema, rows_of_hits) -> DataFrame:
+    """The sink's rows plus the rows still buffered in the query's state,
+    resolved in batch and written beside the sink (the file sink's own log
+    decides what its folder holds, so they get their own folder)."""
+    drained = rows_of_hits(drain_pending(spark, f"{run}/checkpoints/{name}"))
+    publish(drained, f"{run}/{name}-drained", schema)
+    emitted = read_published(spark, f"{run}/{name}", schema)
+    return emitted.unionByName(read_published(spark, f"{run}/{name}-drained", schema))
+
+
+def stream_table_join_stream(spark: SparkSession, tables_dir: str, drain: bool = True) -> DataFrame:
     """B events enriched with table D as of their time, buffered until the
-    watermark passes them; returns the rows emitted."""
+    watermark passes them.  Runs over the available input; with ``drain``
+    (a finite replay) the events still buffered at the end are resolved too,
+    so the result is complete.  Returns the rows emitted."""
     run = _start(spark, "stream_table_join_stream", python_state=True)
     out = flows.lookup_stream(
         topic_stream(spark, tables_dir, "input_b"),
         topic_stream(spark, tables_dir, "input_d"),
         hot_keys=hot_event_keys(spark, tables_dir, ("input_b",)),
     )
-    return _append_and_read(spark, out, run, "enriched", POSITIONED_SCHEMA)
+    emitted = _append_and_read(spark, out, run, "enriched", POSITIONED_SCHEMA)
+    if not drain:
+        return emitted
+    return _with_drained(spark, run, "enriched", POSITIONED_SCHEMA, flows.enriched_event_rows)
 
 
 def hot_event_keys(
@@ -239,10 +256,12 @@ def _lanes(spark, tables_dir):
     return a, b
 
 
-def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str, drain: bool = True) -> DataFrame:
     """The flagship job as two chained queries: the windowed join writes
     pairs to an intermediate folder, and a second query follows that folder
-    and looks each pair up in table C, buffered until the watermark passes."""
+    and looks each pair up in table C, buffered until the watermark passes.
+    With ``drain`` (a finite replay) the pairs still buffered at the end are
+    resolved too."""
     run = _start(spark, "correlate_and_enrich_stream", python_state=True)
     a, b = _lanes(spark, tables_dir)
     pairs = flows.windowed_pairs(a, b)
@@ -250,7 +269,10 @@ def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str) -> DataFra
     pair_stream = stream_files(spark, f"{run}/pairs", PAIRS_SCHEMA)
     hot = hot_event_keys(spark, tables_dir, ("input_a", "input_b"))
     out = flows.enrich_stream(pair_stream, topic_stream(spark, tables_dir, "input_c"), buffered=True, hot_keys=hot)
-    return _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
+    emitted = _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
+    if not drain:
+        return emitted
+    return _with_drained(spark, run, "output-a", OUTPUT_SCHEMA, flows.enriched_pair_rows)
 
 
 def correlate_and_enrich_low_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,7 +164,7 @@ def test_buffered_streams_hold_back_only_the_last_window(spark, tables_root, str
 
     tables = f"{tables_root}/odd"
     con = duck(tables)
-    df = getattr(streaming_jobs, stream_job)(spark, tables)
+    df = getattr(streaming_jobs, stream_job)(spark, tables, drain=False)
     got = Counter(map(tuple, df.select("key", "value", "ts_ms").collect()))
     expected = Counter(map(tuple, con.execute(
         f"SELECT key, value, ts_ms FROM ({plans.reference_sql(batch_sql)})").fetchall()))

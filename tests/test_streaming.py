@@ -264,3 +264,32 @@ def test_mirrors_progress_independently(spark, tmp_path):
     # B's query starts later with its own checkpoint and sees only its input.
     assert mirror(b_dir, "output-b") == [7]
     assert mirror(b_dir, "output-b") == [7]
+
+
+def test_drain_resolves_buffered_events_without_a_flush_record(spark, tmp_path):
+    from keyflow.session import ship_package
+    from keyflow.streaming.asof import drain_pending
+
+    ship_package(spark)
+    m = 60_000
+    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
+    pairs_dir.mkdir()
+    c_dir.mkdir()
+    run = new_run_dir(spark, "test_drain")
+    df = spark.createDataFrame([(0, 0, 0, 0, "k", "A1B1", BASE_MS + 20 * m, None)], PAIRS_SCHEMA)
+    df.withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(f"{pairs_dir}/p1")
+    _write_batch(c_dir, "1", [(0, 1, BASE_MS, "k", "c1"), (0, 2, BASE_MS + 30 * m, "k", "c1future")])
+
+    def step():
+        pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
+        c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
+        finish(start_append(flows.enrich_stream(pairs, c, buffered=True), f"{run}/out", f"{run}/ck", "drain"))
+
+    step()
+    _write_batch(c_dir, "2", [(0, 3, BASE_MS + 15 * m, "k", "c1late")])
+    step()
+    # Nothing passed the watermark, so nothing was emitted; draining the state
+    # resolves the pair against the late version.
+    assert spark.read.parquet(f"{run}/out").count() == 0
+    drained = flows.enriched_pair_rows(drain_pending(spark, f"{run}/ck"))
+    assert [r.value for r in drained.collect()] == ["A1B1C1LATE"]
