@@ -57,9 +57,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``keyflow`` importable in Python workers, as ``--py-files`` does.
 
     Only the stateful streaming operators run keyflow code inside Python
-    workers.  The package is zipped into the shared folder once per
-    application and added with ``addPyFile``, which distributes it to every
-    executor."""
+    workers.  When the shared folder is on this machine's file system (local
+    runs), the package is zipped into it once per application and added with
+    ``addPyFile``.  On a cluster, whose shared folder is remote, ship the
+    package with ``--py-files`` when submitting; nothing is staged locally."""
     import os
     import zipfile
 
@@ -68,17 +69,13 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(keyflow.__file__))
     target = new_run_dir(spark, "package")
     if "://" in target and not target.startswith("file:"):
-        # A remote shared folder: stage the archive next to the driver;
-        # addPyFile serves it to the executors from there.
-        import tempfile
-
-        local = tempfile.mkdtemp(prefix="keyflow-package-")
-    else:
-        local = target[len("file:"):] if target.startswith("file:") else target
+        _SHIPPED.add(app)
+        return
+    local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(local, exist_ok=True)
+    root = os.path.dirname(os.path.abspath(keyflow.__file__))
     archive = f"{local}/keyflow.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(root):
