@@ -1,7 +1,6 @@
 """Continuous jobs: restart without lost or repeated rows, late data, and the
 stateful as-of lookup."""
 
-import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
