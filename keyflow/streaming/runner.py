@@ -129,3 +129,15 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+def observed_counts(queries: list[StreamingQuery] | tuple[StreamingQuery, ...], field: str = "records") -> dict[str, int]:
+    """Sum each named ``observe`` metric over the micro-batches the queries'
+    progress reports still hold (Spark keeps the most recent ones; a
+    long-running application would add a ``StreamingQueryListener``)."""
+    totals: dict[str, int] = {}
+    for q in queries:
+        for progress in q.recentProgress:
+            for name, row in (progress["observedMetrics"] or {}).items():
+                totals[name] = totals.get(name, 0) + int(row[field] or 0)
+    return totals

@@ -39,6 +39,7 @@ from keyflow.streaming import flows
 from keyflow.streaming.asof import drain_pending
 from keyflow.streaming.runner import (
     finish,
+    observed_counts,
     latest_changes,
     start_append,
     start_changes,
@@ -320,8 +321,29 @@ def audit_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- application
 
 
+STAGE_METRICS = {
+    "incoming_a": "Incoming streamA",
+    "processed_a": "Processed streamA",
+    "incoming_b": "Incoming streamB",
+    "processed_b": "Processed streamB",
+    "outgoing_a": "Outgoing topic A joinStream_A_B_C record",
+    "outgoing_b": "Outgoing topic B from kTable D",
+    "incoming_e": "Incoming streamE",
+    "outgoing_c": "Outgoing topic C stream_E record",
+}
+
+
+def _counted(df: DataFrame, metric: str, observe: bool) -> DataFrame:
+    return df.observe(metric, F.count(F.lit(1)).alias("records")) if observe else df
+
+
 def start_primary_app(
-    spark: SparkSession, tables_dir: str, run_dir: str, available_now: bool = True, interval: str = "30 seconds"
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str,
+    available_now: bool = True,
+    interval: str = "30 seconds",
+    observe: bool = False,
 ):
     """Start the primary application as three continuous queries from one
     entry point, each with its own checkpoint under ``run_dir``:
@@ -333,13 +355,22 @@ def start_primary_app(
 
     Starting again with the same ``run_dir`` resumes all three.  Returns the
     started queries; with ``available_now`` they stop by themselves once the
-    available input is processed."""
+    available input is processed.  With ``observe`` each labelled stage
+    carries a named observation; :func:`stage_counts` reads them from the
+    queries' progress (records as received, so redelivered copies count)."""
     use_rocksdb_state(spark)
     ship_package(spark)
-    a, b = _lanes(spark, tables_dir)
+    raw_a = _counted(topic_stream(spark, tables_dir, "input_a"), "incoming_a", observe)
+    raw_b = _counted(topic_stream(spark, tables_dir, "input_b"), "incoming_b", observe)
+    a = _counted(primary.normalized_lane(raw_a), "processed_a", observe)
+    b = _counted(primary.normalized_lane(raw_b), "processed_b", observe)
     out_a = flows.enrich_stream(flows.windowed_pairs(a, b), topic_stream(spark, tables_dir, "input_c"), buffered=False)
     out_b = flows.table_changes(topic_stream(spark, tables_dir, "input_d"))
-    out_c = running_length_records(topic_stream(spark, tables_dir, "input_e"))
+    raw_e = _counted(topic_stream(spark, tables_dir, "input_e"), "incoming_e", observe)
+    out_c = running_length_records(raw_e)
+    out_a = _counted(out_a, "outgoing_a", observe)
+    out_b = _counted(out_b, "outgoing_b", observe)
+    out_c = _counted(out_c, "outgoing_c", observe)
     queries = []
     for name, df in (("output-a", out_a), ("output-b", out_b), ("output-c", out_c)):
         rows = as_sink_rows(df.select("key", "value", "ts_ms"), OUTPUT_SCHEMA)
@@ -356,3 +387,10 @@ def primary_app_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "primary_app_stream")
     finish(*start_primary_app(spark, tables_dir, run))
     return read_outputs(spark, run)
+
+
+def stage_counts(queries) -> dict[str, int]:
+    """Records through each labelled stage of a primary application started
+    with ``observe=True``, by stage label."""
+    counts = observed_counts(queries)
+    return {label: counts.get(metric, 0) for metric, label in STAGE_METRICS.items()}

@@ -292,3 +292,23 @@ def test_drain_resolves_buffered_events_without_a_flush_record(spark, tmp_path):
     assert spark.read.parquet(f"{run}/out").count() == 0
     drained = flows.enriched_pair_rows(drain_pending(spark, f"{run}/ck"))
     assert [r.value for r in drained.collect()] == ["A1B1C1LATE"]
+
+
+def test_continuous_app_stage_counts(spark, tables_root):
+    import pyarrow.parquet as pq
+
+    from keyflow.jobs import read_outputs
+    from keyflow.streaming_jobs import stage_counts, start_primary_app
+
+    tables = f"{tables_root}/odd"
+    run = new_run_dir(spark, "test_stage_counts")
+    queries = start_primary_app(spark, tables, run, observe=True)
+    finish(*queries)
+    counts = stage_counts(queries)
+    outputs = {r.topic: r["count"] for r in read_outputs(spark, run).groupBy("topic").count().collect()}
+    assert counts["Incoming streamA"] == pq.read_metadata(f"{tables}/input_a.parquet").num_rows
+    assert counts["Incoming streamE"] == pq.read_metadata(f"{tables}/input_e.parquet").num_rows
+    assert 0 < counts["Processed streamA"] < counts["Incoming streamA"]
+    assert counts["Outgoing topic A joinStream_A_B_C record"] == outputs["output-a"]
+    assert counts["Outgoing topic B from kTable D"] == outputs["output-b"]
+    assert counts["Outgoing topic C stream_E record"] == outputs["output-c"]
