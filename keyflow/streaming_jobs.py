@@ -61,9 +61,12 @@ PAIRS_SCHEMA = StructType(
 )
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """An exported input topic (one file per table) followed as a stream."""
-    return stream_files(spark, tables_dir, RECORD_SCHEMA, f"{table}.parquet")
+def topic_stream(
+    spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """An exported input topic followed as a stream.  ``max_files_per_trigger``
+    bounds each micro-batch, and with it the rows one key's state call sees."""
+    return stream_files(spark, tables_dir, RECORD_SCHEMA, f"{table}.parquet", max_files_per_trigger)
 
 
 def _start(spark: SparkSession, job: str, python_state: bool = False) -> str:
@@ -344,6 +347,7 @@ def start_primary_app(
     available_now: bool = True,
     interval: str = "30 seconds",
     observe: bool = False,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the primary application as three continuous queries from one
     entry point, each with its own checkpoint under ``run_dir``:
@@ -360,13 +364,16 @@ def start_primary_app(
     queries' progress (records as received, so redelivered copies count)."""
     use_rocksdb_state(spark)
     ship_package(spark)
-    raw_a = _counted(topic_stream(spark, tables_dir, "input_a"), "incoming_a", observe)
-    raw_b = _counted(topic_stream(spark, tables_dir, "input_b"), "incoming_b", observe)
+    def source(table: str) -> DataFrame:
+        return topic_stream(spark, tables_dir, table, max_files_per_trigger)
+
+    raw_a = _counted(source("input_a"), "incoming_a", observe)
+    raw_b = _counted(source("input_b"), "incoming_b", observe)
     a = _counted(primary.normalized_lane(raw_a), "processed_a", observe)
     b = _counted(primary.normalized_lane(raw_b), "processed_b", observe)
-    out_a = flows.enrich_stream(flows.windowed_pairs(a, b), topic_stream(spark, tables_dir, "input_c"), buffered=False)
-    out_b = flows.table_changes(topic_stream(spark, tables_dir, "input_d"))
-    raw_e = _counted(topic_stream(spark, tables_dir, "input_e"), "incoming_e", observe)
+    out_a = flows.enrich_stream(flows.windowed_pairs(a, b), source("input_c"), buffered=False)
+    out_b = flows.table_changes(source("input_d"))
+    raw_e = _counted(source("input_e"), "incoming_e", observe)
     out_c = running_length_records(raw_e)
     out_a = _counted(out_a, "outgoing_a", observe)
     out_b = _counted(out_b, "outgoing_b", observe)
