@@ -17,7 +17,10 @@ Sub-packages:
 * ``keyflow.plans`` - the applications built from them, plus topic health
   reports.
 * ``keyflow.streaming`` - the same applications under Structured Streaming.
-* ``keyflow.jobs`` - ready-to-run jobs that take a folder of tables.
+* ``keyflow.jobs``, ``keyflow.streaming_jobs`` - ready-to-run batch and
+  continuous jobs that take a folder of tables; ``python -m keyflow`` runs
+  any of them from the command line.
+* ``keyflow.compare`` - multiset comparison of a result with reference rows.
 """
 
 __version__ = "0.1.0"
