@@ -2,6 +2,7 @@
 
     spark-submit --py-files keyflow.zip keyflow/__main__.py correlate_and_enrich /data/export --output /data/out/a
     python -m keyflow hot_keys /data/export --show 50
+    python -m keyflow table_snapshot_as_of /data/export --param as_of_ms=1710460800000
 
 The job's result is written as Parquet to ``--output`` (overwriting it) or
 shown on the console.  The session comes from ``spark-submit`` or the
@@ -45,16 +46,33 @@ def job(name: str):
     raise SystemExit(f"unknown job {name!r}; choose one of: {', '.join(BATCH_JOBS + CONTINUOUS_JOBS)}")
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value`` with integers and true/false converted."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    if value.lower() in ("true", "false"):
+        return name, value.lower() == "true"
+    try:
+        return name, int(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyflow", description="Run a keyflow job over exported tables.")
     parser.add_argument("job", help="job name, for example correlate_and_enrich")
     parser.add_argument("tables_dir", help="folder holding input_a.parquet ... input_e.parquet, wire_log.parquet")
     parser.add_argument("--output", help="write the result here as Parquet (overwrites)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --output is given")
+    parser.add_argument(
+        "--param", type=parameter, action="append", default=[],
+        help="job parameter as name=value, e.g. as_of_ms=1710460800000 or needle=1 or drain=false",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate()
-    result = job(args.job)(spark, args.tables_dir)
+    result = job(args.job)(spark, args.tables_dir, **dict(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -53,3 +53,12 @@ def test_command_line_runs_a_job(spark, tables_root, tmp_path):
     out = str(tmp_path / "snapshot")
     main(["table_snapshot", f"{tables_root}/odd", "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_passes_parameters(spark, tables_root, tmp_path):
+    from keyflow.__main__ import main
+
+    out = str(tmp_path / "filtered")
+    main(["stream_filter", f"{tables_root}/odd", "--param", "needle=buy", "--output", out])
+    values = [r.value for r in spark.read.parquet(out).collect()]
+    assert values and all("buy" in v for v in values)
