@@ -12,6 +12,7 @@ environment; ``spark.checkpoint.dir`` must name a shared folder.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -46,17 +47,29 @@ def job(name: str):
     raise SystemExit(f"unknown job {name!r}; choose one of: {', '.join(BATCH_JOBS + CONTINUOUS_JOBS)}")
 
 
-def parameter(text: str) -> tuple[str, object]:
-    """``name=value`` with integers and true/false converted."""
+def parameter(text: str) -> tuple[str, str]:
+    """``name=value`` from the command line."""
     name, sep, value = text.partition("=")
     if not sep or not name:
         raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
-    if value.lower() in ("true", "false"):
-        return name, value.lower() == "true"
-    try:
-        return name, int(value)
-    except ValueError:
-        return name, value
+    return name, value
+
+
+def typed_parameters(fn, params: list[tuple[str, str]]) -> dict[str, object]:
+    """Convert each value to the type of the job parameter's default."""
+    signature = inspect.signature(fn)
+    typed: dict[str, object] = {}
+    for name, value in params:
+        if name not in signature.parameters:
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            typed[name] = value.lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            typed[name] = int(value)
+        else:
+            typed[name] = value
+    return typed
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -72,7 +85,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate()
-    result = job(args.job)(spark, args.tables_dir, **dict(args.param))
+    fn = job(args.job)
+    result = fn(spark, args.tables_dir, **typed_parameters(fn, args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

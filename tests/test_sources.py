@@ -59,6 +59,6 @@ def test_command_line_passes_parameters(spark, tables_root, tmp_path):
     from keyflow.__main__ import main
 
     out = str(tmp_path / "filtered")
-    main(["stream_filter", f"{tables_root}/odd", "--param", "needle=buy", "--output", out])
+    main(["stream_filter", f"{tables_root}/odd", "--param", "needle=1", "--output", out])
     values = [r.value for r in spark.read.parquet(out).collect()]
-    assert values and all("buy" in v for v in values)
+    assert values and all("1" in v for v in values)
