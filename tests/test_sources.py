@@ -62,3 +62,13 @@ def test_command_line_passes_parameters(spark, tables_root, tmp_path):
     main(["stream_filter", f"{tables_root}/odd", "--param", "needle=1", "--output", out])
     values = [r.value for r in spark.read.parquet(out).collect()]
     assert values and all("1" in v for v in values)
+
+
+def test_kafka_reader_options_start_from_the_earliest_record():
+    from keyflow.sources import kafka_source_options
+
+    opts = kafka_source_options("broker-1:9092,broker-2:9092", ["input-a", "input-b"])
+    assert opts["subscribe"] == "input-a,input-b"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["kafka.bootstrap.servers"] == "broker-1:9092,broker-2:9092"
+    assert opts["includeHeaders"] == "true"
