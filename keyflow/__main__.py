@@ -84,9 +84,10 @@ def main(argv: list[str] | None = None) -> None:
     )
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate()
     fn = job(args.job)
-    result = fn(spark, args.tables_dir, **typed_parameters(fn, args.param))
+    params = typed_parameters(fn, args.param)
+    spark = SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate()
+    result = fn(spark, args.tables_dir, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
