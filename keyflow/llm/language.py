@@ -67,7 +67,7 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
     return centers
 
 
-def fit(texts: list[str], languages: list[str], per_language: int = 4, bits: int = 12, farthest: float = 0.97) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], per_language: int = 4, bits: int = 12, farthest: float = 0.95) -> LanguageModel:
     """A model from labelled texts; ``farthest`` is the largest accepted cosine distance."""
     names = sorted(set(languages))
     count = np.stack([counts(t, bits) for t in texts]) if texts else np.zeros((0, 1 << bits), np.float32)

@@ -42,7 +42,7 @@ def registered_domain(host: Column) -> Column:
     """The host's last two labels, or three below names such as ``co.uk``."""
     labels = F.split(host, r"\.")
     country = (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*REGISTRY_NAMES)
-    return F.substring_index(host, ".", F.when(country, -3).otherwise(-2))
+    return F.when(country, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def public_suffix(domain: Column) -> Column:
