@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact, language, packing, quality, urls, warc
+from keyflow.llm import bpe, exact, language, near, packing, quality, urls, warc
 from keyflow.llm.common import table
 
 #: Hosts and paths that are always blocked or always allowed.
@@ -24,6 +24,11 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their five-word shingles."""
+    return near.near_groups(table(spark, tables_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and describe each page."""
     return warc.archive_round_trip(table(spark, tables_dir, "pages"))
