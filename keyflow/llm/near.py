@@ -8,11 +8,12 @@ register with exactly the probability of their similarity, and points that come
 too late for any register are never generated.
 
 Documents with the same words are first reduced to one.  Documents that agree
-in a band of registers are compared with the most central document of that
-band, the one that most others agree with, by their true shingle counts.
-Those that are not similar to it elect another centre among themselves, until
-a round connects nothing new.  So a bucket of n documents costs n comparisons
-a round, never all pairs, however large it is.
+in a band of registers form a bucket and are compared, by their true shingle
+counts, with two of its documents: the most central one, which agrees with the
+most others over all bands, and one chosen by a hash.  A bucket of n documents
+so costs less than 2 n comparisons, never all pairs.  Similar documents share
+several bands with different centres, so they end up in one group even where
+some of the centres are unlike them.
 """
 
 from __future__ import annotations
@@ -65,13 +66,12 @@ def signatures(bags: list[np.ndarray], registers: int) -> np.ndarray:
     waiting = np.ones(len(bags), bool)
     while waiting.any():
         doc, seed, count, low, size = (c[waiting[process[0]]] for c in process)
-        time, point = np.zeros(len(doc)), 0
+        time, draw = np.zeros(len(doc)), seed
         while len(doc):
-            point += 1
-            draw = mix(seed + np.uint64(point) * np.uint64(0x9E3779B97F4A7C15 % 2**64))
+            draw = mix(draw + np.uint64(0x9E3779B97F4A7C15))
             time = time - np.log(_uniform(draw)) / (registers * size)
             early = time <= limit[doc]
-            doc, seed, count, low, size, time, draw = (c[early] for c in (doc, seed, count, low, size, time, draw))
+            doc, count, low, size, time, draw = (c[early] for c in (doc, count, low, size, time, draw))
             seen = (size == 1) | (low + size * _uniform(mix(draw ^ np.uint64(0xA5A5))) <= count)
             register = (mix(draw ^ np.uint64(0x5A5A)) % np.uint64(registers)).astype(np.int64)
             np.minimum.at(out, (doc[seen], register[seen]), time[seen])
@@ -144,30 +144,16 @@ def similar_links(texts: DataFrame, members: DataFrame, similarity: float = SIMI
     documents in each bucket."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     mass = members.join(sizes, "bucket").groupBy("doc").agg(F.sum("n").alias("mass"))
-    members = stored(members.join(mass, "doc").withColumn("open", F.lit(True)), "members")
-    texts = stored(texts.join(mass.select("doc"), "doc"), "candidate_texts")
-    links, compared = None, None
-    while True:
-        rank = F.when(F.col("open"), F.struct("mass", F.xxhash64("doc").alias("tie"), "doc"))
-        centers = members.groupBy("bucket").agg(F.max(rank)["doc"].alias("center")).where("center is not null")
-        met = members.join(centers, "bucket")
-        pairs = met.where("doc != center").select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
-        sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
-        checked = stored(sides.select("a", "b", _similar()("left", "right").alias("similarity")), "compared")
-        new = checked.where(F.col("similarity") >= similarity)
-        compared = checked if compared is None else compared.union(checked)
-        if new.isEmpty():
-            return links if links is not None else new.select("a", "b")
-        links = new.select("a", "b") if links is None else links.union(new.select("a", "b"))
-        # Members that are linked to their centre stay to be compared, but no longer become one.
-        linked = compared.where(F.col("similarity") >= similarity).select(F.col("a").alias("center"), F.col("b").alias("doc"), F.lit(True).alias("linked"))
-        closed = (F.col("doc") == F.col("center")) | F.col("linked").isNotNull()
-        members = met.join(linked, ["center", "doc"], "left").select("bucket", "doc", "mass", (F.col("open") & ~closed).alias("open"))
-        alive = members.groupBy("bucket").agg(F.max("open").alias("alive")).where("alive").select("bucket")
-        members = stored(members.join(alive, "bucket", "left_semi"), "members")
+    rank = F.struct("mass", F.xxhash64("doc").alias("tie"), "doc")
+    chance = F.struct(F.xxhash64("doc", "bucket").alias("tie"), "doc")
+    chosen = members.join(mass, "doc").groupBy("bucket").agg(F.array(F.max(rank)["doc"], F.max(chance)["doc"]).alias("centers"))
+    met = members.join(chosen, "bucket").select("doc", F.explode("centers").alias("center")).where("doc != center")
+    pairs = stored(met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
+    compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    texts = stored(texts.join(compared, "doc"), "compared_texts").dropDuplicates(["doc"])
+    sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
+    sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
+    return sides.select("a", "b", _similar()("left", "right").alias("similarity")).where(F.col("similarity") >= similarity)
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -183,7 +169,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     banded = classes.select("doc", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets").select("bucket", "doc")
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").where("doc is not null").dropDuplicates(["doc"])
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").where("doc is not null")
     groups = connected(similar_links(texts, members))
     classes = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("words", F.coalesce("group", "doc").alias("group_id"))
     placed = sketched.select("doc_id", "words").join(classes, "words", "left").select("doc_id", "group_id")
