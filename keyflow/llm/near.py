@@ -150,7 +150,8 @@ def similar_links(texts: DataFrame, members: DataFrame, similarity: float = SIMI
     met = members.join(chosen, "bucket").select("doc", F.explode("centers").alias("center")).where("doc != center")
     pairs = stored(met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
     compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(compared, "doc"), "compared_texts").dropDuplicates(["doc"])
+    # A merge join whatever the size of ``compared``: plans then grow in step with the input.
+    texts = stored(texts.join(compared.hint("merge"), "doc"), "compared_texts").dropDuplicates(["doc"])
     sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
     sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
     return sides.select("a", "b", _similar()("left", "right").alias("similarity")).where(F.col("similarity") >= similarity)
