@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact, language, near, packing, quality, urls, warc
+from keyflow.llm import bpe, exact, language, lm, near, packing, quality, urls, warc
 from keyflow.llm.common import table
 
 #: Hosts and paths that are always blocked or always allowed.
@@ -62,6 +62,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model learned from the others."""
+    return lm.held_out_scores(table(spark, tables_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document with a word-level BPE vocabulary."""
     return bpe.token_digests(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json", tokenizers))
