@@ -92,6 +92,16 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    out = fresh("copies")
-    return mark_copies(docs, out=out).where(f"{out}.kept").drop(out)
+    """``docs`` with one row of each group of equal texts.
+
+    Rows to drop are found without carrying texts along; the texts then move
+    once, to meet them."""
+    marked = mark_copies(docs.select("doc_id", "text"))
+    own, sha, copy = fresh("id"), fresh("sha"), fresh("copy")
+    identity = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
+    drop = marked.where(~F.col("doc_id").eqNullSafe(F.col("copies.keep_id")))
+    drop = drop.select(identity.alias(own), F.col("copies.text_sha256").alias(sha))
+    rows = docs.withColumns({own: identity, sha: F.sha2(F.coalesce("text", F.lit("")), 256)})
+    rows = rows.join(drop.hint("merge"), [own, sha], "left_anti")
+    first = F.row_number().over(Window.partitionBy(own, sha).orderBy(own))
+    return rows.withColumn(copy, first).where(F.col(copy) == 1).select(*docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact, language, lm, near, packing, quality, urls, warc
+from keyflow.llm import bpe, exact, language, lm, near, packing, passages, quality, urls, warc
 from keyflow.llm.common import table
 
 #: Hosts and paths that are always blocked or always allowed.
@@ -52,6 +52,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.held_out_languages(table(spark, tables_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 400 bytes that occurs more than once in all documents."""
+    return passages.removal_report(table(spark, tables_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents with equal texts; the one with the largest id stays."""
     return exact.copy_groups(table(spark, tables_dir, "documents"))

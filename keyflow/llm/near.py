@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm import hashfilter
 from keyflow.llm.common import WordHashes, fresh, mix, stored, window_hashes
 from keyflow.llm.components import connected
 
@@ -150,7 +151,8 @@ def similar_links(texts: DataFrame, members: DataFrame, similarity: float = SIMI
     met = members.join(chosen, "bucket").select("doc", F.explode("centers").alias("center")).where("doc != center")
     pairs = stored(met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
     compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    # A merge join whatever the size of ``compared``: plans then grow in step with the input.
+    # Few texts are compared, so most stay where they are read.
+    texts = texts.where(hashfilter.may_hold(compared.select(F.xxhash64("doc").alias("hash")), "hash")(F.xxhash64("doc")))
     texts = stored(texts.join(compared.hint("merge"), "doc"), "compared_texts").dropDuplicates(["doc"])
     sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
     sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
@@ -182,5 +184,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: the smallest id of each group stays.
 
     Rows must have different ids; rows without an id stay."""
-    drop = near_groups(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(drop, "doc_id", "left_anti").select(*docs.columns)
+    drop = stored(near_groups(docs).where("doc_id != group_id").select("doc_id", F.xxhash64("doc_id").alias("hash")), "dropped")
+    flag = fresh("flag")
+    rows = docs.withColumn(flag, hashfilter.may_hold(drop, "hash")(F.xxhash64("doc_id")))
+    kept = rows.where(flag).join(drop.hint("merge"), "doc_id", "left_anti")
+    return kept.select(*docs.columns).union(rows.where(~F.col(flag)).select(*docs.columns))
