@@ -35,6 +35,8 @@ SLICE_BYTES = 16 << 20
 FILTER_BYTES = 64 << 20
 FREQUENT_WORDS = 1_000_000
 PROBES, BITS_PER_ENTRY = 6, 9
+#: Tokens that are scored in one numpy step.
+BLOCK = 400_000
 _HASHES = WordHashes()
 
 
@@ -187,9 +189,11 @@ class GramModel:
             level += 1
         return np.where(reach > 0, self.least * 2.0 ** (reach - 1), 0.0)
 
-    def score(self, words: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        single = self.count(WORD, words)
+    def score(self, words: np.ndarray, single: np.ndarray) -> np.ndarray:
+        """log10 probability of each token after the one before it.
+
+        ``single`` has the filter's counts of ``words``.  The first token follows
+        an end, as does the first of each later text in the same array."""
         before = np.concatenate([self.count(WORD, _HASHES.of([END])), single[:-1]])
         pair = np.minimum(self.count(PAIR, pairs(words)), before)
         # A count lies between two powers of two, and one that is missing below the least.
@@ -197,13 +201,12 @@ class GramModel:
         alone = np.minimum((typical + 1) / (self.total + self.distinct + 1), 1)
         return np.log10((pair + self.prior * alone) / (before + self.prior))
 
-    def exact(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of the frequent words among ``words``, and the other words."""
+    def exact(self, words: np.ndarray) -> np.ndarray:
+        """Counts of the frequent words among ``words``; 0 for all others."""
         if not len(self.words):
-            return np.empty(0, np.int64), words
+            return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        held = self.words[at] == words
-        return self.counts[at[held]], words[~held]
+        return np.where(self.words[at] == words, self.counts[at], 0)
 
 
 def least_within(sizes: dict[int, int], most: float, entries=lambda value, least: 1, start: int = 1, factor: int = 0) -> int:
@@ -254,15 +257,32 @@ def fit(texts: DataFrame) -> tuple[GramModel, DataFrame]:
 # -- scoring ------------------------------------------------------------------
 
 
+def score_block(m: GramModel, texts: list[np.ndarray]) -> list[tuple]:
+    """The SCORED fields of some texts, given their tokens.
+
+    Tokens of all texts are looked up together, each different one once."""
+    words = np.concatenate(texts)
+    ends = np.cumsum([len(t) for t in texts])
+    starts = np.concatenate([[0], ends[:-1]])
+    different, back = np.unique(words, return_inverse=True)
+    counts, single = m.exact(different)[back], m.count(WORD, different)[back]
+    sums = [np.add.reduceat(x, starts) for x in (counts > 0, np.log10(counts + 1.0), m.score(words, single))]
+    rare = [words[a:b][counts[a:b] == 0].view(np.int64) for a, b in zip(starts, ends)]
+    return list(zip(ends - starts, sums[0].astype(np.int64), *sums[1:], rare))
+
+
 def _score(model) -> Column:
     @F.arrow_udf(SCORED)
     def score(texts: pa.Array) -> pa.Array:
-        m: GramModel = model.value
-        rows = []
+        rows, block, held = [], [], 0
         for text in texts.to_pylist():
-            words = tokens(text)
-            counts, rare = m.exact(words)
-            rows.append((len(words), len(counts), float(np.log10(counts + 1.0).sum()), float(m.score(words).sum()), rare.view(np.int64)))
+            block.append(tokens(text))
+            held += len(block[-1])
+            if held > BLOCK:
+                rows += score_block(model.value, block)
+                block, held = [], 0
+        if block:
+            rows += score_block(model.value, block)
         n, known, log, total, rare = zip(*rows) if rows else ((),) * 5
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(log, pa.float64()), pa.array(total, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
