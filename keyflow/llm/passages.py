@@ -141,7 +141,7 @@ def _windows(single, shared, length: int) -> Column:
 
     @F.arrow_udf("array<struct<window:bigint,at:bigint>>")
     def windows(texts: pa.Array) -> pa.Array:
-        rows, met = [], np.empty(0, np.int64)
+        rows, met = [], [np.empty(0, np.int64)]
         for text in texts.to_pylist():
             found = []
             for offset, part in blocks((text or "").encode(), length):
@@ -154,11 +154,14 @@ def _windows(single, shared, length: int) -> Column:
                     hashes = whole.part(starts, starts + length).view(np.int64)
                     if own:
                         found.append((hashes, starts + offset))
-                    elif len(hashes):
-                        new = np.setdiff1d(hashes, met)
-                        met = np.union1d(met, new)
-                        found.append((new, np.full(len(new), -1)))
+                    else:
+                        met.append(hashes)
+                if len(met) > 1000:
+                    met = [np.unique(np.concatenate(met))]
             rows.append(_joined(found, 2))
+        if rows:
+            once = np.unique(np.concatenate(met))
+            rows[-1] = [np.concatenate(x) for x in zip(rows[-1], (once, np.full(len(once), -1)))]
         return _lists(rows, {"window": pa.int64(), "at": pa.int64()})
 
     return windows.asNondeterministic()
