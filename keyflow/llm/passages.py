@@ -28,10 +28,12 @@ from keyflow.llm import hashfilter
 from keyflow.llm.common import fresh, mix, stored
 
 LENGTH = 400
-SPREAD = 100
+SPREAD = 64
 GRAM = 16
 #: Windows of a text that are handled in one numpy step.
 BLOCK = 1 << 20
+#: Above the size of any span that one run can give.
+SPAN = 1 << 20
 RUN = "struct<first:bigint,last:bigint,piece:bigint,context:bigint>"
 REMOVED = "struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>"
 
@@ -168,10 +170,11 @@ def _windows(single, shared, length: int) -> Column:
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """key and spans: which bytes of each text to remove, as sorted (start, end) pairs.
+    """key and spans: which bytes of each text to remove.
 
-    ``texts`` has text and key, which differs between rows unless their texts are
-    equal too.  Spans may touch or overlap."""
+    A span is its start times SPAN plus its size; they are sorted, and may touch
+    or overlap.  ``texts`` has text and key, which differs between rows unless
+    their texts are equal too."""
     context = texts.sparkSession.sparkContext
     pieces = texts.select(F.explode(_pieces(length)("text")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
     repeated = context.broadcast(hashfilter.build(pieces.where("n > 1"), "piece"))
@@ -185,10 +188,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = texts.select("key", F.explode(_windows(single, shared, length)("text")).alias("w")).select("key", "w.*")
     windows = stored(windows, "windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    edges = windows.where("at >= 0").join(twice, "window").select("key", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
+    edges = windows.where("at >= 0").join(twice, "window").select("key", (F.col("at") * SPAN + length).alias("span"))
     whole = found.join(contexts.where("n > 1").select("context"), "context")
-    inside = whole.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    return edges.union(inside).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    inside = whole.select("key", (F.col("first") * SPAN + F.col("last") - F.col("first") + length).alias("span"))
+    return edges.union(inside).groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -203,12 +206,12 @@ def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 
 def _remove() -> Column:
     @F.arrow_udf(REMOVED)
-    def remove(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for i, text in enumerate(texts.to_pylist()):
             data = (text or "").encode()
-            spans = [np.array(x[i].as_py() or [], np.int64) for x in (starts, ends)]
-            kept, n = without_spans(data, *spans)
+            own = spans[i].values.to_numpy() if spans[i].is_valid else np.empty(0, np.int64)
+            kept, n = without_spans(data, own // SPAN, own // SPAN + own % SPAN)
             rows.append((kept, len(data), len(data) - len(kept), n))
         kept, size, removed, n = zip(*rows) if rows else ((),) * 4
         return pa.StructArray.from_arrays(
@@ -228,11 +231,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, out: str = "passages")
     key = fresh("key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     spans = repeated_spans(keyed.select(F.col(key).alias("key"), "text"), length)
-    spans = stored(spans.select(F.col("key").alias(key), F.col("spans.start").alias("_starts"), F.col("spans.end").alias("_ends")), "spans")
+    spans = stored(spans.select(F.col("key").alias(key), F.col("spans").alias("_spans")), "spans")
     # Only texts that may lose something are shuffled to meet their spans.
     flag = fresh("flag")
     flagged = keyed.withColumn(flag, hashfilter.may_hold(spans, key)(key))
-    cut = flagged.where(flag).join(spans.hint("merge"), key, "left").withColumn(out, _remove()("text", "_starts", "_ends"))
+    cut = flagged.where(flag).join(spans.hint("merge"), key, "left").withColumn(out, _remove()("text", "_spans"))
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size, none = F.octet_length(body).cast("long"), F.lit(0).cast("long")
     whole = flagged.where(~F.col(flag)).withColumn(
