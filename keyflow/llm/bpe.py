@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.common import sliced
+
 ENCODED = "struct<ids:array<int>,decoded:string>"
 #: Words as the vocabulary splits them, once lower-cased; white space separates.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -168,6 +170,7 @@ def coder(definition) -> Column:
     empty texts give no ids and an empty text."""
 
     @F.arrow_udf(ENCODED)
+    @sliced
     def encode(texts: pa.Array) -> pa.Array:
         codec = shared_coder(definition.value)
         ids = [codec.encode(t or "") for t in texts.to_pylist()]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,16 @@ from pyspark.sql import functions as F
 from keyflow.session import new_run_dir
 
 
+#: Rows of an Arrow batch that a function sees at once.
+SLICE_ROWS = 512
+
+
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered until ``limit`` words are held.
 
     The memory is only a shortcut: a forgotten word hashes to the same value."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
@@ -31,6 +37,25 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: Shared by all operators that run in a worker.
+HASHES = WordHashes()
+
+
+def sliced(function):
+    """Let an Arrow function see a batch as slices of SLICE_ROWS rows.
+
+    A worker then holds the Python objects of one slice, not of the batch."""
+
+    @wraps(function)
+    def over_slices(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(len(columns[0]), 1), SLICE_ROWS)
+        out = pa.concat_arrays([function(*(c.slice(i, SLICE_ROWS) for c in columns)) for i in starts])
+        pa.default_memory_pool().release_unused()
+        return out
+
+    return over_slices
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

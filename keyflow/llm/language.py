@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import balanced_sample, fresh, remainder_of_id
+from keyflow.llm.common import balanced_sample, fresh, remainder_of_id, sliced
 from keyflow.llm.features import gram_slots
 
 UNKNOWN = "und"
@@ -90,6 +90,7 @@ def predict(model) -> Column:
     """Arrow function of a text column; ``model`` is a broadcast LanguageModel."""
 
     @F.arrow_udf(PREDICTION)
+    @sliced
     def language(texts: pa.Array) -> pa.Array:
         m: LanguageModel = model.value
         lang, score, rejected = [], [], []

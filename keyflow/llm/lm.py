@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import WordHashes, mix, remainder_of_id, stored
+from keyflow.llm.common import HASHES, mix, remainder_of_id, sliced, stored
 
 #: Hash of the token that ends each text; no word contains a line break.
 END = b"\n"
@@ -37,17 +37,16 @@ FREQUENT_WORDS = 1_000_000
 PROBES, BITS_PER_ENTRY = 6, 9
 #: Tokens that are scored in one numpy step.
 BLOCK = 400_000
-_HASHES = WordHashes()
 
 
 def tokens(text: str | None) -> np.ndarray:
     """Hashes of the words, with the letters A-Z lower-cased, and of the end."""
-    return _HASHES.of([*(text or "").encode().lower().split(), END])
+    return HASHES.of([*(text or "").encode().lower().split(), END])
 
 
 def pairs(words: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; the first follows an end."""
-    before = np.concatenate([_HASHES.of([END]), words[:-1]])
+    before = np.concatenate([HASHES.of([END]), words[:-1]])
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
@@ -194,7 +193,7 @@ class GramModel:
 
         ``single`` has the filter's counts of ``words``.  The first token follows
         an end, as does the first of each later text in the same array."""
-        before = np.concatenate([self.count(WORD, _HASHES.of([END])), single[:-1]])
+        before = np.concatenate([self.count(WORD, HASHES.of([END])), single[:-1]])
         pair = np.minimum(self.count(PAIR, pairs(words)), before)
         # A count lies between two powers of two, and one that is missing below the least.
         typical = np.where(single > 0, single * 2**0.5, (self.least - 1) / 2)
@@ -273,6 +272,7 @@ def score_block(m: GramModel, texts: list[np.ndarray]) -> list[tuple]:
 
 def _score(model) -> Column:
     @F.arrow_udf(SCORED)
+    @sliced
     def score(texts: pa.Array) -> pa.Array:
         rows, block, held = [], [], 0
         for text in texts.to_pylist():

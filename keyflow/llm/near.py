@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import hashfilter
-from keyflow.llm.common import WordHashes, fresh, mix, stored, window_hashes
+from keyflow.llm.common import HASHES, fresh, mix, sliced, stored, window_hashes
 from keyflow.llm.components import connected
 
 SHINGLE_WORDS = 5
@@ -34,12 +34,11 @@ BANDS, ROWS = 20, 4
 SKETCH = "struct<words:binary,bands:array<bigint>>"
 #: Shingles that are handled in one numpy step.
 BLOCK = 300_000
-_HASHES = WordHashes()
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Hashes of the text's shingles; a text of fewer words is one shingle."""
-    hashes = _HASHES.of((text or "").encode().split())
+    hashes = HASHES.of((text or "").encode().split())
     return window_hashes(hashes, min(SHINGLE_WORDS, max(len(hashes), 1)))
 
 
@@ -92,6 +91,7 @@ def band_hashes(times: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _sketch() -> Column:
     @F.arrow_udf(SKETCH)
+    @sliced
     def sketch(texts: pa.Array) -> pa.Array:
         import hashlib
 
@@ -127,6 +127,7 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
 
 def _similar() -> Column:
     @F.arrow_udf("double")
+    @sliced
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         last, bag, out = None, None, []
         for x, y in zip(a.to_pylist(), b.to_pylist()):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import hashfilter
-from keyflow.llm.common import fresh, mix, stored
+from keyflow.llm.common import fresh, mix, sliced, stored
 
 LENGTH = 400
 SPREAD = 64
@@ -109,6 +109,7 @@ def _joined(parts: list[tuple[np.ndarray, ...]], columns: int) -> list[np.ndarra
 
 def _pieces(length: int) -> Column:
     @F.arrow_udf("array<bigint>")
+    @sliced
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
@@ -121,6 +122,7 @@ def _pieces(length: int) -> Column:
 
 def _repeating_runs(repeated, length: int) -> Column:
     @F.arrow_udf(f"array<{RUN}>")
+    @sliced
     def repeating(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
@@ -206,6 +208,7 @@ def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 
 def _remove() -> Column:
     @F.arrow_udf(REMOVED)
+    @sliced
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for i, text in enumerate(texts.to_pylist()):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import WordHashes, balanced_sample, fresh, mix, window_hashes
+from keyflow.llm.common import HASHES, WordHashes, balanced_sample, fresh, mix, sliced, window_hashes
 from keyflow.llm.features import gram_slots
 
 SYMBOLS = "#*$%&|<>"
@@ -141,18 +141,23 @@ def fit_from(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABE
     return fit(got["text"].to_pylist(), got["_good"].to_numpy().astype(np.int64))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return HASHES.of(words)
+
+
 def judge(model, least_probability: float, fewest_words: int, most_repeated: int) -> Column:
     """Arrow function of a text column: its measures, rule and classifier verdicts."""
 
     @F.arrow_udf(VERDICT)
+    @sliced
     def quality(texts: pa.Array) -> pa.Array:
         m: QualityModel = model.value
-        known, rows = _HASHES, []
+        rows = []
         for text in texts.to_pylist():
             text = text or ""
             data = text.encode()
             words = data.split()
-            hashes = known.of(words)
+            hashes = word_hashes(words)
             found = measure(text, data, words, hashes)
             failed = found[0] < fewest_words or 100 * found[4] > most_repeated * found[0]
             p = m.probability(data, hashes)
@@ -166,7 +171,6 @@ def judge(model, least_probability: float, fewest_words: int, most_repeated: int
     return quality.asNondeterministic()
 
 
-_HASHES = WordHashes()
 
 
 def assess(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import fresh
+from keyflow.llm.common import fresh, sliced
 from keyflow.session import new_run_dir
 
 #: The line that starts a record, and what follows each record.
@@ -110,6 +110,7 @@ def page_records(
 
 def _records(longest: int) -> Column:
     @F.arrow_udf("array<binary>")
+    @sliced
     def records(page: pa.Array, url: pa.Array, date: pa.Array, body: pa.Array, digest: pa.Array, first: pa.Array) -> pa.Array:
         rows = zip(*(x.to_pylist() for x in (page, url, date, body, digest, first)))
         return pa.array([page_records(p, u, d, b, h, f, longest) for p, u, d, b, h, f in rows], pa.list_(pa.binary()))
@@ -158,6 +159,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes] | None:
     return (headers, rest[: int(length)]) if length.isdigit() else None
 
 
+@sliced
 def parsed(values: pa.Array) -> pa.Array:
     rows = [parse_record(v) if v else None for v in values.to_pylist()]
     kind = pa.struct([("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
@@ -193,6 +195,7 @@ def http_payload(block: bytes) -> tuple[bytes, bool]:
     return body, length is None or len(body) == int(length[1])
 
 
+@sliced
 def decoded(blocks: pa.Array) -> pa.Array:
     rows = [http_payload(b or b"") for b in blocks.to_pylist()]
     return pa.StructArray.from_arrays(
