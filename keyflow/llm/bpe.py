@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import sliced
+from keyflow.llm.common import small_batches
 
 ENCODED = "struct<ids:array<int>,decoded:string>"
 #: Words as the vocabulary splits them, once lower-cased; white space separates.
@@ -170,7 +170,6 @@ def coder(definition) -> Column:
     empty texts give no ids and an empty text."""
 
     @F.arrow_udf(ENCODED)
-    @sliced
     def encode(texts: pa.Array) -> pa.Array:
         codec = shared_coder(definition.value)
         ids = [codec.encode(t or "") for t in texts.to_pylist()]
@@ -189,6 +188,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", out: str
 
     ``vocabulary`` is the path of a tokenizers JSON file on the driver.  A
     column named ``out`` in the input is replaced."""
+    small_batches(docs)
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     return docs.withColumn(out, coder(definition)(F.col(text)))

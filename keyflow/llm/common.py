@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from functools import wraps
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,17 @@ from pyspark.sql import functions as F
 from keyflow.session import new_run_dir
 
 
-#: Rows of an Arrow batch that a function sees at once.
-SLICE_ROWS = 512
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows of an Arrow batch.  Texts are long, and both the JVM and the Python worker
+#: hold a batch, or several where functions follow each other.
+TEXT_ROWS = 500
+
+
+def small_batches(df: DataFrame) -> None:
+    """Have the session send texts to Python in batches of at most TEXT_ROWS rows."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(ARROW_ROWS)) <= TEXT_ROWS:
+        conf.set(ARROW_ROWS, str(TEXT_ROWS))
 
 
 class WordHashes(dict):
@@ -41,21 +48,6 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def sliced(function):
-    """Let an Arrow function see a batch as slices of SLICE_ROWS rows.
-
-    A worker then holds the Python objects of one slice, not of the batch."""
-
-    @wraps(function)
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        starts = range(0, max(len(columns[0]), 1), SLICE_ROWS)
-        out = pa.concat_arrays([function(*(c.slice(i, SLICE_ROWS) for c in columns)) for i in starts])
-        pa.default_memory_pool().release_unused()
-        return out
-
-    return over_slices
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import balanced_sample, fresh, remainder_of_id, sliced
+from keyflow.llm.common import balanced_sample, fresh, remainder_of_id, small_batches
 from keyflow.llm.features import gram_slots
 
 UNKNOWN = "und"
@@ -90,7 +90,6 @@ def predict(model) -> Column:
     """Arrow function of a text column; ``model`` is a broadcast LanguageModel."""
 
     @F.arrow_udf(PREDICTION)
-    @sliced
     def language(texts: pa.Array) -> pa.Array:
         m: LanguageModel = model.value
         lang, score, rejected = [], [], []
@@ -119,6 +118,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: str
     Texts that are null or have no letter are ``und`` and rejected; so is every
     text when the model knows no language.  Rejected texts with letters still
     name the nearest language.  A column named ``out`` is replaced."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn(out, predict(shared)(F.col(text)))
 

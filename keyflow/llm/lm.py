@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import HASHES, mix, remainder_of_id, sliced, stored
+from keyflow.llm.common import HASHES, mix, remainder_of_id, small_batches, stored
 
 #: Hash of the token that ends each text; no word contains a line break.
 END = b"\n"
@@ -35,6 +35,8 @@ SLICE_BYTES = 16 << 20
 FILTER_BYTES = 64 << 20
 FREQUENT_WORDS = 1_000_000
 PROBES, BITS_PER_ENTRY = 6, 9
+#: Tokens that a task counts before it sends their grams on.
+COUNTED_TOKENS = 4_000_000
 #: Tokens that are scored in one numpy step.
 BLOCK = 400_000
 
@@ -59,19 +61,28 @@ def _slice(grams: np.ndarray, slices: int) -> np.ndarray:
 
 def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     """Counts of all words and pairs, packed by hash range, and the number of ranges."""
+    small_batches(texts)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     slices = int(size // SLICE_BYTES) + 1
 
     def count(batches):
+        words, held = [], 0
         for batch in batches:
-            words = [tokens(t) for t in batch.column(0).to_pylist()]
-            if not words:
-                continue
-            for kind, found in ((WORD, words), (PAIR, [pairs(w) for w in words])):
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                ends = np.searchsorted(_slice(grams, slices), np.arange(slices + 1))
-                parts = [(s, a, b) for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-                yield _packed([(kind, s, grams[a:b], counts[a:b]) for s, a, b in parts])
+            for text in batch.column(0).to_pylist():
+                words.append(tokens(text))
+                held += len(words[-1])
+            if held > COUNTED_TOKENS:
+                yield from counted(words)
+                words, held = [], 0
+        if words:
+            yield from counted(words)
+
+    def counted(words: list[np.ndarray]):
+        for kind, found in ((WORD, words), (PAIR, [pairs(w) for w in words])):
+            grams, counts = np.unique(np.concatenate(found), return_counts=True)
+            ends = np.searchsorted(_slice(grams, slices), np.arange(slices + 1))
+            parts = [(s, a, b) for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            yield _packed([(kind, s, grams[a:b], counts[a:b]) for s, a, b in parts])
 
     def add(part: pa.Table) -> pa.Table:
         kind, number = part["kind"][0].as_py(), part["slice"][0].as_py()
@@ -272,7 +283,6 @@ def score_block(m: GramModel, texts: list[np.ndarray]) -> list[tuple]:
 
 def _score(model) -> Column:
     @F.arrow_udf(SCORED)
-    @sliced
     def score(texts: pa.Array) -> pa.Array:
         rows, block, held = [], [], 0
         for text in texts.to_pylist():
@@ -297,6 +307,7 @@ def score_texts(docs: DataFrame, model: GramModel, rare: DataFrame) -> DataFrame
 
     ``base_score`` is the add-one word model with exact counts, ``score`` the
     pair model's log10 probability.  A null or empty text is its end token."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _score(shared)(F.col("text")).alias("s"))
     rows = stored(rows.select("doc_id", "row", "s.*"), "scores")

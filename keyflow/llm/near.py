@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import hashfilter
-from keyflow.llm.common import HASHES, fresh, mix, sliced, stored, window_hashes
+from keyflow.llm.common import HASHES, fresh, mix, small_batches, stored, window_hashes
 from keyflow.llm.components import connected
 
 SHINGLE_WORDS = 5
@@ -91,7 +91,6 @@ def band_hashes(times: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _sketch() -> Column:
     @F.arrow_udf(SKETCH)
-    @sliced
     def sketch(texts: pa.Array) -> pa.Array:
         import hashlib
 
@@ -127,7 +126,6 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
 
 def _similar() -> Column:
     @F.arrow_udf("double")
-    @sliced
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         last, bag, out = None, None, []
         for x, y in zip(a.to_pylist(), b.to_pylist()):
@@ -167,6 +165,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     Texts with the same words are alike, also when they have none (null or
     empty).  Rows without an id belong to the group of their text, or to no
     group (null) when only such rows hold it."""
+    small_batches(docs)
     sketched = stored(docs.select("doc_id", _sketch()(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
     classes = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).where("doc is not null")
     classes = stored(classes, "classes")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyflow.llm.bpe import byte_letters
-from keyflow.llm.common import sliced, stored
+from keyflow.llm.common import small_batches, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
@@ -71,7 +71,6 @@ def token_pieces(definition, longest: int, end: int) -> Column:
     32-bit integers.  Null and empty texts give the end token alone."""
 
     @F.arrow_udf(PIECE)
-    @sliced
     def pieces(texts: pa.Array) -> pa.Array:
         coding = byte_level_encoding(definition.value)
         number, start, length, data, ends = [], [], [], [], [0]
@@ -96,6 +95,7 @@ def tokenize_documents(
     docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_LENGTH, end: int = END_OF_DOCUMENT
 ) -> DataFrame:
     """One row per piece: doc_id, piece, start, length and ids (binary)."""
+    small_batches(docs)
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select("doc_id", token_pieces(definition, longest, end)(F.col("text")).alias("p"))

@@ -19,13 +19,15 @@ positions of a text at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import hashfilter
-from keyflow.llm.common import fresh, mix, sliced, stored
+from keyflow.llm.common import fresh, mix, small_batches, stored
 
 LENGTH = 400
 SPREAD = 64
@@ -109,7 +111,6 @@ def _joined(parts: list[tuple[np.ndarray, ...]], columns: int) -> list[np.ndarra
 
 def _pieces(length: int) -> Column:
     @F.arrow_udf("array<bigint>")
-    @sliced
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
@@ -122,7 +123,6 @@ def _pieces(length: int) -> Column:
 
 def _repeating_runs(repeated, length: int) -> Column:
     @F.arrow_udf(f"array<{RUN}>")
-    @sliced
     def repeating(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
@@ -141,42 +141,47 @@ def _windows(single, shared, length: int) -> Column:
     """Hash and position of each window in runs that need a closer look.
 
     Windows of contexts in ``shared`` only serve to be met: they are given once
-    for each batch, with position -1."""
+    for each task, with position -1."""
 
     @F.arrow_udf("array<struct<window:bigint,at:bigint>>")
-    def windows(texts: pa.Array) -> pa.Array:
-        rows, met = [], [np.empty(0, np.int64)]
-        for text in texts.to_pylist():
-            found = []
-            for offset, part in blocks((text or "").encode(), length):
-                whole = Text(part)
-                first, last, _, context = runs(whole, length)
-                alone = single.value(context)
-                for chosen, own in ((alone, True), (~alone & shared.value(context), False)):
-                    sizes = (last - first + 1)[chosen]
-                    starts = np.repeat(first[chosen] - np.concatenate([[0], np.cumsum(sizes)[:-1]])[: len(sizes)], sizes) + np.arange(sizes.sum())
-                    hashes = whole.part(starts, starts + length).view(np.int64)
-                    if own:
-                        found.append((hashes, starts + offset))
-                    else:
-                        met.append(hashes)
-                if len(met) > 1000:
-                    met = [np.unique(np.concatenate(met))]
-            rows.append(_joined(found, 2))
-        if rows:
-            once = np.unique(np.concatenate(met))
-            rows[-1] = [np.concatenate(x) for x in zip(rows[-1], (once, np.full(len(once), -1)))]
-        return _lists(rows, {"window": pa.int64(), "at": pa.int64()})
+    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        given = np.empty(0, np.int64)
+        for texts in batches:
+            rows, met = [], [np.empty(0, np.int64)]
+            for text in texts.to_pylist():
+                found = []
+                for offset, part in blocks((text or "").encode(), length):
+                    whole = Text(part)
+                    first, last, _, context = runs(whole, length)
+                    alone = single.value(context)
+                    hashes, starts = _each(whole, first[alone], last[alone], length)
+                    found.append((hashes, starts + offset))
+                    others = ~alone & shared.value(context)
+                    met.append(_each(whole, first[others], last[others], length)[0])
+                rows.append(_joined(found, 2))
+            new = np.setdiff1d(np.concatenate(met), given)
+            if len(new):
+                given = np.union1d(given, new)
+                rows[-1] = [np.concatenate(x) for x in zip(rows[-1], (new, np.full(len(new), -1)))]
+            yield _lists(rows, {"window": pa.int64(), "at": pa.int64()})
 
     return windows.asNondeterministic()
 
 
+def _each(text: Text, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every window from each ``first`` to its ``last``."""
+    sizes = last - first + 1
+    starts = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    return text.part(starts, starts + length).view(np.int64), starts
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """key and spans: which bytes of each text to remove.
 
     A span is its start times SPAN plus its size; they are sorted, and may touch
     or overlap.  ``texts`` has text and key, which differs between rows unless
     their texts are equal too."""
+    small_batches(texts)
     context = texts.sparkSession.sparkContext
     pieces = texts.select(F.explode(_pieces(length)("text")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
     repeated = context.broadcast(hashfilter.build(pieces.where("n > 1"), "piece"))
@@ -208,7 +213,6 @@ def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 
 def _remove() -> Column:
     @F.arrow_udf(REMOVED)
-    @sliced
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for i, text in enumerate(texts.to_pylist()):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import HASHES, WordHashes, balanced_sample, fresh, mix, sliced, window_hashes
+from keyflow.llm.common import HASHES, WordHashes, balanced_sample, fresh, mix, small_batches, window_hashes
 from keyflow.llm.features import gram_slots
 
 SYMBOLS = "#*$%&|<>"
@@ -149,7 +149,6 @@ def judge(model, least_probability: float, fewest_words: int, most_repeated: int
     """Arrow function of a text column: its measures, rule and classifier verdicts."""
 
     @F.arrow_udf(VERDICT)
-    @sliced
     def quality(texts: pa.Array) -> pa.Array:
         m: QualityModel = model.value
         rows = []
@@ -187,6 +186,7 @@ def assess(
     A text fails the rules with fewer than ``fewest_words`` words, or when over
     ``most_repeated`` percent of its words lie in repeated windows.  A null text
     has no words.  A column named ``out`` is replaced."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn(out, judge(shared, least_probability, fewest_words, most_repeated)(F.col(text)))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import fresh, sliced
+from keyflow.llm.common import fresh, small_batches
 from keyflow.session import new_run_dir
 
 #: The line that starts a record, and what follows each record.
@@ -110,7 +110,6 @@ def page_records(
 
 def _records(longest: int) -> Column:
     @F.arrow_udf("array<binary>")
-    @sliced
     def records(page: pa.Array, url: pa.Array, date: pa.Array, body: pa.Array, digest: pa.Array, first: pa.Array) -> pa.Array:
         rows = zip(*(x.to_pylist() for x in (page, url, date, body, digest, first)))
         return pa.array([page_records(p, u, d, b, h, f, longest) for p, u, d, b, h, f in rows], pa.list_(pa.binary()))
@@ -127,6 +126,7 @@ def write_archives(
     with the smallest id is stored and the others refer to it.  A null html is
     an empty payload.  Pages without an id store their own payload unless a
     page with an id holds it."""
+    small_batches(pages)
     body = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", body.alias("body")).withColumn("digest", F.sha2("body", 256))
     long_enough = rows.where(F.octet_length("body") >= SHORTEST_REVISIT)
@@ -159,7 +159,6 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes] | None:
     return (headers, rest[: int(length)]) if length.isdigit() else None
 
 
-@sliced
 def parsed(values: pa.Array) -> pa.Array:
     rows = [parse_record(v) if v else None for v in values.to_pylist()]
     kind = pa.struct([("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
@@ -195,7 +194,6 @@ def http_payload(block: bytes) -> tuple[bytes, bool]:
     return body, length is None or len(body) == int(length[1])
 
 
-@sliced
 def decoded(blocks: pa.Array) -> pa.Array:
     rows = [http_payload(b or b"") for b in blocks.to_pylist()]
     return pa.StructArray.from_arrays(
@@ -209,6 +207,7 @@ def read_records(spark: SparkSession, path: str, version: str = VERSION) -> Data
     ``version`` is the line that starts their records.  Archives of other
     writers may hold that line inside a block; such a block ends there, so it is
     shorter than its Content-Length, and its page is returned as incomplete."""
+    small_batches(spark.range(0))
     text = spark.read.option("lineSep", version).text(path).where("value != ''")
     record = fresh("record")
     rows = text.select(F.arrow_udf(parsed, RECORD).asNondeterministic()(F.col("value").cast("binary")).alias(record))
