@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
 import numpy as np
@@ -25,12 +26,26 @@ def small_batches(df: DataFrame) -> None:
         conf.set(ARROW_ROWS, str(TEXT_ROWS))
 
 
+def return_freed_memory() -> None:
+    """Have the C library give large freed blocks back to the system at once.
+
+    Spark keeps Python workers between tasks; otherwise each keeps the most that
+    any of its tasks needed."""
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        mmap_threshold = -3
+        library.mallopt(mmap_threshold, 1 << 20)
+
+
+return_freed_memory()
+
+
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered until ``limit`` words are held.
 
     The memory is only a shortcut: a forgotten word hashes to the same value."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

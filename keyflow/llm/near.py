@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 SKETCH = "struct<words:binary,bands:array<bigint>>"
 #: Shingles that are handled in one numpy step.
-BLOCK = 300_000
+BLOCK = 150_000
 
 
 def shingles(text: str | None) -> np.ndarray:
