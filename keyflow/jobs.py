@@ -75,7 +75,7 @@ def route_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decode_wire(distinct_records(wire, record_id=WIRE_RECORD_ID))
     root = new_run_dir(spark, "route_by_topic")
     write_routed(decoded.select("topic", "partition", "offset", "key", "value", "ts"), root)
-    written = spark.read.parquet(root)
+    written = spark.read.schema(decoded.drop("timestamp_type").schema).parquet(root)
     return count_by_topic(written)
 
 
@@ -369,8 +369,8 @@ def key_partition_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.key_partition_violations(input_topics(spark, tables_dir))
 
 
-def late_arrivals_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_health.late_arrivals_by_partition(input_topics(spark, tables_dir))
+def late_arrivals_by_partition(spark: SparkSession, tables_dir: str, bound_ms: int = 9_000_000) -> DataFrame:
+    return topic_health.late_arrivals_by_partition(input_topics(spark, tables_dir), bound_ms)
 
 
 def join_fanout_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,6 +39,18 @@ def stream_files(
     return reader.parquet(folder)
 
 
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Follow an exported table: one Parquet file, or a folder that may grow.
+
+    The last letter stands in brackets because a file source accepts a single
+    file only through a pattern.  A table that does not exist is an error."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+    spark.read.schema(schema).parquet(path)
+    return stream_files(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def _trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     if available_now:
         return writer.trigger(availableNow=True)
@@ -101,12 +114,18 @@ def start_changes(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for finite (available-now) queries; re-raise the first failure."""
+    """Wait for finite (available-now) queries; re-raise the first failure.
+
+    Each query is left to end by itself, so one failure does not cut short the
+    others."""
+    failures = []
     for q in queries:
-        q.awaitTermination()
-        err = q.exception()
-        if err is not None:
-            raise err
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as e:
+            failures.append(e)
+    if failures:
+        raise failures[0]
 
 
 def latest_changes(spark: SparkSession, root: str, schema: StructType, key: str = "key") -> DataFrame:

@@ -3,7 +3,9 @@
 Each job reads its topics as streams, runs until every available file is
 processed (``availableNow``), and returns what its sink holds.  Sinks and
 checkpoints live in a fresh run folder under the cluster's shared checkpoint
-folder; starting the same queries again with that folder resumes them.
+folder.  Jobs that take a ``run_dir`` resume when they are called again with the
+same folder: they process only what has arrived since, and return everything
+that their sink holds.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ from keyflow.streaming.runner import (
     start_append,
     start_changes,
     stream_files,
+    stream_table,
     use_rocksdb_state,
 )
 
@@ -66,14 +69,15 @@ def topic_stream(
 ) -> DataFrame:
     """An exported input topic followed as a stream.  ``max_files_per_trigger``
     bounds each micro-batch, and with it the rows one key's state call sees."""
-    return stream_files(spark, tables_dir, RECORD_SCHEMA, f"{table}.parquet", max_files_per_trigger)
+    return stream_table(spark, tables_dir, table, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def _start(spark: SparkSession, job: str, python_state: bool = False) -> str:
+def _start(spark: SparkSession, job: str, run_dir: str | None = None, python_state: bool = False) -> str:
+    """Prepare a job; returns ``run_dir``, or a fresh folder where it is None."""
     use_rocksdb_state(spark)
     if python_state:
         ship_package(spark)
-    return new_run_dir(spark, job)
+    return run_dir.rstrip("/") if run_dir else new_run_dir(spark, job)
 
 
 def _append_and_read(spark, df: DataFrame, run: str, name: str, schema: StructType) -> DataFrame:
@@ -84,26 +88,28 @@ def _append_and_read(spark, df: DataFrame, run: str, name: str, schema: StructTy
 # ---------------------------------------------------------------- changelogs and tables
 
 
-def table_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_changelog_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Table D's upper-cased changes appended to output-b as they arrive."""
-    run = _start(spark, "table_changelog_stream")
+    run = _start(spark, "table_changelog_stream", run_dir)
     changes = flows.table_changes(topic_stream(spark, tables_dir, "input_d"))
     return _append_and_read(spark, changes, run, "output-b", POSITIONED_SCHEMA)
 
 
-def table_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_snapshot_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Table C's current record per key, emitted as it changes; returns the
     last emission per key (deletes as null values)."""
-    run = _start(spark, "table_snapshot_stream")
+    run = _start(spark, "table_snapshot_stream", run_dir)
     latest = flows.table_latest(topic_stream(spark, tables_dir, "input_c"))
     finish(start_changes(latest, f"{run}/changes", f"{run}/checkpoints/changes", "table_snapshot"))
     return latest_changes(spark, f"{run}/changes", latest.schema)
 
 
-def materialize_table(spark: SparkSession, tables_dir: str, name: str = "table_d_current") -> DataFrame:
+def materialize_table(
+    spark: SparkSession, tables_dir: str, name: str = "table_d_current", run_dir: str | None = None
+) -> DataFrame:
     """Keep table D's current values in a changes folder, one overwritten
     folder per micro-batch, and expose the live keys as view ``name``."""
-    run = _start(spark, "materialize_table")
+    run = _start(spark, "materialize_table", run_dir)
     latest = flows.table_latest(topic_stream(spark, tables_dir, "input_d"))
     finish(start_changes(latest, f"{run}/changes", f"{run}/checkpoints/changes", "materialize_table"))
     view = latest_changes(spark, f"{run}/changes", latest.schema).where(F.col("value").isNotNull())
@@ -114,19 +120,21 @@ def materialize_table(spark: SparkSession, tables_dir: str, name: str = "table_d
 # ---------------------------------------------------------------- totals
 
 
-def running_length_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_length_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each E key's running trimmed-length total, emitted as it changes;
     returns the last total emitted per key."""
-    run = _start(spark, "running_length_stream")
+    run = _start(spark, "running_length_stream", run_dir)
     totals = flows.length_totals(topic_stream(spark, tables_dir, "input_e"))
     totals = totals.select("key", "value", "ts_ms", "offset")
     finish(start_changes(totals, f"{run}/output-c", f"{run}/checkpoints/output-c", "running_length"))
     return latest_changes(spark, f"{run}/output-c", totals.schema)
 
 
-def materialize_length_totals(spark: SparkSession, tables_dir: str, name: str = "length_totals") -> DataFrame:
+def materialize_length_totals(
+    spark: SparkSession, tables_dir: str, name: str = "length_totals", run_dir: str | None = None
+) -> DataFrame:
     """The reduce state of the running-length job as view ``name``."""
-    run = _start(spark, "materialize_length_totals")
+    run = _start(spark, "materialize_length_totals", run_dir)
     totals = flows.length_totals(topic_stream(spark, tables_dir, "input_e"))
     totals = totals.select("key", "total", "ts_ms", "offset")
     finish(start_changes(totals, f"{run}/changes", f"{run}/checkpoints/changes", "length_totals"))
@@ -137,8 +145,8 @@ def materialize_length_totals(spark: SparkSession, tables_dir: str, name: str =
 # ---------------------------------------------------------------- lanes and mirrors
 
 
-def _two_lanes(spark, tables_dir, job: str, build) -> DataFrame:
-    run = _start(spark, job)
+def _two_lanes(spark, tables_dir, job: str, build, run_dir: str | None) -> DataFrame:
+    run = _start(spark, job, run_dir)
     queries = []
     for table, out in (("input_a", "output-a"), ("input_b", "output-b")):
         df = as_sink_rows(build(topic_stream(spark, tables_dir, table)), POSITIONED_SCHEMA)
@@ -152,27 +160,28 @@ def _two_lanes(spark, tables_dir, job: str, build) -> DataFrame:
     )
 
 
-def filter_and_normalize_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_and_normalize_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The two filter-and-normalize lanes as two queries with their own
     checkpoints."""
-    return _two_lanes(spark, tables_dir, "filter_and_normalize_stream", lambda s: lane_output(s, "x"))
+    return _two_lanes(spark, tables_dir, "filter_and_normalize_stream", lambda s: lane_output(s, "x"), run_dir)
 
 
-def mirror_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mirror_topics(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Copy A to output-a and B to output-b as two independent queries."""
     return _two_lanes(
         spark, tables_dir, "mirror_topics",
         lambda s: flows.mirror(s).withColumn("ts_ms", F.unix_millis("ts")).drop("ts"),
+        run_dir,
     )
 
 
 # ---------------------------------------------------------------- raw records
 
 
-def decode_wire_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_wire_records_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw connector records decoded continuously from the earliest record."""
-    run = _start(spark, "decode_wire_records_stream")
-    wire = stream_files(spark, tables_dir, WIRE_SCHEMA, "wire_log.parquet")
+    run = _start(spark, "decode_wire_records_stream", run_dir)
+    wire = stream_table(spark, tables_dir, "wire_log", WIRE_SCHEMA)
     decoded = flows.decoded_wire(wire)
     finish(start_append(decoded, f"{run}/decoded", f"{run}/checkpoints/decoded", "decode_wire"))
     back = spark.read.schema(decoded.schema).parquet(f"{run}/decoded")
@@ -182,14 +191,14 @@ def decode_wire_records_stream(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def route_by_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_by_topic_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Route decoded raw records into one folder per topic continuously;
     returns records and null values per topic folder."""
-    run = _start(spark, "route_by_topic_stream")
-    wire = stream_files(spark, tables_dir, WIRE_SCHEMA, "wire_log.parquet")
+    run = _start(spark, "route_by_topic_stream", run_dir)
+    wire = stream_table(spark, tables_dir, "wire_log", WIRE_SCHEMA)
     decoded = flows.decoded_wire(wire).select("topic", "partition", "offset", "key", "value", "ts")
     finish(start_append(decoded, f"{run}/topics", f"{run}/checkpoints/topics", "route", partition_by=("topic",)))
-    return count_by_topic(spark.read.parquet(f"{run}/topics"))
+    return count_by_topic(spark.read.schema(decoded.schema).parquet(f"{run}/topics"))
 
 
 # ---------------------------------------------------------------- joins
