@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyflow.llm.bpe import byte_letters
-from keyflow.llm.common import small_batches, stored
+from keyflow.llm.common import fresh, small_batches, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
@@ -273,8 +273,12 @@ def _place(table) -> Column:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Tokenised and packed pieces of ``docs`` with their ids."""
-    return pack(stored(tokenize_documents(docs, vocabulary, capacity), "token_pieces"), capacity)
+    """Tokenised and packed pieces of ``docs`` with their ids.
+
+    Places are found without carrying the ids along."""
+    row = fresh("row")
+    pieces = stored(tokenize_documents(docs, vocabulary, capacity).withColumn(row, F.monotonically_increasing_id()), "token_pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select(row, "ids"), row).drop(row)
 
 
 def packed_layout(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
