@@ -45,8 +45,9 @@ def windowed_join(
     average with the default), so each pair meets in exactly one bucket.  The
     equi-join on ``(key, bucket)`` bounds the work of a hot key by its rows per
     bucket instead of its rows overall, and the time range is a residual
-    condition.  With ``distinct`` the redelivered copies are dropped inside the
-    same shuffle.
+    condition.  With ``distinct`` the redelivered copies are dropped first, in a
+    shuffle of whole rows: the join then reads its own shuffle directly, which
+    lets adaptive execution split a bucket that is still too large.
     """
     width = int(bucket_ms or 4 * within_ms)
     if width < within_ms:
@@ -56,10 +57,12 @@ def windowed_join(
     a = left.where(F.col("key").isNotNull()).select(
         "key", "partition", "offset", "value", epoch_millis("ts").alias("_t")
     )
-    a = a.withColumn("_bucket", F.floor(t / F.lit(width)).cast("long"))
     b = right.where(F.col("key").isNotNull()).select(
         "key", "partition", "offset", "value", epoch_millis("ts").alias("_t")
     )
+    if distinct:
+        a, b = distinct_records(a), distinct_records(b)
+    a = a.withColumn("_bucket", F.floor(t / F.lit(width)).cast("long"))
     b = b.withColumn(
         "_bucket",
         F.explode(
@@ -69,9 +72,6 @@ def windowed_join(
             )
         ),
     )
-    if distinct:
-        a = distinct_records(a, "key", "_bucket")
-        b = distinct_records(b, "key", "_bucket")
 
     a = a.select(
         "key",

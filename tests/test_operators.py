@@ -83,3 +83,34 @@ def test_stream_table_join_sees_versions_at_event_time(spark):
     d = records(spark, [["k", "v1", 5], ["k", "v2", 20], ["k", "v3", 40], ["gone", "g", 1], ["gone", None, 5]])
     out = primary.stream_table_join(b, d)
     assert rows_of(out, "key", "value", "ts_ms") == [("k", "e1v1", 10), ("k", "e2v2", 25)]
+
+
+def test_hot_time_bucket_of_the_windowed_join_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.joins import windowed_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 40_000, 1, 8).select(
+            F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis("id").alias("ts"),
+            F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("key"),
+            F.sha2(F.col("id").cast("string"), 256).alias("value"),
+        )
+        pairs = windowed_join(rows, rows.where("offset % 4000 = 1"), within_ms=3_600_000)
+        assert pairs.where("key = 'hot'").count() == 30_000 * 10
+        counted = pairs.groupBy().agg(F.count("a_value"))
+        counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
