@@ -66,6 +66,13 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def base_key(key: Column | str) -> Column:
+    """A key without Unicode white space at its ends and without leading zeros:
+    a ``0`` at the start goes when a digit follows it."""
+    inner = F.regexp_replace(_col(key), r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.regexp_replace(inner, r"\A0+(?=[0-9])", "")
+
+
 def audit_line(label: Column | str, key: Column | str, value: Column | str) -> Column:
     """``<label> - key: <key> - value: <value>``, writing null as ``null``."""
     return F.concat(

@@ -402,11 +402,20 @@ def enrichment_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per correlated pair of the flagship job, why it was or was not
     enriched with table C's value; the pairs are written to an intermediate
     folder first, as in the flagship job."""
-    pairs = primary.correlated_pairs(topic(spark, tables_dir, "input_a"), topic(spark, tables_dir, "input_b"))
-    path = new_run_dir(spark, "enrichment_miss_reasons") + "/pairs"
-    pairs.write.mode("append").parquet(path)
-    stored = spark.read.schema(pairs.schema).parquet(path)
-    return primary.enrichment_miss_reasons(stored, topic(spark, tables_dir, "input_c"))
+    return primary.enrichment_miss_reasons(correlated_pairs(spark, tables_dir), topic(spark, tables_dir, "input_c"))
+
+
+def trace_input_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per A and B record, the flagship output rows it led to or the stage at
+    which it was lost; the pairs are written to an intermediate folder first."""
+    pairs = correlated_pairs(spark, tables_dir)
+    a, b, c = (topic(spark, tables_dir, t) for t in ("input_a", "input_b", "input_c"))
+    return primary.trace_input_records(a, b, pairs, c)
+
+
+def key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that fail to meet in joins because of outer white space or leading zeros."""
+    return topic_health.key_variants(input_topics(spark, tables_dir))
 
 
 def table_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

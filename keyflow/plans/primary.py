@@ -31,7 +31,8 @@ from keyflow.operators.joins import HOUR_MS, asof_join, windowed_join
 from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from keyflow.operators.streams import keep_containing, map_values
 from keyflow.operators.tables import changelog, table_filter, table_map_values
-from keyflow.sources.topics import distinct_records
+from keyflow.plans.topic_health import distinct_labelled
+from keyflow.sources.topics import RECORD_ID, distinct_records
 
 RECORD_COLUMNS = ["partition", "offset", "key", "value", "ts_ms"]
 
@@ -211,3 +212,40 @@ def enrichment_miss_reasons(
     return joined.select(
         "a_partition", "a_offset", "b_partition", "b_offset", "key", "ts_ms", reason.alias("reason")
     )
+
+
+def trace_input_records(
+    stream_a: DataFrame,
+    stream_b: DataFrame,
+    pairs: DataFrame,
+    table_c: DataFrame,
+    needle: str = "1",
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """How far each A and B record got in the flagship job.
+
+    ``pairs`` are the job's correlated pairs.  One row per record with the pairs
+    it is part of, the output rows these gave, and an ``outcome``: ``filtered``,
+    ``null key``, ``unpaired``, ``not enriched`` or ``published``."""
+    looked_up = asof_join(
+        pairs, enrichment_table(table_c, needle), "ts_ms", keep_unmatched=True, rows_per_chunk=rows_per_chunk
+    )
+
+    def member(topic: str, side: str):
+        return F.struct(
+            F.lit(topic).alias("topic"), F.col(f"{side}_partition").alias("partition"), F.col(f"{side}_offset").alias("offset")
+        )
+
+    members = looked_up.select(F.explode(F.array(member("input-a", "a"), member("input-b", "b"))).alias("_m"), "table_value")
+    used = members.groupBy("_m").agg(F.count(F.lit(1)).alias("pairs"), F.count("table_value").alias("outputs"))
+    records = distinct_labelled({"input-a": stream_a, "input-b": stream_b})
+    traced = records.join(used.select("_m.*", "pairs", "outputs"), ["topic", *RECORD_ID], "left")
+    traced = traced.fillna(0, ["pairs", "outputs"])
+    outcome = (
+        F.when(~F.coalesce(contains_literal("value", needle), F.lit(False)), "filtered")
+        .when(F.col("key").isNull(), "null key")
+        .when(F.col("pairs") == 0, "unpaired")
+        .when(F.col("outputs") == 0, "not enriched")
+        .otherwise("published")
+    )
+    return traced.select("topic", "partition", "offset", "key", "pairs", "outputs", outcome.alias("outcome"))

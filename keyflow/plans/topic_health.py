@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import epoch_millis
+from keyflow.functions.text import base_key, epoch_millis
 from keyflow.operators.joins import HOUR_MS
 from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from keyflow.operators.tables import latest_per_key
@@ -113,64 +113,55 @@ def late_arrivals_by_partition(
     )
 
 
-def join_fanout_by_key(
-    stream_a: DataFrame,
-    stream_b: DataFrame,
-    within_ms: int = HOUR_MS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+def partner_counts(
+    events: DataFrame, others: DataFrame, group: str, within_ms: int, rows_per_chunk: int
 ) -> DataFrame:
-    """Per key, how many pairs the windowed join of A and B produces, without
-    producing them.
-
-    For an A record at time t the number of partners is
-    ``#B(ts <= t + w) - #B(ts < t - w)``.  Both counts are a running count of
-    B records in time order, read at two probe rows per A record, so the cost
-    is a sort of A and B, not the product of their sizes.
-    """
-    def usable(df: DataFrame) -> DataFrame:
-        kept = df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        return distinct_records(kept).select("key", epoch_millis("ts").alias("_t"))
-
-    a = usable(stream_a)
-    b = usable(stream_b)
-    # side orders rows at equal times: lower probes (exclusive) before B
+    """Per ``key`` of ``events``, how many pairs its records form with records of
+    ``others`` in the same ``group`` at most ``within_ms`` apart (column ``pairs``).
+
+    For a record at time t the number of partners is
+    ``#others(ts <= t + w) - #others(ts < t - w)``.  Both are a running count in
+    time order, read at two probe rows per record, so the cost is a sort of both
+    sides, not the product of their sizes.  Both need ``key``, ``group`` and ``_t``."""
+    # side orders rows at equal times: lower probes (exclusive) before the other
     # records, upper probes (inclusive) after them.
-    b_marks = b.select("key", "_t", F.lit(1).alias("_side"), F.lit(1).alias("_inc"), F.lit(0).alias("_sign"))
-    marks = (
-        b_marks
-        .unionByName(
-            a.select(
-                "key",
-                (F.col("_t") - F.lit(within_ms)).alias("_t"),
-                F.lit(0).alias("_side"),
-                F.lit(0).alias("_inc"),
-                F.lit(-1).alias("_sign"),
-            )
-        )
-        .unionByName(
-            a.select(
-                "key",
-                (F.col("_t") + F.lit(within_ms)).alias("_t"),
-                F.lit(2).alias("_side"),
-                F.lit(0).alias("_inc"),
-                F.lit(1).alias("_sign"),
-            )
+    def marks(df: DataFrame, shift: int, side: int, sign: int) -> DataFrame:
+        return df.select(
+            F.col(group).alias("_group"), F.col("key"), (F.col("_t") + F.lit(shift)).alias("_t"),
+            F.lit(side).alias("_side"), F.lit(int(sign == 0)).alias("_inc"), F.lit(sign).alias("_sign"),
         )
-    )
+
+    seen = marks(others, 0, 1, 0)
+    probes = marks(events, -within_ms, 0, -1).unionByName(marks(events, within_ms, 2, 1))
     scanned = ordered_scan(
-        marks,
-        by=["key"],
+        seen.unionByName(probes),
+        by=["_group"],
         order=["_t", "_side"],
-        measures=[Running("_b_so_far", "sum", "_inc")],
+        measures=[Running("_so_far", "sum", "_inc")],
         split_on="_t",
-        carry_from=b_marks,
+        carry_from=seen,
         rows_per_chunk=rows_per_chunk,
     )
-    pairs = (
-        scanned.groupBy("key")
-        .agg(F.sum(F.col("_sign") * F.col("_b_so_far")).cast("long").alias("pairs"))
-        .where(F.col("pairs") > 0)
-    )
+    pairs = F.sum(F.col("_sign") * F.coalesce("_so_far", F.lit(0))).cast("long")
+    return scanned.where(F.col("_sign") != 0).groupBy("key").agg(pairs.alias("pairs"))
+
+
+def _joinable(stream: DataFrame) -> DataFrame:
+    """Key and time of the records that the windowed join can pair."""
+    kept = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return distinct_records(kept).select("key", epoch_millis("ts").alias("_t"))
+
+
+def join_fanout_by_key(
+    stream_a: DataFrame,
+    stream_b: DataFrame,
+    within_ms: int = HOUR_MS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Per key, how many pairs the windowed join of A and B produces, without
+    producing them."""
+    a, b = _joinable(stream_a), _joinable(stream_b)
+    pairs = partner_counts(a, b, "key", within_ms, rows_per_chunk).where(F.col("pairs") > 0)
     a_counts = a.groupBy("key").agg(F.count(F.lit(1)).alias("a_records"))
     b_counts = b.groupBy("key").agg(F.count(F.lit(1)).alias("b_records"))
     return pairs.join(a_counts, "key").join(b_counts, "key").select(
@@ -178,6 +169,32 @@ def join_fanout_by_key(
     )
 
 
+def key_variants(
+    topics: dict[str, DataFrame], within_ms: int = HOUR_MS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    """Keys that differ from another key only in outer white space or leading
+    zeros, with the pairs of A and B records that each one misses for it.
+
+    Missed pairs are those of equal base keys less those of equal keys, counted
+    from both sides without forming them."""
+    counts = distinct_labelled(topics).where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    counts = counts.withColumn("base_key", base_key("key"))
+    shared = counts.groupBy("base_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("base_key")
+    variants = counts.join(shared, "base_key")
+    a, b = (
+        _joinable(topics[t]).withColumn("base_key", base_key("key")).join(shared, "base_key", "left_semi")
+        for t in ("input-a", "input-b")
+    )
+    alike = partner_counts(a, b, "base_key", within_ms, rows_per_chunk).unionByName(
+        partner_counts(b, a, "base_key", within_ms, rows_per_chunk)
+    )
+    equal = partner_counts(a, b, "key", within_ms, rows_per_chunk).select("key", (-2 * F.col("pairs")).alias("pairs"))
+    missed = alike.unionByName(equal).groupBy("key").agg(F.sum("pairs").alias("missed_pairs"))
+    return variants.join(missed, "key", "left").select(
+        "key", "base_key", "records", F.coalesce("missed_pairs", F.lit(0).cast("long")).alias("missed_pairs")
+    )
+
+
 def hot_keys(topics: dict[str, DataFrame], top: int = 10) -> DataFrame:
     """The ``top`` keys by record count in each topic, ties by key, with their
     share of all the topic's records (null keys included in the total).
