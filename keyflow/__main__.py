@@ -28,13 +28,14 @@ BATCH_JOBS = (
     "key_activity_profile", "partition_offset_summary", "key_partition_violations",
     "late_arrivals_by_partition", "join_fanout_by_key", "hot_keys", "live_key_estimate",
     "wire_decode_errors", "catalog_conformance", "enrichment_miss_reasons", "table_version_history",
+    "key_variants", "trace_input_records",
 )
 CONTINUOUS_JOBS = (
     "table_changelog_stream", "running_length_stream", "table_snapshot_stream", "materialize_table",
     "materialize_length_totals", "filter_and_normalize_stream", "mirror_topics",
     "decode_wire_records_stream", "route_by_topic_stream", "windowed_join_stream",
     "stream_table_join_stream", "correlate_and_enrich_stream", "correlate_and_enrich_low_latency",
-    "audit_outputs", "primary_app_stream",
+    "audit_outputs", "primary_app_stream", "live_key_state",
 )
 
 

@@ -15,14 +15,16 @@ buffered mode, the rows the watermark has not passed yet.
   in the same order, so an event sees whatever version has been applied so
   far, as an embedded key-value lookup does.
 
-A key whose current version is a delete and that has nothing buffered is
-removed from state: a missing key and a deleted key answer the same.
+A table version is never too late: versions reach the operator without an
+event time, so the watermark does not drop them, and one that arrives late
+takes effect unless a newer one has been applied.  For that, buffered mode
+keeps deletes in state; low-latency mode forgets a key with its delete.
 
 Hot keys are salted: their events are spread over ``salts`` groups by a hash
 of the event, and their table versions are copied to every one of those
 groups, so each group applies the same versions and holds a share of the
-events.  The hot-key list comes from the caller (for example the
-``hot_keys`` report over the event topic) and is small by construction.
+events.  The hot-key list comes from the caller and must stay the same when a
+query resumes, because it decides which group holds a key's versions.
 """
 
 from __future__ import annotations
@@ -114,7 +116,7 @@ def asof_step(buffered: bool):
             elif has and cur_val is not None:
                 out_payload.append(payload)
                 out_value.append(cur_val)
-        if later or (has and cur_val is not None):
+        if later or (has and (buffered or cur_val is not None)):
             kept = json.dumps([dict(zip(PENDING_FIELDS, r)) for r in later]) if later else None
             state.update((has, cur_t, cur_off, cur_part, cur_val, kept))
             if later:
@@ -152,7 +154,7 @@ def asof_stream(
     )
     vs = versions.where(F.col("key").isNotNull()).select(
         "key",
-        "ts",
+        F.lit(None).cast("timestamp").alias("ts"),
         epoch_millis("ts").alias("t"),
         F.lit(VERSION).alias("side"),
         "offset",

@@ -7,7 +7,7 @@ Each function takes streaming DataFrames and returns a streaming DataFrame;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import epoch_millis, trimmed_utf16_length, wrap_int32
@@ -64,6 +64,28 @@ def length_totals(stream_e: DataFrame) -> DataFrame:
     )
 
 
+def key_state(table_c: DataFrame, table_d: DataFrame, stream_e: DataFrame) -> DataFrame:
+    """Per key the current values of tables C and D and the total of E (update
+    mode): ``key, c_value, d_value, e_total``, each null where there is none.
+
+    One aggregate over the three topics, so their order of arrival does not
+    matter.  Only E needs its copies dropped; a table's latest record is the same
+    with and without them."""
+    position = F.struct("offset", "partition", "value")
+    nothing = F.lit(None).cast("struct<offset:bigint,partition:int,value:string>")
+
+    def part(df: DataFrame, name: str) -> DataFrame:
+        tables = [(position if c == name else nothing).alias(c) for c in ("c", "d")]
+        n = trimmed_utf16_length("value") if name == "e" else F.lit(None)
+        return df.where(F.col("key").isNotNull()).select("key", *tables, n.cast("long").alias("n"))
+
+    rows = part(table_c, "c").unionByName(part(table_d, "d")).unionByName(part(distinct_records(stream_e), "e"))
+    state = rows.groupBy("key").agg(F.max("c").alias("c"), F.max("d").alias("d"), F.sum("n").alias("n"))
+    return state.select(
+        "key", F.col("c.value").alias("c_value"), F.col("d.value").alias("d_value"), wrap_int32("n").alias("e_total")
+    )
+
+
 def mirror(records: DataFrame) -> DataFrame:
     """Copy of a topic, one row per record, text unchanged."""
     return distinct_records(records).select("partition", "offset", "key", "value", "ts")
@@ -82,6 +104,10 @@ def watermarked(records: DataFrame, delay_ms: int) -> DataFrame:
     )
 
 
+def _bucket(t_ms: Column, within_ms: int) -> Column:
+    return F.floor(t_ms / F.lit(4 * max(int(within_ms), 1))).cast("long")
+
+
 def windowed_pairs(
     stream_a: DataFrame,
     stream_b: DataFrame,
@@ -94,21 +120,32 @@ def windowed_pairs(
     Both inputs carry a watermark ``delay_ms`` behind (default twice the
     window plus grace); with the time-range condition Spark drops join state
     once the watermark guarantees no more partners, and records behind the
-    watermark are dropped (``numRowsDroppedByWatermark``)."""
+    watermark are dropped (``numRowsDroppedByWatermark``).
+
+    As in the batch join, time is cut into buckets of four windows and each B
+    record is copied to the buckets its window touches.  A record is then
+    tested against its own bucket only, and a hot key is spread over tasks."""
     delay = lateness_bound_ms() if delay_ms is None else delay_ms
     a = watermarked(stream_a.where(F.col("key").isNotNull() & F.col("value").isNotNull()), delay)
     b = watermarked(stream_b.where(F.col("key").isNotNull() & F.col("value").isNotNull()), delay)
     a = a.select(
         F.col("key").alias("a_key"), F.col("partition").alias("a_partition"),
         F.col("offset").alias("a_offset"), F.col("value").alias("a_value"), F.col("ts").alias("a_ts"),
+        _bucket(epoch_millis("ts"), within_ms).alias("a_bucket"),
     )
     b = b.select(
         F.col("key").alias("b_key"), F.col("partition").alias("b_partition"),
         F.col("offset").alias("b_offset"), F.col("value").alias("b_value"), F.col("ts").alias("b_ts"),
+        F.explode(
+            F.sequence(
+                _bucket(epoch_millis("ts") - within_ms, within_ms), _bucket(epoch_millis("ts") + within_ms, within_ms)
+            )
+        ).alias("b_bucket"),
     )
     window = F.expr(f"INTERVAL {int(within_ms)} MILLISECONDS")
     cond = (
         (F.col("a_key") == F.col("b_key"))
+        & (F.col("a_bucket") == F.col("b_bucket"))
         & (F.col("b_ts") >= F.col("a_ts") - window)
         & (F.col("b_ts") <= F.col("a_ts") + window)
     )

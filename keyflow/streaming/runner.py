@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,7 @@ def start_changes(
     output_mode: str = "update",
     available_now: bool = True,
     interval: str = "30 seconds",
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch of an updating stream (aggregates, tables) to
     ``root/batch_id=<id>``, overwriting that folder.
@@ -99,10 +101,13 @@ def start_changes(
     Parquet file sinks take append mode only, so changed rows go through
     ``foreachBatch``.  A micro-batch replayed after a failure gets the same id
     and the same rows, and overwriting its folder makes the replay harmless.
+    ``after_batch`` is called once a micro-batch has been written.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if after_batch is not None:
+            after_batch()
 
     writer = (
         df.writeStream.outputMode(output_mode)

@@ -10,6 +10,9 @@ that their sink holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -104,6 +107,24 @@ def table_snapshot_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return latest_changes(spark, f"{run}/changes", latest.schema)
 
 
+def live_view(
+    spark: SparkSession, changes: DataFrame, run: str, name: str, shown: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Follow an updating stream and keep view ``name`` on its current rows.
+
+    ``shown`` turns the last row of each key into what the view shows.  The view
+    is replaced after every micro-batch, so whoever queries it while the job runs
+    sees the newest values."""
+    root = f"{run}/changes"
+
+    def refresh() -> None:
+        shown(latest_changes(spark, root, changes.schema)).createOrReplaceTempView(name)
+
+    finish(start_changes(changes, root, f"{run}/checkpoints/changes", name, after_batch=refresh))
+    refresh()
+    return spark.table(name)
+
+
 def materialize_table(
     spark: SparkSession, tables_dir: str, name: str = "table_d_current", run_dir: str | None = None
 ) -> DataFrame:
@@ -111,10 +132,17 @@ def materialize_table(
     folder per micro-batch, and expose the live keys as view ``name``."""
     run = _start(spark, "materialize_table", run_dir)
     latest = flows.table_latest(topic_stream(spark, tables_dir, "input_d"))
-    finish(start_changes(latest, f"{run}/changes", f"{run}/checkpoints/changes", "materialize_table"))
-    view = latest_changes(spark, f"{run}/changes", latest.schema).where(F.col("value").isNotNull())
-    view.createOrReplaceTempView(name)
-    return spark.table(name)
+    return live_view(spark, latest, run, name, lambda rows: rows.where(F.col("value").isNotNull()))
+
+
+def live_key_state(
+    spark: SparkSession, tables_dir: str, name: str = "key_state", run_dir: str | None = None
+) -> DataFrame:
+    """Each key's current C value, current D value and E length total in one
+    view ``name``, kept up to date while the three topics are read."""
+    run = _start(spark, "live_key_state", run_dir)
+    state = flows.key_state(*(topic_stream(spark, tables_dir, t) for t in ("input_c", "input_d", "input_e")))
+    return live_view(spark, state, run, name, lambda rows: rows.dropna("all", subset=["c_value", "d_value", "e_total"]))
 
 
 # ---------------------------------------------------------------- totals
@@ -137,9 +165,7 @@ def materialize_length_totals(
     run = _start(spark, "materialize_length_totals", run_dir)
     totals = flows.length_totals(topic_stream(spark, tables_dir, "input_e"))
     totals = totals.select("key", "total", "ts_ms", "offset")
-    finish(start_changes(totals, f"{run}/changes", f"{run}/checkpoints/changes", "length_totals"))
-    latest_changes(spark, f"{run}/changes", totals.schema).createOrReplaceTempView(name)
-    return spark.table(name)
+    return live_view(spark, totals, run, name, lambda rows: rows)
 
 
 # ---------------------------------------------------------------- lanes and mirrors
@@ -204,10 +230,10 @@ def route_by_topic_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
 # ---------------------------------------------------------------- joins
 
 
-def windowed_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_join_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream-stream join of A and B within an hour, 150-minute lateness
     bound; returns the pairs emitted."""
-    run = _start(spark, "windowed_join_stream")
+    run = _start(spark, "windowed_join_stream", run_dir)
     pairs = flows.windowed_pairs(
         topic_stream(spark, tables_dir, "input_a"), topic_stream(spark, tables_dir, "input_b")
     )
@@ -225,16 +251,20 @@ def _with_drained(spark, run: str, name: str, schema, rows_of_hits) -> DataFrame
     return emitted.unionByName(read_published(spark, f"{run}/{name}-drained", schema))
 
 
-def stream_table_join_stream(spark: SparkSession, tables_dir: str, drain: bool = True) -> DataFrame:
+def stream_table_join_stream(
+    spark: SparkSession, tables_dir: str, drain: bool = True, run_dir: str | None = None
+) -> DataFrame:
     """B events enriched with table D as of their time, buffered until the
     watermark passes them.  Runs over the available input; with ``drain``
     (a finite replay) the events still buffered at the end are resolved too,
-    so the result is complete.  Returns the rows emitted."""
-    run = _start(spark, "stream_table_join_stream", python_state=True)
+    so the result is complete.  Returns the rows emitted.  A ``run_dir`` that
+    has been drained cannot be resumed."""
+    run = _start(spark, "stream_table_join_stream", run_dir, python_state=True)
+    _refuse_drained(spark, run, "enriched")
     out = flows.lookup_stream(
         topic_stream(spark, tables_dir, "input_b"),
         topic_stream(spark, tables_dir, "input_d"),
-        hot_keys=hot_event_keys(spark, tables_dir, ("input_b",)),
+        hot_keys=_hot_keys_of_run(spark, run, tables_dir, ("input_b",)),
     )
     emitted = _append_and_read(spark, out, run, "enriched", POSITIONED_SCHEMA)
     if not drain:
@@ -243,13 +273,13 @@ def stream_table_join_stream(spark: SparkSession, tables_dir: str, drain: bool =
 
 
 def hot_event_keys(
-    spark: SparkSession, tables_dir: str, tables: tuple[str, ...], min_share: float = 0.01, top: int = 32
+    spark: SparkSession, tables_dir: str, tables: tuple[str, ...], min_share: float = 0.01
 ) -> list[str]:
     """Keys holding at least ``min_share`` of an event topic's rows, from the
-    exported tables; at most ``top`` per topic, so the list is small.
+    exported tables; there cannot be more than ``1 / min_share`` per topic.
 
     Only a salting decision rests on it, so copies are not removed: a count
-    per key combined map-side, a top-k, and the table's row count."""
+    per key combined map-side, and the table's row count."""
     keys: set[str] = set()
     for t in tables:
         df = topic(spark, tables_dir, t)
@@ -257,30 +287,56 @@ def hot_event_keys(
         if total == 0:
             continue
         counts = df.where(F.col("key").isNotNull()).groupBy("key").count()
-        for row in counts.orderBy(F.col("count").desc()).limit(top).collect():
-            if row["count"] >= min_share * total:
-                keys.add(row["key"])
+        keys.update(row["key"] for row in counts.where(F.col("count") >= min_share * total).collect())
     return sorted(keys)
 
 
+def _exists(spark: SparkSession, path: str, schema) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def _hot_keys_of_run(spark: SparkSession, run: str, tables_dir: str, tables: tuple[str, ...]) -> list[str]:
+    """The run's hot keys: found at its first start and stored in its folder,
+    so a resumed query finds each key's table versions where it left them."""
+    path = f"{run}/hot_keys"
+    if not _exists(spark, path, "key string"):
+        keys = hot_event_keys(spark, tables_dir, tables)
+        spark.createDataFrame([(k,) for k in keys], "key string").coalesce(1).write.parquet(path)
+    return sorted(r["key"] for r in spark.read.schema("key string").parquet(path).collect())
+
+
+def _refuse_drained(spark: SparkSession, run: str, name: str) -> None:
+    if _exists(spark, f"{run}/{name}-drained", "key string"):
+        raise ValueError(f"{run} has been drained; resuming it would repeat rows")
+
+
 def _lanes(spark, tables_dir):
     a = primary.normalized_lane(topic_stream(spark, tables_dir, "input_a"))
     b = primary.normalized_lane(topic_stream(spark, tables_dir, "input_b"))
     return a, b
 
 
-def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str, drain: bool = True) -> DataFrame:
+def correlate_and_enrich_stream(
+    spark: SparkSession, tables_dir: str, drain: bool = True, run_dir: str | None = None
+) -> DataFrame:
     """The flagship job as two chained queries: the windowed join writes
     pairs to an intermediate folder, and a second query follows that folder
     and looks each pair up in table C, buffered until the watermark passes.
     With ``drain`` (a finite replay) the pairs still buffered at the end are
-    resolved too."""
-    run = _start(spark, "correlate_and_enrich_stream", python_state=True)
+    resolved too, and the run cannot be resumed."""
+    run = _start(spark, "correlate_and_enrich_stream", run_dir, python_state=True)
+    _refuse_drained(spark, run, "output-a")
     a, b = _lanes(spark, tables_dir)
     pairs = flows.windowed_pairs(a, b)
     finish(start_append(pairs, f"{run}/pairs", f"{run}/checkpoints/pairs", "pairs"))
     pair_stream = stream_files(spark, f"{run}/pairs", PAIRS_SCHEMA)
-    hot = hot_event_keys(spark, tables_dir, ("input_a", "input_b"))
+    hot = _hot_keys_of_run(spark, run, tables_dir, ("input_a", "input_b"))
     out = flows.enrich_stream(pair_stream, topic_stream(spark, tables_dir, "input_c"), buffered=True, hot_keys=hot)
     emitted = _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
     if not drain:
@@ -288,13 +344,13 @@ def correlate_and_enrich_stream(spark: SparkSession, tables_dir: str, drain: boo
     return _with_drained(spark, run, "output-a", OUTPUT_SCHEMA, flows.enriched_pair_rows)
 
 
-def correlate_and_enrich_low_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlate_and_enrich_low_latency(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The flagship job as one query: windowed join, then an unbuffered
     lookup of each pair against the table C value applied so far."""
-    run = _start(spark, "correlate_and_enrich_low_latency", python_state=True)
+    run = _start(spark, "correlate_and_enrich_low_latency", run_dir, python_state=True)
     a, b = _lanes(spark, tables_dir)
     pairs = flows.windowed_pairs(a, b)
-    hot = hot_event_keys(spark, tables_dir, ("input_a", "input_b"))
+    hot = _hot_keys_of_run(spark, run, tables_dir, ("input_a", "input_b"))
     out = flows.enrich_stream(pairs, topic_stream(spark, tables_dir, "input_c"), buffered=False, hot_keys=hot)
     return _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
 

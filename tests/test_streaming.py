@@ -4,6 +4,7 @@ stateful as-of lookup."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import BASE_MS, records
@@ -312,3 +313,71 @@ def test_continuous_app_stage_counts(spark, tables_root):
     assert counts["Outgoing topic A joinStream_A_B_C record"] == outputs["output-a"]
     assert counts["Outgoing topic B from kTable D"] == outputs["output-b"]
     assert counts["Outgoing topic C stream_E record"] == outputs["output-c"]
+
+
+def test_table_updates_behind_the_watermark_still_apply(spark, tmp_path):
+    m = 60_000
+    b_dir, d_dir = tmp_path / "b", tmp_path / "d"
+    b_dir.mkdir()
+    d_dir.mkdir()
+    run = new_run_dir(spark, "test_late_updates")
+
+    def step(number, events, versions):
+        _write_batch(b_dir, number, events)
+        _write_batch(d_dir, number, versions)
+        b, d = (stream_files(spark, str(folder), RECORD_SCHEMA) for folder in (b_dir, d_dir))
+        finish(start_append(flows.lookup_stream(b, d), f"{run}/out", f"{run}/ck", "late_updates"))
+
+    def ahead(number, minutes):
+        return (0, number, BASE_MS + minutes * m, "clock", "x")
+
+    step(1, [ahead(1, 1000)], [(0, 1, BASE_MS, "k", "old"), (0, 2, BASE_MS + 9 * m, "gone", None), ahead(3, 1000)])
+    # The watermark is now at minute 850; both updates of the tables are older.
+    step(2, [(0, 2, BASE_MS + 900 * m, "k", "e"), (0, 3, BASE_MS + 900 * m, "gone", "e")],
+         [(0, 4, BASE_MS + 5 * m, "k", "new"), (0, 5, BASE_MS + 5 * m, "gone", "before its delete")])
+    step(3, [ahead(4, 2000)], [ahead(6, 2000)])
+    got = {(r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect()}
+    assert got == {("k", "enew"), ("clock", "xx")}
+
+
+def test_view_shows_new_values_after_every_batch(spark, tmp_path):
+    from keyflow.streaming_jobs import live_view
+
+    src = tmp_path / "input_d"
+    src.mkdir()
+    _write_batch(src, "1", [(0, 1, BASE_MS, "k", "first")])
+    _write_batch(src, "2", [(0, 2, BASE_MS, "k", "second")])
+    seen = []
+
+    def shown(rows):
+        if spark.catalog.tableExists("live_values"):
+            seen.append([r.value for r in spark.table("live_values").collect()])
+        return rows
+
+    latest = flows.table_latest(stream_files(spark, str(src), RECORD_SCHEMA, max_files_per_trigger=1))
+    final = live_view(spark, latest, new_run_dir(spark, "test_live_view"), "live_values", shown)
+    # The second batch finds the first one's values, the end finds the second's.
+    assert seen == [["first"], ["second"]]
+    assert [r.value for r in final.collect()] == ["second"]
+
+
+def test_hot_keys_stay_the_same_when_a_run_resumes(spark, tmp_path):
+    from keyflow.streaming_jobs import stream_table_join_stream
+
+    m = 60_000
+    tables, run = tmp_path / "tables", str(tmp_path / "run")
+    for table in ("input_b", "input_d"):
+        (tables / f"{table}.parquet").mkdir(parents=True)
+
+    def add(table, name, rows):
+        _write_batch(tables / f"{table}.parquet", name, rows)
+
+    # "late" has under a hundredth of the first events and most of the later ones.
+    add("input_b", "1", [(0, i, BASE_MS + i, "early" if i else "late", f"e{i}") for i in range(200)])
+    add("input_d", "1", [(0, 1, BASE_MS - m, "late", "L"), (0, 2, BASE_MS - m, "early", "E")])
+    stream_table_join_stream(spark, str(tables), drain=False, run_dir=run)
+    add("input_b", "2", [(0, i, BASE_MS + i, "late", f"e{i}") for i in range(200, 800)])
+    got = stream_table_join_stream(spark, str(tables), run_dir=run)
+    assert sorted(r.offset for r in got.collect()) == list(range(800))
+    with pytest.raises(ValueError, match="drained"):
+        stream_table_join_stream(spark, str(tables), run_dir=run)
