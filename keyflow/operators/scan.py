@@ -6,13 +6,14 @@ task is the job.  ``ordered_scan`` splits heavy groups into chunks of
 consecutive positions and computes a two-level prefix:
 
 1. A cheap aggregate counts rows per group and finds its position range.
-   Groups with more than ``rows_per_chunk`` rows get a chunk width so that a
-   chunk holds about ``rows_per_chunk`` rows; all other groups are one chunk.
-   The table of heavy groups has at most ``rows / rows_per_chunk`` rows; it is
-   broadcast only when that count is under ``broadcast_limit``, and joined by
-   shuffle otherwise.
+   Groups with more than ``rows_per_chunk`` rows are cut into equal ranges that
+   would hold about that many rows if positions were spread evenly.  Ranges
+   that still hold over twice as many are cut again by their own positions,
+   until all fit or hold a single position.  The tables of cuts have at most
+   ``rows / rows_per_chunk`` rows; each is stored once, and broadcast only when
+   that count is under ``broadcast_limit``.
 2. Rows are hash partitioned once on ``(group, chunk)``.  Chunk totals of the
-   heavy groups are aggregated, a small window over them gives every chunk id
+   heavy groups are aggregated, a small window over them gives every chunk
    of a heavy group the total of all chunks before it (the carry), and the
    carry is joined back on ``(group, chunk)`` without moving the rows again.
    When no group is heavy, all of this reduces to one shuffle on the group
@@ -65,38 +66,52 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _chunked(
-    df: DataFrame, by: list[str], split_on: str, heavy: DataFrame, n_heavy: int, broadcast_limit: int
-) -> DataFrame:
-    """Add ``_chunk``: a range index of ``split_on`` in heavy groups, 0 elsewhere."""
-    side = F.broadcast(heavy) if n_heavy <= broadcast_limit else heavy
-    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((F.col(split_on) - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    )
-    return df.join(side, on=by, how="left").withColumn("_chunk", chunk).drop("_lo", "_hi", "_width")
-
-
-def heavy_groups(
-    df: DataFrame, by: list[str], split_on: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
-) -> tuple[DataFrame, int]:
-    """Groups with more than ``rows_per_chunk`` rows, with the width of
-    ``split_on`` that gives each chunk about that many rows.  Returns the
-    table and its row count (at most ``rows / rows_per_chunk``)."""
-    stats = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(split_on).alias("_lo"),
-        F.max(split_on).alias("_hi"),
+def _cut(df: DataFrame, keys: list[str], split_on: str, cuts: DataFrame) -> DataFrame:
+    """Set ``_chunk`` to the start of each row's range where ``cuts`` has the row's ``keys``."""
+    past = F.col(split_on) - F.col("_lo")
+    start = (F.col("_lo") + past - past % F.col("_width")).cast("long")
+    return df.join(cuts, on=keys, how="left").withColumn("_chunk", F.coalesce(start, "_chunk")).drop("_lo", "_width")
+
+
+def _oversized(df: DataFrame, keys: list[str], split_on: str, rows_per_chunk: int, limit: int) -> DataFrame:
+    """Groups with more than ``limit`` rows at several positions: their first
+    position and the width of ranges with about ``rows_per_chunk`` rows."""
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(split_on).alias("_lo"), F.max(split_on).alias("_hi")
     )
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    heavy = stats.where(F.col("_n") > F.lit(rows_per_chunk)).select(
-        *by,
-        "_lo",
-        "_hi",
-        F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_chunk)) / F.col("_n")))
-        .cast("long")
-        .alias("_width"),
-    )
-    return heavy, heavy.count()
+    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(rows_per_chunk)) / F.col("_n"))).cast("long")
+    return stats.where((F.col("_n") > limit) & (F.col("_hi") > F.col("_lo"))).select(*keys, "_lo", width.alias("_width"))
+
+
+def chunk_cuts(
+    df: DataFrame,
+    by: list[str],
+    split_on: str,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> list[tuple[list[str], DataFrame]]:
+    """How to cut the heavy groups of ``df``: tables of ranges with the columns
+    they are joined on, to be applied in turn.  Empty when no group is heavy."""
+    found: list[tuple[list[str], DataFrame]] = []
+    rest, keys, limit = df, by, rows_per_chunk
+    while True:
+        cuts = _oversized(rest, keys, split_on, rows_per_chunk, limit)
+        n = cuts.count()
+        if n == 0:
+            return found
+        cuts = cuts.checkpoint()
+        found.append((keys, F.broadcast(cuts) if n <= broadcast_limit else cuts))
+        rest = in_chunks(df, split_on, found).where(F.col("_chunk").isNotNull())
+        keys, limit = [*by, "_chunk"], 2 * rows_per_chunk
+
+
+def in_chunks(df: DataFrame, split_on: str, cuts: list[tuple[list[str], DataFrame]]) -> DataFrame:
+    """Add ``_chunk``: the start of a row's range in heavy groups, null elsewhere."""
+    df = df.withColumn("_chunk", F.lit(None).cast("long"))
+    for keys, table in cuts:
+        df = _cut(df, keys, split_on, table)
+    return df
 
 
 def ordered_scan(
@@ -123,9 +138,9 @@ def ordered_scan(
     window; otherwise heavy groups are split as described in the module
     docstring.
     """
-    heavy, n_heavy = heavy_groups(df, by, split_on, rows_per_chunk)
+    cuts = chunk_cuts(df, by, split_on, rows_per_chunk, broadcast_limit)
 
-    if n_heavy == 0:
+    if not cuts:
         rows = df.repartition(*by)
         if distinct:
             rows = rows.distinct()
@@ -136,32 +151,27 @@ def ordered_scan(
         return rows
 
     parts = [*by, "_chunk"]
-    chunked = _chunked(df, by, split_on, heavy, n_heavy, broadcast_limit).repartition(*parts)
+    chunked = in_chunks(df, split_on, cuts).repartition(*parts)
     if distinct:
         chunked = chunked.distinct()
+    split = chunked.where(F.col("_chunk").isNotNull())
     if carry_from is None:
-        source = chunked
+        source = split
     else:
-        heavy_keys = heavy.select(*by)
-        if n_heavy <= broadcast_limit:
-            heavy_keys = F.broadcast(heavy_keys)
-        source = _chunked(carry_from, by, split_on, heavy, n_heavy, broadcast_limit)
-        source = source.join(heavy_keys, on=by, how="left_semi")
+        source = in_chunks(carry_from, split_on, cuts).where(F.col("_chunk").isNotNull())
         if distinct:
             source = source.distinct()
 
     # Totals per chunk (one small row per group and chunk), and one marker row
-    # per chunk id a heavy group's range can hold, so chunks without
-    # contributing rows still get the carry of the chunks before them.
+    # per chunk, so chunks without contributing rows still get the carry of the
+    # chunks before them.
     # Computed from the same shuffled rows as the scan below, so adaptive
     # execution reuses that shuffle instead of moving the rows twice.
     totals = source.groupBy(*parts).agg(
         *[_agg(m.kind, F.col(m.column)).alias(f"_chunk_{m.name}") for m in measures]
     ).withColumn("_is_id", F.lit(False))
-    last_chunk = F.floor((F.col("_hi") - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    ids = heavy.select(
-        *by,
-        F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"),
+    ids = split.select(*parts).distinct().select(
+        *parts,
         *[F.lit(None).cast(totals.schema[f"_chunk_{m.name}"].dataType).alias(f"_chunk_{m.name}") for m in measures],
         F.lit(True).alias("_is_id"),
     )

@@ -66,3 +66,18 @@ def test_join_fanout_counts_pairs_without_forming_them(spark):
             if ka == kb and abs(ta - tb) <= 3_600_000:
                 expected[ka] = expected.get(ka, 0) + 1
     assert {r.key: r.pairs for r in out.collect()} == expected
+
+
+def test_outlying_position_leaves_chunks_near_the_budget(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.scan import Running, chunk_cuts, in_chunks, ordered_scan
+
+    rows = spark.range(20_000).select(
+        F.lit("k").alias("key"), F.when(F.col("id") == 0, 10**12).otherwise(F.col("id")).alias("t"), F.lit(1).alias("one")
+    )
+    sizes = in_chunks(rows, "t", chunk_cuts(rows, ["key"], "t", 1_000)).groupBy("_chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 2_000
+    scanned = ordered_scan(rows, ["key"], ["t"], [Running("n", "sum", "one")], "t", rows_per_chunk=1_000)
+    wrong = scanned.where(F.col("n") != F.when(F.col("t") == 10**12, 20_000).otherwise(F.col("t")))
+    assert (scanned.count(), wrong.count()) == (20_000, 0)
