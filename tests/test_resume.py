@@ -19,6 +19,7 @@ def in_parts(spark, source, target, table, parts):
         ("table_changelog_stream", ["input_d"]),
         ("running_length_stream", ["input_e"]),
         ("materialize_table", ["input_d"]),
+        ("live_key_state", ["input_c", "input_d", "input_e"]),
         ("mirror_topics", ["input_a", "input_b"]),
         ("route_by_topic_stream", ["wire_log"]),
     ],
