@@ -10,10 +10,13 @@ too late for any register are never generated.
 Documents with the same words are first reduced to one.  Documents that agree
 in a band of registers form a bucket and are compared, by their true shingle
 counts, with two of its documents: the most central one, which agrees with the
-most others over all bands, and one chosen by a hash.  A bucket of n documents
-so costs less than 2 n comparisons, never all pairs.  Similar documents share
-several bands with different centres, so they end up in one group even where
-some of the centres are unlike them.
+most others over all bands, and one chosen by a hash.  That joins nearly all of
+a family into one group for less than 2 n comparisons in a bucket of n.
+
+What remains are buckets whose documents lie in different groups.  There every
+pair from two groups is checked: first by how many registers agree, in blocks of
+documents, and then, if enough do, by the true shingle counts.  Pairs within a
+group need no check, as a link between them would change nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +34,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 registers miss a pair at similarity 0.8 three times in 100,000.
 BANDS, ROWS = 20, 4
-SKETCH = "struct<words:binary,bands:array<bigint>>"
+#: Registers that must agree before texts are compared: fewer do once in a billion
+#: pairs at similarity 0.8.
+AGREE = 40
+#: Documents of a bucket that are checked against as many others in one step.
+CHUNK = 256
+SKETCH = "struct<words:binary,bands:array<bigint>,marks:binary>"
 #: Shingles that are handled in one numpy step.
 BLOCK = 150_000
 
@@ -89,6 +97,11 @@ def band_hashes(times: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def register_marks(times: np.ndarray) -> np.ndarray:
+    """One byte for each register, equal where registers are."""
+    return mix(times.view(np.uint64)).astype(np.uint8)
+
+
 def _sketch() -> Column:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -100,20 +113,25 @@ def _sketch() -> Column:
             bags.append(shingles(text))
             held += len(bags[-1])
             if held > BLOCK:
-                found.append(_bands(bags))
+                found += _bands_and_marks(bags)
                 bags, held = [], 0
-        found.append(_bands(bags))
-        lists = [b for block in found for b in block]
-        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(lists, pa.list_(pa.int64()))], ["words", "bands"])
+        found += _bands_and_marks(bags)
+        bands, marks = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["words", "bands", "marks"]
+        )
 
     return sketch.asNondeterministic()
 
 
-def _bands(bags: list[np.ndarray]) -> list[np.ndarray]:
-    """Band hashes of each bag; an empty text has none."""
+def _bands_and_marks(bags: list[np.ndarray]) -> list[tuple[np.ndarray, bytes]]:
+    """Band hashes and register marks of each bag; an empty text has none."""
     full = [b for b in bags if len(b)]
-    hashes = iter(band_hashes(signatures(full, BANDS * ROWS), BANDS, ROWS) if full else [])
-    return [next(hashes) if len(b) else np.empty(0, np.int64) for b in bags]
+    if not full:
+        return [(np.empty(0, np.int64), b"")] * len(bags)
+    times = signatures(full, BANDS * ROWS)
+    found = zip(band_hashes(times, BANDS, ROWS), map(bytes, register_marks(times)))
+    return [next(found) if len(b) else (np.empty(0, np.int64), b"") for b in bags]
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -137,25 +155,104 @@ def _similar() -> Column:
     return similar.asNondeterministic()
 
 
-def similar_links(texts: DataFrame, members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) that connect similar documents.
-
-    ``texts`` has doc and text; ``members`` has bucket and doc, with two or more
-    documents in each bucket."""
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket's two centres with its other documents."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     mass = members.join(sizes, "bucket").groupBy("doc").agg(F.sum("n").alias("mass"))
     rank = F.struct("mass", F.xxhash64("doc").alias("tie"), "doc")
     chance = F.struct(F.xxhash64("doc", "bucket").alias("tie"), "doc")
     chosen = members.join(mass, "doc").groupBy("bucket").agg(F.array(F.max(rank)["doc"], F.max(chance)["doc"]).alias("centers"))
     met = members.join(chosen, "bucket").select("doc", F.explode("centers").alias("center")).where("doc != center")
-    pairs = stored(met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
+    return met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct()
+
+
+def _close() -> Column:
+    @F.arrow_udf("array<struct<i:int,j:int>>")
+    def close(left: pa.Array, right: pa.Array, same: pa.Array) -> pa.Array:
+        sides = []
+        for side in (left, right):
+            groups, marks = side.flatten().field("group").to_numpy(), b"".join(side.flatten().field("marks").to_pylist())
+            ends = np.cumsum([0, *(len(x) for x in side)])
+            sides.append((groups, np.frombuffer(marks, np.uint8).reshape(-1, BANDS * ROWS), ends))
+        (g, x, at), (h, y, to) = sides
+        firsts, seconds = [], []
+        for k, own in enumerate(same.to_pylist()):
+            a, b = slice(at[k], at[k + 1]), slice(to[k], to[k + 1])
+            agree = (x[a, None] == y[None, b]).view(np.uint8).sum(2, dtype=np.uint8)
+            i, j = np.nonzero((agree >= AGREE) & (g[a, None] != h[None, b]))
+            once = i < j if own else slice(None)
+            firsts.append(i[once])
+            seconds.append(j[once])
+        ends = np.cumsum([0, *map(len, firsts)])
+        columns = [pa.array(np.concatenate([np.empty(0, np.int64), *c]).astype(np.int32)) for c in (firsts, seconds)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["i", "j"]))
+
+    return close.asNondeterministic()
+
+
+def pairs_between_groups(members: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group, and agree in enough registers.
+
+    In each bucket the documents outside its largest group meet all others.
+    Documents are packed in chunks, so that the work of a large bucket spreads
+    over many tasks."""
+    placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("group", "doc").alias("group"))
+    parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("home"), F.sum("n").alias("n"))
+    # The centres have met all others, which leaves nothing in a bucket of two.
+    mixed = mixed.where("n > 2 and home.n < n").select(
+        "bucket",
+        F.col("home.group").alias("home"),
+        F.ceil(F.col("home.n") / CHUNK).cast("int").alias("inside"),
+        F.ceil((F.col("n") - F.col("home.n")) / CHUNK).cast("int").alias("outside"),
+    )
+    mixed = stored(mixed, "mixed_buckets")
+    spread = F.xxhash64("doc")
+    chunk = F.when(F.col("group") == F.col("home"), -1 - F.pmod(spread, "inside")).otherwise(F.pmod(spread, "outside")).cast("int")
+    packed = placed.join(mixed, "bucket").withColumn("chunk", chunk).join(marks, "doc")
+    packed = packed.groupBy("bucket", "chunk").agg(F.collect_list(F.struct("doc", F.xxhash64("group").alias("group"), "marks")).alias("docs"))
+    packed = stored(packed, "chunks")
+    met = mixed.withColumn("chunk", F.explode(F.expr("sequence(0, outside - 1)")))
+    met = met.select("bucket", "chunk", F.explode(F.expr("concat(sequence(chunk, outside - 1), sequence(-inside, -1))")).alias("other"))
+    met = met.join(packed.withColumnRenamed("docs", "left"), ["bucket", "chunk"])
+    met = met.join(packed.withColumnsRenamed({"chunk": "other", "docs": "right"}), ["bucket", "other"])
+    plain = lambda side: F.transform(side, lambda d: F.struct(d["group"].alias("group"), d["marks"].alias("marks")))
+    met = met.select("left", "right", _close()(plain("left"), plain("right"), F.col("chunk") == F.col("other")).alias("close"))
+    ids = F.transform("close", lambda p: F.struct(F.col("left")[p["i"]]["doc"].alias("a"), F.col("right")[p["j"]]["doc"].alias("b")))
+    found = met.select(ids.alias("ids")).select(F.explode("ids").alias("p"))
+    return found.select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
+
+
+def texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (doc, text) that ``pairs`` compare."""
     compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     # Few texts are compared, so most stay where they are read.
     texts = texts.where(hashfilter.may_hold(compared.select(F.xxhash64("doc").alias("hash")), "hash")(F.xxhash64("doc")))
-    texts = stored(texts.join(compared.hint("merge"), "doc"), "compared_texts").dropDuplicates(["doc"])
+    return stored(texts.join(compared.hint("merge"), "doc"), "compared_texts")
+
+
+def similar_links(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts (doc, text) are similar."""
+    texts = texts.dropDuplicates(["doc"])
     sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
     sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
-    return sides.select("a", "b", _similar()("left", "right").alias("similarity")).where(F.col("similarity") >= similarity)
+    return sides.select("a", "b", _similar()("left", "right").alias("similarity")).where(F.col("similarity") >= similarity).select("a", "b")
+
+
+def similar_groups(texts: DataFrame, members: DataFrame, marks: DataFrame) -> DataFrame:
+    """node and group of the documents that similarity connects.
+
+    ``texts`` has doc and text, ``marks`` doc and marks; ``members`` has bucket
+    and doc, with two or more documents in each bucket."""
+    pairs = stored(central_pairs(members), "pairs")
+    texts = texts_of(pairs, texts)
+    groups = connected(similar_links(pairs, texts))
+    known = pairs.select("a", "b").union(pairs.select("b", "a"))
+    rest = stored(pairs_between_groups(members, marks, groups).join(known, ["a", "b"], "left_anti"), "pairs")
+    if rest.isEmpty():
+        return groups
+    links = similar_links(rest, texts_of(rest, texts))
+    return connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(links))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -167,13 +264,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     group (null) when only such rows hold it."""
     small_batches(docs)
     sketched = stored(docs.select("doc_id", _sketch()(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
-    classes = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).where("doc is not null")
+    classes = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks")).where("doc is not null")
     classes = stored(classes, "classes")
     banded = classes.select("doc", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets").select("bucket", "doc")
     texts = docs.select(F.col("doc_id").alias("doc"), "text").where("doc is not null")
-    groups = connected(similar_links(texts, members))
+    groups = similar_groups(texts, members, classes.select("doc", "marks"))
     classes = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("words", F.coalesce("group", "doc").alias("group_id"))
     placed = sketched.select("doc_id", "words").join(classes, "words", "left").select("doc_id", "group_id")
     sizes = placed.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from keyflow.llm import near
 from keyflow.llm.components import connected
@@ -62,6 +63,21 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+@pytest.mark.parametrize("chunk", [near.CHUNK, 7])
+def test_pairs_unlike_the_centres_are_found(spark, monkeypatch, chunk):
+    # Made-up texts: ten pairs of near copies, all in one bucket.
+    monkeypatch.setattr(near, "CHUNK", chunk)
+    rnd = random.Random(5)
+    texts = []
+    for _ in range(10):
+        base = [f"v{rnd.randrange(10**6)}" for _ in range(150)]
+        texts += [" ".join(base), changed(base, 1, rnd)]
+    marks = [m for _, m in near._bands_and_marks([near.shingles(t) for t in texts])]
+    docs = spark.createDataFrame(list(zip(range(20), texts, marks)), "doc long, text string, marks binary")
+    groups = near.similar_groups(docs.select("doc", "text"), docs.selectExpr("1L as bucket", "doc"), docs.select("doc", "marks"))
+    assert {r.node: r.group for r in groups.collect()} == {i: i - i % 2 for i in range(20)}
+
+
 def test_registers_agree_as_often_as_texts_are_alike():
     rnd = np.random.default_rng(1)
     a = np.repeat(rnd.integers(0, 2**63, 300).astype(np.uint64), rnd.integers(1, 9, 300))
