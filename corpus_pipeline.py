@@ -12,6 +12,9 @@ from keyflow.llm import exact, language, near, packing, passages
 from keyflow.llm.common import stored, table
 from keyflow.llm.jobs import vocabulary
 
+#: Repeated passages of more than 50 words go.  So many words have 150 bytes or more.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are near no known language or have no letters."""
@@ -30,7 +33,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once from the texts."""
-    return passages.without_repeats(docs)
+    return passages.without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

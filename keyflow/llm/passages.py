@@ -201,24 +201,35 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return edges.union(inside).groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
-    """``data`` without the spans, sorted by start, and how many separate runs they form."""
+def whole_words(data: bytes, start: int, end: int) -> int:
+    """How many words lie in a part of ``data`` with both their ends."""
+    parted = sum(0 < at < len(data) and not data[at - 1 : at].isspace() and not data[at : at + 1].isspace() for at in (start, end))
+    return len(data[start:end].split()) - parted
+
+
+def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, words: int = 0) -> tuple[bytes, int]:
+    """``data`` without the spans, sorted by start, and how many separate runs they form.
+
+    Runs of fewer than ``words`` words stay, unless they have LENGTH bytes."""
     if not len(starts):
         return data, 0
     reach = np.maximum.accumulate(ends)
     new = np.concatenate([[True], starts[1:] > reach[:-1]])
     starts, ends = starts[new], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(reach) - 1]])]
+    if words:
+        enough = np.array([b - a >= LENGTH or whole_words(data, a, b) >= words for a, b in zip(starts.tolist(), ends.tolist())])
+        starts, ends = starts[enough], ends[enough]
     return b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])), len(starts)
 
 
-def _remove() -> Column:
+def _remove(words: int) -> Column:
     @F.arrow_udf(REMOVED)
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for i, text in enumerate(texts.to_pylist()):
             data = (text or "").encode()
             own = spans[i].values.to_numpy() if spans[i].is_valid else np.empty(0, np.int64)
-            kept, n = without_spans(data, own // SPAN, own // SPAN + own % SPAN)
+            kept, n = without_spans(data, own // SPAN, own // SPAN + own % SPAN, words)
             rows.append((kept, len(data), len(data) - len(kept), n))
         kept, size, removed, n = zip(*rows) if rows else ((),) * 4
         return pa.StructArray.from_arrays(
@@ -228,7 +239,7 @@ def _remove() -> Column:
     return remove.asNondeterministic()
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, out: str = "passages") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, out: str = "passages", words: int = 0) -> DataFrame:
     """``docs`` with a struct ``out``: kept (bytes), n_bytes, n_removed and n_spans.
 
     A null text is empty.  Repeated rows lose their whole text if it has at
@@ -242,7 +253,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, out: str = "passages")
     # Only texts that may lose something are shuffled to meet their spans.
     flag = fresh("flag")
     flagged = keyed.withColumn(flag, hashfilter.may_hold(spans, key)(key))
-    cut = flagged.where(flag).join(spans.hint("merge"), key, "left").withColumn(out, _remove()("text", "_spans"))
+    cut = flagged.where(flag).join(spans.hint("merge"), key, "left").withColumn(out, _remove(words)("text", "_spans"))
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size, none = F.octet_length(body).cast("long"), F.lit(0).cast("long")
     whole = flagged.where(~F.col(flag)).withColumn(
@@ -257,13 +268,15 @@ def removal_report(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans", F.sha2("passages.kept", 256).alias("kept_sha256"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``.
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
+    """``docs`` with repeated passages of at least ``length`` bytes cut from ``text``.
+
+    Of those under LENGTH bytes, only passages of at least ``words`` words go.
 
     A letter that a cut parts is dropped; ``n_chars``, where it exists, is
     counted anew.  Texts that lose nothing are unchanged."""
     out = fresh("passages")
-    found = remove_repeats(docs, out=out)
+    found = remove_repeats(docs, length, out, words)
     text = F.when(F.col(f"{out}.n_removed") == 0, F.col("text")).otherwise(_readable()(f"{out}.kept"))
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:
