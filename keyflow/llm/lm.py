@@ -5,9 +5,12 @@ them, as packed arrays, to the owner of their hash range, which adds them up.
 
 Model: the filter holds a gram once for each power of two that its count
 reaches.  A count is read back by probing level after level until one is
-missing, so common grams cost more probes and each gram only a few bits.  The
-filter is broadcast, and its size is bounded: grams below a least count are left
-out, which is 2 unless the filter would exceed its bound.
+missing, so common grams cost more probes and each gram only a few bits.  Every
+hash range has a segment of its own in the shared folder, and their number grows
+with the text, so no gram is left out and no task needs more than one segment.
+
+Scoring: every task sends the different grams of its texts to their segments,
+which answer with a byte for each, and the answers meet the texts again.
 
 Exact counts: the most frequent words, a bounded number, are broadcast.  All
 other words of the texts are looked up by a join.
@@ -15,10 +18,13 @@ other words of the texts are looked up by a join.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +32,21 @@ from keyflow.llm.common import HASHES, mix, remainder_of_id, small_batches, stor
 
 #: Hash of the token that ends each text; no word contains a line break.
 END = b"\n"
-WORD, PAIR = 1, 2
+TEXTS, WORD, PAIR = 0, 1, 2
 PACKED = "kind int, slice int, grams binary, counts binary"
-SCORED = "struct<n_tokens:bigint,n_known:bigint,known_log:double,score:double,rare:array<bigint>>"
+SEGMENT = "kind int, slice int, grams binary, counts binary, bits binary"
+ASKED = "block bigint, kind int, slice int, data binary, places binary"
+SCORED = "struct<n_tokens:bigint,n_known:bigint,known_log:double,rare:array<bigint>>"
 #: Bytes of text for each hash range that one task adds up.
 SLICE_BYTES = 16 << 20
-#: Bounds of what is broadcast: bytes of the filter, and frequent words.
-FILTER_BYTES = 64 << 20
+#: Most words that are broadcast with their counts.
 FREQUENT_WORDS = 1_000_000
 PROBES, BITS_PER_ENTRY = 6, 9
 #: Tokens that a task counts before it sends their grams on.
 COUNTED_TOKENS = 4_000_000
-#: Tokens that are scored in one numpy step.
+#: Tokens of the texts whose grams are looked up together.
+ASKED_TOKENS = 2_000_000
+#: Tokens that are counted up in one numpy step.
 BLOCK = 400_000
 
 
@@ -60,7 +69,7 @@ def _slice(grams: np.ndarray, slices: int) -> np.ndarray:
 
 
 def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """Counts of all words and pairs, packed by hash range, and the number of ranges."""
+    """The filter's segment of each hash range, with exact counts of its words, and the number of ranges."""
     small_batches(texts)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     slices = int(size // SLICE_BYTES) + 1
@@ -91,12 +100,14 @@ def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
         grams, counts = grams[order], counts[order]
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         grams, counts = grams[starts], np.add.reduceat(counts, starts)
-        # A pair seen once tells no more than its words do.
-        often = counts >= (2 if kind == PAIR else 1)
-        return pa.Table.from_batches([_packed([(kind, number, grams[often], counts[often])])])
+        if kind == PAIR:
+            grams, counts = grams[counts > 1], counts[counts > 1]
+        segment = _packed([(kind, number, grams, counts) if kind == WORD else (kind, number, grams[:0], counts[:0])])
+        bits = pa.array([filter_segment(grams, counts.astype(np.int64), 1).tobytes()], pa.binary())
+        return pa.Table.from_batches([segment]).append_column("bits", bits)
 
     found = texts.select(text).mapInArrow(count, PACKED)
-    return stored(found.groupBy("kind", "slice").applyInArrow(add, PACKED), "gram_counts"), slices
+    return stored(found.groupBy("kind", "slice").applyInArrow(add, SEGMENT), "gram_counts"), slices
 
 
 def _packed(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -127,26 +138,21 @@ def word_rows(packed: DataFrame, below: int) -> DataFrame:
     return packed.where(F.col("kind") == WORD).mapInArrow(rows, "word bigint, n bigint")
 
 
-def count_sizes(packed: DataFrame) -> dict[int, dict[int, int]]:
-    """For words and for pairs: how many have each count (above 4096: its power of two)."""
+def count_sizes(packed: DataFrame) -> tuple[dict[int, int], int]:
+    """How many words have each count (above 4096: its power of two), and the sum of all counts."""
 
     def sizes(batches):
         for batch in batches:
-            for i, kind in enumerate(batch["kind"].to_pylist()):
-                counts = np.frombuffer(batch["counts"][i].as_py(), np.uint64).astype(np.int64)
+            for found in batch["counts"].to_pylist():
+                counts = np.frombuffer(found, np.uint64).astype(np.int64)
                 rounded = np.where(counts > 4096, 1 << np.log2(np.maximum(counts, 1)).astype(np.int64), counts)
                 value, n = np.unique(rounded, return_counts=True)
                 total = [int(counts.sum())] + [0] * (len(value) - 1)
-                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(value), pa.int32()), pa.array(value), pa.array(n), pa.array(total[: len(value)], pa.int64())], ["kind", "value", "n", "total"])
+                yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(n), pa.array(total[: len(value)], pa.int64())], ["value", "n", "total"])
 
-    rows = packed.mapInArrow(sizes, "kind int, value bigint, n bigint, total bigint")
-    out: dict[int, dict[int, int]] = {WORD: {}, PAIR: {}}
-    total = 0
-    for r in rows.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect():
-        out[r.kind][r.value] = r.n
-        total += r.total if r.kind == WORD else 0
-    out[0] = {0: total}
-    return out
+    rows = packed.where(F.col("kind") == WORD).select("counts").mapInArrow(sizes, "value bigint, n bigint, total bigint")
+    found = rows.groupBy("value").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()
+    return {r.value: r.n for r in found}, sum(r.total for r in found)
 
 
 # -- filter -------------------------------------------------------------------
@@ -173,43 +179,43 @@ def filter_segment(grams: np.ndarray, counts: np.ndarray, least: int) -> np.ndar
     return np.packbits(bits, bitorder="little")
 
 
+def filter_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How many levels of a segment hold each gram."""
+    reach, active, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+    while len(active):
+        for probe in range(PROBES):
+            spot = _spots(grams[active], level, probe, 8 * len(bits)).astype(np.int64)
+            active = active[(bits[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1 == 1]
+        reach[active] += 1
+        level += 1
+    return reach
+
+
+def level_counts(reach: np.ndarray, least: int = 1) -> np.ndarray:
+    """Counts as levels tell them: powers of two, 0 below the least count."""
+    return np.where(reach > 0, least * 2.0 ** (reach - 1.0), 0.0)
+
+
 @dataclass
 class GramModel:
-    bits: np.ndarray
-    start: np.ndarray  # first bit of each hash range of words, then of pairs
-    size: np.ndarray
     slices: int
-    least: int
     total: int  # N
     distinct: int  # V
     words: np.ndarray  # the most frequent words, sorted, with their exact counts
     counts: np.ndarray
     prior: float = 300.0  # how many tokens the word's own share counts for after each word
 
-    def count(self, kind: int, grams: np.ndarray) -> np.ndarray:
-        """Counts as the filter holds them: powers of two, 0 below the least count."""
-        reach, active = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        at = _slice(grams, self.slices) + (kind - 1) * self.slices
-        start, size, level = self.start[at], self.size[at], 0
-        while len(active):
-            for probe in range(PROBES):
-                spot = start[active] + _spots(grams[active], level, probe, size[active]).astype(np.int64)
-                active = active[(self.bits[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1 == 1]
-            reach[active] += 1
-            level += 1
-        return np.where(reach > 0, self.least * 2.0 ** (reach - 1), 0.0)
-
-    def score(self, words: np.ndarray, single: np.ndarray) -> np.ndarray:
+    def score(self, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
         """log10 probability of each token after the one before it.
 
-        ``single`` has the filter's counts of ``words``.  The first token follows
-        an end, as does the first of each later text in the same array."""
-        before = np.concatenate([self.count(WORD, HASHES.of([END])), single[:-1]])
-        pair = np.minimum(self.count(PAIR, pairs(words)), before)
-        # A count lies between two powers of two, and one that is missing below the least.
-        typical = np.where(single > 0, single * 2**0.5, (self.least - 1) / 2)
+        ``single`` and ``pair`` have the filter's counts of the tokens and of
+        their pairs with the token before.  The last token is an end, which the
+        first token follows, as does the first of each later text."""
+        before = np.roll(single, 1)
+        # From 2 on, a count lies between two powers of two.
+        typical = np.where(single > 1, single * 2**0.5, single)
         alone = np.minimum((typical + 1) / (self.total + self.distinct + 1), 1)
-        return np.log10((pair + self.prior * alone) / (before + self.prior))
+        return np.log10((np.minimum(pair, before) + self.prior * alone) / (before + self.prior))
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Counts of the frequent words among ``words``; 0 for all others."""
@@ -219,49 +225,31 @@ class GramModel:
         return np.where(self.words[at] == words, self.counts[at], 0)
 
 
-def least_within(sizes: dict[int, int], most: float, entries=lambda value, least: 1, start: int = 1, factor: int = 0) -> int:
-    """The lowest count from ``start`` so that entries of at least that count number at most ``most``."""
-    least = start
-    while sum(n * entries(value, least) for value, n in sizes.items() if value >= least) > most:
-        least = least * factor if factor else least + 1 if least < 4096 else least * 2
+def least_within(sizes: dict[int, int], most: int) -> int:
+    """The lowest count so that entries of at least that count number at most ``most``."""
+    least = 1
+    while sum(n for value, n in sizes.items() if value >= least) > most:
+        least = least + 1 if least < 4096 else least * 2
     return least
 
 
-def fit(texts: DataFrame) -> tuple[GramModel, DataFrame]:
-    """The model of ``texts`` (text), and the counts (word, n) of its rarer words."""
+def fit(texts: DataFrame) -> tuple[GramModel, DataFrame, DataFrame]:
+    """The model of ``texts`` (text), the counts (word, n) of its rarer words, and
+    the filter's segments (kind, slice, bits)."""
     packed, slices = gram_counts(texts)
-    sizes = count_sizes(packed)
-    both = {v: sizes[WORD].get(v, 0) + sizes[PAIR].get(v, 0) for v in {*sizes[WORD], *sizes[PAIR]}}
-    reach = lambda value, least: int(np.log2(value / least + 1e-12)) + 1
-    least = least_within(both, FILTER_BYTES * 8 / BITS_PER_ENTRY, reach, start=2, factor=2)
-    frequent = least_within(sizes[WORD], FREQUENT_WORDS)
+    sizes, total = count_sizes(packed)
+    frequent = least_within(sizes, FREQUENT_WORDS)
 
-    def shrink(batches):
+    def often(batches):
         for batch in batches:
-            for i, kind in enumerate(batch["kind"].to_pylist()):
-                row = batch.slice(i, 1)
-                grams, counts = _unpacked(row)
-                often = (counts >= frequent) & (kind == WORD)
-                bits = filter_segment(grams, counts.astype(np.int64), least)
-                yield pa.RecordBatch.from_arrays(
-                    [row["kind"], row["slice"], pa.array([bits.tobytes()], pa.binary()), pa.array([grams[often].tobytes()], pa.binary()), pa.array([counts[often].tobytes()], pa.binary())],
-                    ["kind", "slice", "bits", "grams", "counts"],
-                )
-
-    got = packed.mapInArrow(shrink, "kind int, slice int, bits binary, grams binary, counts binary").toArrow()
-    size, start, parts, bit = np.full(2 * slices, 64), np.zeros(2 * slices, np.int64), [bytes(8)], 64
-    for kind, number, bits in zip(*(got[c].to_pylist() for c in ("kind", "slice", "bits"))):
-        at = number + (kind - 1) * slices
-        start[at], size[at] = bit, 8 * len(bits)
-        parts.append(bits)
-        bit += 8 * len(bits)
-    words, counts = _unpacked(got)
+            grams, counts = _unpacked(batch)
+            held = counts >= frequent
+            yield _packed([(WORD, 0, grams[held], counts[held])])
+
+    words, counts = _unpacked(packed.where(F.col("kind") == WORD).select("grams", "counts").mapInArrow(often, PACKED).toArrow())
     order = np.argsort(words)
-    model = GramModel(
-        np.frombuffer(b"".join(parts), np.uint8), start, size, slices, least, sizes[0][0], sum(sizes[WORD].values()),
-        words[order], counts[order].astype(np.int64),
-    )
-    return model, word_rows(packed, frequent)
+    model = GramModel(slices, total, sum(sizes.values()), words[order], counts[order].astype(np.int64))
+    return model, word_rows(packed, frequent), packed.select("kind", "slice", "bits")
 
 
 # -- scoring ------------------------------------------------------------------
@@ -275,10 +263,10 @@ def score_block(m: GramModel, texts: list[np.ndarray]) -> list[tuple]:
     ends = np.cumsum([len(t) for t in texts])
     starts = np.concatenate([[0], ends[:-1]])
     different, back = np.unique(words, return_inverse=True)
-    counts, single = m.exact(different)[back], m.count(WORD, different)[back]
-    sums = [np.add.reduceat(x, starts) for x in (counts > 0, np.log10(counts + 1.0), m.score(words, single))]
+    counts = m.exact(different)[back]
+    known, log = (np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1.0)))
     rare = [words[a:b][counts[a:b] == 0].view(np.int64) for a, b in zip(starts, ends)]
-    return list(zip(ends - starts, sums[0].astype(np.int64), *sums[1:], rare))
+    return list(zip(ends - starts, known, log, rare))
 
 
 def _score(model) -> Column:
@@ -293,30 +281,100 @@ def _score(model) -> Column:
                 block, held = [], 0
         if block:
             rows += score_block(model.value, block)
-        n, known, log, total, rare = zip(*rows) if rows else ((),) * 5
+        n, known, log, rare = zip(*rows) if rows else ((),) * 4
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(log, pa.float64()), pa.array(total, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-            ["n_tokens", "n_known", "known_log", "score", "rare"],
+            [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(log, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+            ["n_tokens", "n_known", "known_log", "rare"],
         )
 
     return score.asNondeterministic()
 
 
-def score_texts(docs: DataFrame, model: GramModel, rare: DataFrame) -> DataFrame:
+def _asked(rows: list[tuple[int, int, int, bytes, bytes]]) -> pa.RecordBatch:
+    kinds = {"block": pa.int64(), "kind": pa.int32(), "slice": pa.int32(), "data": pa.binary(), "places": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], list(kinds))
+
+
+def _ask(block: int, keys: list[int], texts: list[np.ndarray], slices: int) -> Iterator[pa.RecordBatch]:
+    """The texts, as places in their sorted words, and their different grams by hash range."""
+    words = np.concatenate(texts)
+    different, back = np.unique(words, return_inverse=True)
+    head = np.array([len(keys), *keys, *np.cumsum([len(t) for t in texts])], np.int64)
+    # Bytes of the same rank stand together, as the high ones are mostly zero.
+    places = zlib.compress(back.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    yield _asked([(block, TEXTS, block % slices, head.tobytes() + different.tobytes(), places)])
+    for kind, grams in ((WORD, different), (PAIR, np.unique(pairs(words)))):
+        ends = np.searchsorted(_slice(grams, slices), np.arange(slices + 1))
+        yield _asked([(block, kind, s, grams[a:b].tobytes(), b"") for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b])
+
+
+def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+    """``asked`` with a byte for each gram: how many powers of two its count reaches."""
+    if not len(asked) or asked["kind"][0].as_py() == TEXTS:
+        return asked
+    data = asked["data"].to_pylist()
+    if len(segment):
+        bits = np.frombuffer(segment["bits"][0].as_py(), np.uint8)
+        data = [filter_levels(bits, np.frombuffer(d, np.uint64)).astype(np.uint8).tobytes() for d in data]
+    else:
+        data = [bytes(len(d) // 8) for d in data]
+    return asked.set_column(asked.schema.get_field_index("data"), "data", pa.array(data, pa.binary()))
+
+
+def pair_scores(texts: DataFrame, model: GramModel, segments: DataFrame) -> DataFrame:
+    """key and score of each text (key, text)."""
+    slices = model.slices
+    light = GramModel(slices, model.total, model.distinct, model.words[:0], model.counts[:0], model.prior)
+
+    def ask(batches):
+        block, keys, found, held = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in batches:
+            for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
+                keys.append(key)
+                found.append(tokens(text))
+                held += len(found[-1])
+                if held > ASKED_TOKENS:
+                    yield from _ask(block, keys, found, slices)
+                    block, keys, found, held = block + 1, [], [], 0
+        if keys:
+            yield from _ask(block, keys, found, slices)
+
+    def score(block: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(block[c].to_pylist() for c in ("kind", "slice", "data", "places"))), key=lambda r: r[:2])
+        (_, _, data, places), answers = rows[0], rows[1:]
+        head = np.frombuffer(data, np.int64)
+        n = int(head[0])
+        keys, ends, different = head[1 : n + 1], head[n + 1 : 2 * n + 1], head[2 * n + 1 :].view(np.uint64)
+        back = np.ascontiguousarray(np.frombuffer(zlib.decompress(places), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        # Hash ranges follow each other as sorted grams do.
+        reach = [np.frombuffer(b"".join(r[2] for r in answers if r[0] == kind), np.uint8) for kind in (WORD, PAIR)]
+        single, pair = map(level_counts, reach)
+        at = np.unique(pairs(different[back]), return_inverse=True)[1]
+        scores = np.add.reduceat(light.score(single[back], pair[at]), np.concatenate([[0], ends[:-1]]))
+        return pa.table({"key": keys, "score": scores})
+
+    asked = texts.select("key", "text").mapInArrow(ask, ASKED).groupBy("kind", "slice")
+    answered = asked.cogroup(segments.groupBy("kind", "slice")).applyInArrow(_answer, ASKED)
+    return answered.groupBy("block").applyInArrow(score, "key bigint, score double").dropDuplicates(["key"])
+
+
+def score_texts(docs: DataFrame, model: GramModel, rare: DataFrame, segments: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of each row.
 
     ``base_score`` is the add-one word model with exact counts, ``score`` the
     pair model's log10 probability.  A null or empty text is its end token."""
     small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _score(shared)(F.col("text")).alias("s"))
-    rows = stored(rows.select("doc_id", "row", "s.*"), "scores")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    scores = pair_scores(docs.select(key, "text"), model, segments)
+    rows = docs.select("doc_id", key, F.monotonically_increasing_id().alias("row"), _score(shared)(F.col("text")).alias("s"))
+    rows = stored(rows.select("doc_id", "key", "row", "s.*"), "scores")
     seen = rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     found = seen.join(rare, "word").groupBy("row").agg(
         F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more_log")
     )
     log = F.col("known_log") + F.coalesce("more_log", F.lit(0.0))
-    return rows.join(found, "row", "left").select(
+    return rows.join(found, "row", "left").join(scores, "key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -42,11 +42,21 @@ def test_filter_reads_back_powers_of_two():
     grams = np.unique(rnd.integers(0, 2**63, 20_000).astype(np.uint64))
     counts = rnd.integers(1, 3000, len(grams))
     bits = lm.filter_segment(grams, counts, 2)
-    model = lm.GramModel(bits, np.array([0, 0]), np.array([8 * len(bits)] * 2), 1, 2, 10, 10, grams[:0], counts[:0])
     want = np.where(counts < 2, 0, 2.0 ** np.floor(np.log2(counts)))
-    got = model.count(lm.WORD, grams)
+    got = lm.level_counts(lm.filter_levels(bits, grams), 2)
     assert (got >= want).all() and (got == want).mean() > 0.97
-    assert (model.count(lm.WORD, lm.mix(grams)) == 0).mean() > 0.97
+    assert (lm.filter_levels(bits, lm.mix(grams)) == 0).mean() > 0.97
+
+
+def test_filter_grows_in_segments_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SLICE_BYTES", 5000)
+    found = []
+    for n in (1000, 10_000):
+        texts = [(" ".join(f"w{i}" for i in range(k, k + 100)),) for k in range(0, n, 100)] * 2
+        rows = lm.fit(spark.createDataFrame(texts, "text string"))[2].collect()
+        found.append((len(rows), max(len(r.bits) for r in rows), sum(len(r.bits) for r in rows)))
+    (few, small, all_small), (many, large, all_large) = found
+    assert many > 5 * few and large < 2 * small and all_large > 8 * all_small
 
 
 def test_bounds_raise_the_least_count():
