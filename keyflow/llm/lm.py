@@ -100,8 +100,6 @@ def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
         grams, counts = grams[order], counts[order]
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         grams, counts = grams[starts], np.add.reduceat(counts, starts)
-        if kind == PAIR:
-            grams, counts = grams[counts > 1], counts[counts > 1]
         segment = _packed([(kind, number, grams, counts) if kind == WORD else (kind, number, grams[:0], counts[:0])])
         bits = pa.array([filter_segment(grams, counts.astype(np.int64), 1).tobytes()], pa.binary())
         return pa.Table.from_batches([segment]).append_column("bits", bits)

@@ -59,6 +59,25 @@ def test_filter_grows_in_segments_of_one_size(spark, monkeypatch):
     assert many > 5 * few and large < 2 * small and all_large > 8 * all_small
 
 
+@pytest.mark.parametrize("asked", [5, lm.ASKED_TOKENS])
+def test_every_pair_reaches_the_score(spark, monkeypatch, asked):
+    # Made-up words; each pair in the texts occurs once.
+    monkeypatch.setattr(lm, "ASKED_TOKENS", asked)
+    monkeypatch.setattr(lm, "SLICE_BYTES", 200)
+    texts = [" ".join(f"w{(i * step) % 101}" for i in range(1, 101)) for step in (1, 2, 3)]
+    fitted = lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = [(0, "w10 w11"), (1, "w11 w10"), (2, "w10 w12"), (3, None), (3, None)]
+    got = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), *fitted).collect()
+    n, v = 303, 101
+    power = lambda c: 2 ** int(math.log2(c)) if c else 0
+    share = lambda c: ((power(c) * 2**0.5 if c > 1 else c) + 1) / (n + v + 1)
+    log = lambda pair, before, c: math.log10((pair + 300 * share(c)) / (power(before) + 300))
+    ends = lambda seen: log(0, 3, 3) + log(seen, 3, 3) + log(0, 3, 3)
+    want = {0: ends(1), 1: ends(0), 2: ends(1), 3: log(0, 3, 3)}
+    assert len(got) == 5
+    assert all(r.score == pytest.approx(want[r.doc_id]) for r in got)
+
+
 def test_bounds_raise_the_least_count():
     assert lm.least_within({1: 100, 2: 10, 3: 5}, 15) == 2
     assert lm.least_within({1: 100, 5000: 10}, 5) > 5000
