@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of tables (documents, pages, labels)."""
+"""Ready-to-run jobs over a folder of tables (documents, pages, labels, embeddings, benchmark)."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import bpe, exact, language, lm, near, packing, passages, quality, urls, warc
+from keyflow.llm import bpe, clusters, exact, language, lm, mixing, near, packing, passages, quality, search, urls, warc
 from keyflow.llm.common import table
 
 #: Hosts and paths that are always blocked or always allowed.
@@ -75,3 +75,18 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document with a word-level BPE vocabulary."""
     return bpe.token_digests(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json", tokenizers))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids."""
+    return clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents so that their sources meet target shares."""
+    return mixing.mix_documents(table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
