@@ -14,38 +14,34 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyflow import jobs, streaming_jobs
 
-BATCH_JOBS = (
-    "correlate_and_enrich", "correlated_pairs", "windowed_join", "stream_table_join", "table_changelog",
-    "running_length", "reduce_by_key", "trimmed_lengths", "primary_app", "filter_and_normalize",
-    "stream_filter", "stream_map_upper", "stream_tap_audit", "stage_record_counts", "read_topic_records",
-    "sink_round_trip", "decode_wire_records", "route_by_topic", "latest_event_per_key", "table_snapshot",
-    "table_snapshot_as_of", "table_changelog_source", "filtered_table_changelog", "filtered_table_snapshot",
-    "key_activity_profile", "partition_offset_summary", "key_partition_violations",
-    "late_arrivals_by_partition", "join_fanout_by_key", "hot_keys", "live_key_estimate",
-    "wire_decode_errors", "catalog_conformance", "enrichment_miss_reasons", "table_version_history",
-    "key_variants", "trace_input_records",
-)
-CONTINUOUS_JOBS = (
-    "table_changelog_stream", "running_length_stream", "table_snapshot_stream", "materialize_table",
-    "materialize_length_totals", "filter_and_normalize_stream", "mirror_topics",
-    "decode_wire_records_stream", "route_by_topic_stream", "windowed_join_stream",
-    "stream_table_join_stream", "correlate_and_enrich_stream", "correlate_and_enrich_low_latency",
-    "audit_outputs", "primary_app_stream", "live_key_state",
-)
-
-
-def job(name: str):
+def jobs_of(module) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of a module: its functions of a session and a folder of tables
+    that return a DataFrame and need nothing else."""
+    found = {}
+    for name, fn in vars(module).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+            continue
+        signature = inspect.signature(fn)
+        needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+        if needed == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+            found[name] = fn
+    return found
+
+
+JOBS = jobs_of(jobs) | jobs_of(streaming_jobs)
+
+
+def job(name: str) -> Callable[..., DataFrame]:
     """The job function called ``name``."""
-    if name in BATCH_JOBS:
-        return getattr(jobs, name)
-    if name in CONTINUOUS_JOBS:
-        return getattr(streaming_jobs, name)
-    raise SystemExit(f"unknown job {name!r}; choose one of: {', '.join(BATCH_JOBS + CONTINUOUS_JOBS)}")
+    if name not in JOBS:
+        raise SystemExit(f"unknown job {name!r}; choose one of: {', '.join(JOBS)}")
+    return JOBS[name]
 
 
 def parameter(text: str) -> tuple[str, str]:

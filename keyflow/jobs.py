@@ -19,18 +19,21 @@ from keyflow.operators.aggregates import running_reduce
 from keyflow.operators.joins import windowed_join as join_within_window
 from keyflow.operators.streams import keep_containing, map_values
 from keyflow.operators.tables import changelog, snapshot, snapshot_as_of
-from keyflow.plans import lanes, primary, topic_health
+from keyflow.plans import lanes, output_lag, primary, topic_health
 from keyflow.session import new_run_dir, table_path
 from keyflow.sources.sinks import (
     OUTPUT_SCHEMA,
     POSITIONED_SCHEMA,
+    as_sink_rows,
     count_by_topic,
+    from_sink_rows,
     publish,
     read_published,
     route_by_topic as write_routed,
 )
 from keyflow.sources.topics import INPUT_TOPICS, distinct_records, read_topic
 from keyflow.sources.wire import WIRE_RECORD_ID, decode_wire, read_wire
+from keyflow.streaming.ledger import Ledger
 
 # Default time for the as-of snapshot job: 2024-03-15T00:00:00Z.
 DEFAULT_AS_OF_MS = 1_710_460_800_000
@@ -272,86 +275,80 @@ STAGES = (
 )
 
 
-def run_primary_app(spark: SparkSession, tables_dir: str, run_dir: str, observe: bool = False):
-    """Run the primary application once: compute and write output-a, output-b
-    and output-c under ``run_dir``.
+def run_primary_app(spark: SparkSession, tables_dir: str, run_dir: str, observe: bool = False) -> dict[str, Ledger]:
+    """Compute and write output-a, output-b and output-c under ``run_dir``.
 
-    With ``observe`` every labelled stage carries a Spark observation that
-    counts its records while the outputs are written; the counts are returned
-    by stage label (otherwise an empty dict).
+    Every output has a ledger and counts as written from its one commit on.  Called
+    again with the ``run_dir`` of a run that was stopped, only outputs without a
+    commit are computed.  Returns the ledgers.
+
+    With ``observe`` every labelled stage carries a Spark observation that counts
+    its records while the outputs are written; the commits keep the counts.
     """
-    a = topic(spark, tables_dir, "input_a")
-    b = topic(spark, tables_dir, "input_b")
-    c = topic(spark, tables_dir, "input_c")
-    d = topic(spark, tables_dir, "input_d")
-    e = topic(spark, tables_dir, "input_e")
-    observations: dict[str, Observation] = {}
-
-    def counted(df: DataFrame, stage: str) -> DataFrame:
+    a, b, c, d, e = (topic(spark, tables_dir, f"input_{t}") for t in "abcde")
+
+    def output_a(counted) -> DataFrame:
+        if not observe:
+            return primary.correlate_and_enrich(a, b, c)
+        lanes = [
+            counted(primary.normalized_lane(counted(distinct_records(df), STAGES[i])), STAGES[i + 1]).where(F.col("key").isNotNull())
+            for df, i in ((a, 0), (b, 2))
+        ]
+        pairs = primary.pair_rows(join_within_window(*lanes, distinct=False))
+        return counted(primary.enrich_pairs(pairs.checkpoint(), c), STAGES[4])
+
+    def output_b(counted) -> DataFrame:
+        return counted(primary.table_changelog(d), STAGES[5])
+
+    def output_c(counted) -> DataFrame:
         if not observe:
-            return df
-        obs = Observation(f"stage_{len(observations)}")
-        observations[stage] = obs
-        return df.observe(obs, F.count(F.lit(1)).alias("records"))
-
-    if observe:
-        lane_a = counted(primary.normalized_lane(counted(distinct_records(a), STAGES[0])), STAGES[1])
-        lane_b = counted(primary.normalized_lane(counted(distinct_records(b), STAGES[2])), STAGES[3])
-        pairs = join_within_window(lane_a.where(F.col("key").isNotNull()), lane_b.where(F.col("key").isNotNull()), distinct=False)
-        pairs = pairs.select(
-            "a_partition", "a_offset", "b_partition", "b_offset", "key",
-            F.concat("a_value", "b_value").alias("value"),
-            F.greatest("a_ts_ms", "b_ts_ms").alias("ts_ms"),
-        )
-        out_a = primary.enrich_pairs(pairs.checkpoint(), c)
-        e_recs = counted(distinct_records(e), STAGES[6])
-        lengths = e_recs.select("partition", "offset", "ts", "key", trimmed_utf16_length("value").alias("n"))
+            return primary.running_length(e)
+        lengths = counted(distinct_records(e), STAGES[6]).select("partition", "offset", "ts", "key", trimmed_utf16_length("value").alias("n"))
         running = running_reduce(lengths, "n", distinct=False)
-        out_c = running.select("key", wrap_int32("total").cast("string").alias("value"), "ts_ms")
-    else:
-        out_a = primary.correlate_and_enrich(a, b, c)
-        out_c = primary.running_length(e).select("key", "value", "ts_ms")
-    out_b = primary.table_changelog(d).select("key", "value", "ts_ms")
-
-    outputs = {
-        "output-a": counted(out_a, STAGES[4]),
-        "output-b": counted(out_b, STAGES[5]),
-        "output-c": counted(out_c, STAGES[7]),
-    }
+        return counted(running.select("key", wrap_int32("total").cast("string").alias("value"), "ts_ms"), STAGES[7])
+
+    def write(name: str, build) -> Ledger:
+        ledger, observations = Ledger(spark, f"{run_dir}/{name}"), {}
+
+        def counted(df: DataFrame, stage: str) -> DataFrame:
+            if not observe:
+                return df
+            observations[stage] = Observation(f"stage_{STAGES.index(stage)}")
+            return df.observe(observations[stage], F.count(F.lit(1)).alias("records"))
+
+        if ledger.batch_id < 0:
+            ledger.begin(0)
+            ledger.add("output", as_sink_rows(build(counted), OUTPUT_SCHEMA))
+            ledger.numbers = {stage: o.get["records"] for stage, o in observations.items()}
+            ledger.commit()
+        return ledger
+
     # The three parts share nothing, so their jobs are submitted together and
     # the scheduler interleaves their tasks.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(publish, df, f"{run_dir}/{name}", OUTPUT_SCHEMA) for name, df in outputs.items()]
-        for f in done:
-            f.result()
-    return {stage: obs.get.get("records", 0) for stage, obs in observations.items()}
-
+    parts = {"output-a": output_a, "output-b": output_b, "output-c": output_c}
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        done = {name: pool.submit(write, name, build) for name, build in parts.items()}
+        return {name: f.result() for name, f in done.items()}
 
-def read_outputs(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The three output topics of a primary application run, labelled."""
-    frames = [
-        read_published(spark, f"{run_dir}/{name}", OUTPUT_SCHEMA).select(
-            F.lit(name).alias("topic"), "key", "value", "ts_ms"
-        )
-        for name in ("output-a", "output-b", "output-c")
-    ]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
+def primary_app(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the primary application and return its three outputs, labelled by topic.
 
-def primary_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the primary application and return its three outputs."""
-    run = new_run_dir(spark, "primary_app")
-    run_primary_app(spark, tables_dir, run)
-    return read_outputs(spark, run)
+    A run that was stopped goes on when it is called with the same ``run_dir``."""
+    outputs = run_primary_app(spark, tables_dir, run_dir or new_run_dir(spark, "primary_app"))
+    a, b, c = (
+        from_sink_rows(ledger.read("output", OUTPUT_SCHEMA)).select(F.lit(name).alias("topic"), "key", "value", "ts_ms")
+        for name, ledger in outputs.items()
+    )
+    return a.unionByName(b).unionByName(c)
 
 
 def stage_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records through each labelled stage, counted by observations while the
     primary application writes its outputs."""
-    run = new_run_dir(spark, "stage_record_counts")
-    counts = run_primary_app(spark, tables_dir, run, observe=True)
-    rows = [(stage, int(counts.get(stage, 0))) for stage in STAGES]
-    return spark.createDataFrame(rows, "stage string, records bigint")
+    outputs = run_primary_app(spark, tables_dir, new_run_dir(spark, "stage_record_counts"), observe=True)
+    counts = {stage: n for ledger in outputs.values() for stage, n in ledger.numbers.items()}
+    return spark.createDataFrame([(stage, counts[stage]) for stage in STAGES], "stage string, records bigint")
 
 
 # ---------------------------------------------------------------- topic health
@@ -398,6 +395,13 @@ def catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.catalog_conformance(catalog, input_topics(spark, tables_dir))
 
 
+def output_topic_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per output topic and partition, how far the published records' event time
+    trails that of their inputs; the pairs are written to an intermediate folder."""
+    topics = input_topics(spark, tables_dir)
+    return output_lag.output_topic_lag(topics, correlated_pairs(spark, tables_dir))
+
+
 def enrichment_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per correlated pair of the flagship job, why it was or was not
     enriched with table C's value; the pairs are written to an intermediate

@@ -63,7 +63,11 @@ def correlated_pairs(
     then B, time = the later of the two."""
     lane_a = normalized_lane(stream_a.where(F.col("key").isNotNull()), needle)
     lane_b = normalized_lane(stream_b.where(F.col("key").isNotNull()), needle)
-    pairs = windowed_join(lane_a, lane_b, within_ms=within_ms, bucket_ms=bucket_ms)
+    return pair_rows(windowed_join(lane_a, lane_b, within_ms=within_ms, bucket_ms=bucket_ms))
+
+
+def pair_rows(pairs: DataFrame) -> DataFrame:
+    """Joined A and B records as one row per pair: value = A then B, time = the later."""
     return pairs.select(
         "a_partition",
         "a_offset",

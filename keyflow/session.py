@@ -48,40 +48,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the exported table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``keyflow`` importable in Python workers, as ``--py-files`` does.
-
-    Only the stateful streaming operators run keyflow code inside Python
-    workers.  When the shared folder is on this machine's file system (local
-    runs), the package is zipped into it once per application and added with
-    ``addPyFile``.  On a cluster, whose shared folder is remote, ship the
-    package with ``--py-files`` when submitting; nothing is staged locally."""
-    import os
-    import zipfile
-
-    import keyflow
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    target = new_run_dir(spark, "package")
-    if "://" in target and not target.startswith("file:"):
-        _SHIPPED.add(app)
-        return
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    root = os.path.dirname(os.path.abspath(keyflow.__file__))
-    archive = f"{local}/keyflow.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(root):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -31,10 +31,11 @@ def route_by_topic(df: DataFrame, root: str, topic: str = "topic", mode: str = "
     """Write each record under the folder of the topic it names.
 
     ``partitionBy`` gives one ``topic=<name>`` folder per topic; readers that
-    filter on the topic prune the others.  No shuffle is needed: every task
-    writes its own rows to whichever topic folders they name.
+    filter on the topic prune the others.  Rows are first gathered by topic, where
+    Spark splits a large topic over several tasks and joins small ones in one, so
+    the number of files follows the data and not tasks times topics.
     """
-    df.write.mode(mode).partitionBy(topic).parquet(root)
+    df.hint("rebalance", topic).write.mode(mode).partitionBy(topic).parquet(root)
 
 
 def topic_folder(root: str, name: str) -> str:

@@ -1,5 +1,5 @@
-"""Streaming dataflows: the batch plans on streaming inputs, plus the
-stream-only pieces (watermarked windowed join, stateful as-of lookup).
+"""Streaming dataflows that Spark's own streaming operators express: the batch
+plans on streaming inputs, and the watermarked windowed join.
 
 Each function takes streaming DataFrames and returns a streaming DataFrame;
 ``keyflow.streaming_jobs`` attaches sources, sinks and checkpoints.
@@ -16,7 +16,6 @@ from keyflow.operators.tables import changelog, latest_per_key
 from keyflow.plans import primary
 from keyflow.sources.topics import distinct_records
 from keyflow.sources.wire import WIRE_RECORD_ID, decode_wire
-from keyflow.streaming.asof import asof_stream
 
 # Lateness bound of the windowed join: twice the window plus the grace
 # period, the time a partner stays available for a late record.
@@ -64,28 +63,6 @@ def length_totals(stream_e: DataFrame) -> DataFrame:
     )
 
 
-def key_state(table_c: DataFrame, table_d: DataFrame, stream_e: DataFrame) -> DataFrame:
-    """Per key the current values of tables C and D and the total of E (update
-    mode): ``key, c_value, d_value, e_total``, each null where there is none.
-
-    One aggregate over the three topics, so their order of arrival does not
-    matter.  Only E needs its copies dropped; a table's latest record is the same
-    with and without them."""
-    position = F.struct("offset", "partition", "value")
-    nothing = F.lit(None).cast("struct<offset:bigint,partition:int,value:string>")
-
-    def part(df: DataFrame, name: str) -> DataFrame:
-        tables = [(position if c == name else nothing).alias(c) for c in ("c", "d")]
-        n = trimmed_utf16_length("value") if name == "e" else F.lit(None)
-        return df.where(F.col("key").isNotNull()).select("key", *tables, n.cast("long").alias("n"))
-
-    rows = part(table_c, "c").unionByName(part(table_d, "d")).unionByName(part(distinct_records(stream_e), "e"))
-    state = rows.groupBy("key").agg(F.max("c").alias("c"), F.max("d").alias("d"), F.sum("n").alias("n"))
-    return state.select(
-        "key", F.col("c.value").alias("c_value"), F.col("d.value").alias("d_value"), wrap_int32("n").alias("e_total")
-    )
-
-
 def mirror(records: DataFrame) -> DataFrame:
     """Copy of a topic, one row per record, text unchanged."""
     return distinct_records(records).select("partition", "offset", "key", "value", "ts")
@@ -158,66 +135,3 @@ def windowed_pairs(
         ts_ms.alias("ts_ms"),
         F.timestamp_millis(ts_ms).alias("ts"),
     )
-
-
-PAIR_PAYLOAD = ["a_partition", "a_offset", "b_partition", "b_offset", "value", "ts_ms"]
-
-
-def enrich_stream(
-    pairs: DataFrame,
-    table_c: DataFrame,
-    delay_ms: int | None = None,
-    buffered: bool = True,
-    needle: str = "1",
-    hot_keys: list[str] | tuple[str, ...] = (),
-) -> DataFrame:
-    """As-of lookup of pair events in the filtered table C:
-    ``key, value, ts_ms`` with C's value appended.
-
-    Buffered mode watermarks the pairs and the table separately, before the
-    union, so the slower input cannot make the faster one late."""
-    delay = lateness_bound_ms() if delay_ms is None else delay_ms
-    versions = primary.enrichment_table(table_c)
-    if buffered:
-        pairs = pairs.withWatermark("ts", _interval(delay))
-        versions = versions.withWatermark("ts", _interval(delay))
-    hits = asof_stream(pairs, versions, "ts_ms", PAIR_PAYLOAD, buffered=buffered, hot_keys=hot_keys)
-    return enriched_pair_rows(hits)
-
-
-def enriched_pair_rows(hits: DataFrame) -> DataFrame:
-    """Lookup results of pair events as output-a rows: ``key, value, ts_ms``."""
-    schema = "a_partition int, a_offset long, b_partition int, b_offset long, value string, ts_ms long"
-    parsed = hits.select("key", F.from_json("payload", schema).alias("p"), "table_value")
-    return parsed.select(
-        "key", F.concat("p.value", "table_value").alias("value"), F.col("p.ts_ms").alias("ts_ms")
-    )
-
-
-def lookup_stream(
-    events: DataFrame,
-    table: DataFrame,
-    delay_ms: int | None = None,
-    hot_keys: list[str] | tuple[str, ...] = (),
-) -> DataFrame:
-    """Buffered as-of enrichment of events (non-null key and value) with a
-    table: ``partition, offset, key, value, ts_ms``."""
-    delay = lateness_bound_ms() if delay_ms is None else delay_ms
-    ev = watermarked(events.where(F.col("key").isNotNull() & F.col("value").isNotNull()), delay)
-    ev = ev.withColumn("ts_ms", epoch_millis("ts"))
-    versions = changelog(table).withWatermark("ts", _interval(delay))
-    hits = asof_stream(
-        ev, versions, "ts_ms", ["partition", "offset", "value", "ts_ms"], buffered=True, hot_keys=hot_keys
-    )
-    return enriched_event_rows(hits)
-
-
-def enriched_event_rows(hits: DataFrame) -> DataFrame:
-    """Lookup results of record events: ``partition, offset, key, value, ts_ms``."""
-    parsed = hits.select(
-        "key", F.from_json("payload", "partition int, offset long, value string, ts_ms long").alias("p"),
-        "table_value",
-    )
-    return parsed.select(
-        "p.partition", "p.offset", "key", F.concat("p.value", "table_value").alias("value"), "p.ts_ms"
-    )

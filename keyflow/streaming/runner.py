@@ -85,6 +85,27 @@ def start_append(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_batches(
+    df: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
+    output_mode: str = "append",
+    available_now: bool = True,
+    interval: str = "30 seconds",
+) -> StreamingQuery:
+    """Call ``write_batch(rows, batch_id)`` for every micro-batch.
+
+    A micro-batch replayed after a failure comes with the same id and rows."""
+    writer = (
+        df.writeStream.outputMode(output_mode)
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .queryName(unique_name(name))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_changes(
     df: DataFrame,
     root: str,
@@ -109,13 +130,7 @@ def start_changes(
         if after_batch is not None:
             after_batch()
 
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .queryName(unique_name(name))
-    )
-    return _trigger(writer, available_now, interval).start()
+    return start_batches(df, write_batch, checkpoint, name, output_mode, available_now, interval)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -153,15 +168,3 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
-
-
-def observed_counts(queries: list[StreamingQuery] | tuple[StreamingQuery, ...], field: str = "records") -> dict[str, int]:
-    """Sum each named ``observe`` metric over the micro-batches the queries'
-    progress reports still hold (Spark keeps the most recent ones; a
-    long-running application would add a ``StreamingQueryListener``)."""
-    totals: dict[str, int] = {}
-    for q in queries:
-        for progress in q.recentProgress:
-            for name, row in (progress["observedMetrics"] or {}).items():
-                totals[name] = totals.get(name, 0) + int(row[field] or 0)
-    return totals

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -24,27 +24,33 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from keyflow.functions.text import audit_line
+from keyflow.functions.text import audit_line, epoch_millis, wrap_int32
+from keyflow.operators.tables import changelog, latest_per_key
 from keyflow.plans import primary
-from keyflow.jobs import read_outputs, run_primary_app, topic
-from keyflow.plans.lanes import lane_output
-from keyflow.streaming.running import running_length_records
-from keyflow.session import new_run_dir, ship_package
-from keyflow.sources.sinks import (
-    OUTPUT_SCHEMA,
-    POSITIONED_SCHEMA,
-    as_sink_rows,
-    count_by_topic,
-    publish,
-    read_published,
-)
-from keyflow.sources.topics import RECORD_SCHEMA
-from keyflow.sources.wire import WIRE_SCHEMA
+from keyflow.jobs import STAGES, run_primary_app
+from keyflow.session import new_run_dir
+from keyflow.sources.sinks import OUTPUT_SCHEMA, count_by_topic
+from keyflow.sources.topics import RECORD_SCHEMA, with_ts_ms
+from keyflow.sources.wire import WIRE_SCHEMA, decode_wire
 from keyflow.streaming import flows
-from keyflow.streaming.asof import drain_pending
+from keyflow.streaming.incremental import (
+    PAIR_ID,
+    RECORD_ID,
+    TOTALS_SCHEMA,
+    hold_back,
+    labelled,
+    latest_change,
+    lookup_changes,
+    new_lengths,
+    new_pairs,
+    of_topic,
+    running_totals,
+    standing_answers,
+    sum_lengths,
+)
+from keyflow.streaming.ledger import Ledger, first_deliveries, start_steps
 from keyflow.streaming.runner import (
     finish,
-    observed_counts,
     latest_changes,
     start_append,
     start_changes,
@@ -75,17 +81,21 @@ def topic_stream(
     return stream_table(spark, tables_dir, table, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def _start(spark: SparkSession, job: str, run_dir: str | None = None, python_state: bool = False) -> str:
+def _start(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
     """Prepare a job; returns ``run_dir``, or a fresh folder where it is None."""
     use_rocksdb_state(spark)
-    if python_state:
-        ship_package(spark)
     return run_dir.rstrip("/") if run_dir else new_run_dir(spark, job)
 
 
-def _append_and_read(spark, df: DataFrame, run: str, name: str, schema: StructType) -> DataFrame:
-    finish(start_append(as_sink_rows(df, schema), f"{run}/{name}", f"{run}/checkpoints/{name}", name))
-    return read_published(spark, f"{run}/{name}", schema)
+PUBLISHED = "partition int, offset bigint, key string, value string, ts_ms bigint"
+
+
+def _start_publishing(stream: DataFrame, build: Callable[[DataFrame], DataFrame], run: str, name: str) -> tuple[StreamingQuery, Ledger]:
+    """Start to publish what ``build`` makes of every record once, as the ledger's
+    table ``output``.  The stream has a topic, partition and offset."""
+    ledger = Ledger(stream.sparkSession, f"{run}/{name}")
+    step = lambda ledger, rows: ledger.add("output", build(first_deliveries(ledger, rows)))
+    return start_steps(stream, ledger, step, f"{run}/checkpoints/{name}", name), ledger
 
 
 # ---------------------------------------------------------------- changelogs and tables
@@ -94,8 +104,10 @@ def _append_and_read(spark, df: DataFrame, run: str, name: str, schema: StructTy
 def table_changelog_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Table D's upper-cased changes appended to output-b as they arrive."""
     run = _start(spark, "table_changelog_stream", run_dir)
-    changes = flows.table_changes(topic_stream(spark, tables_dir, "input_d"))
-    return _append_and_read(spark, changes, run, "output-b", POSITIONED_SCHEMA)
+    stream = labelled({"input_d": topic_stream(spark, tables_dir, "input_d")})
+    query, output = _start_publishing(stream, primary.table_changelog, run, "output-b")
+    finish(query)
+    return output.read("output", PUBLISHED)
 
 
 def table_snapshot_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -107,32 +119,80 @@ def table_snapshot_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return latest_changes(spark, f"{run}/changes", latest.schema)
 
 
-def live_view(
-    spark: SparkSession, changes: DataFrame, run: str, name: str, shown: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Follow an updating stream and keep view ``name`` on its current rows.
+#: What a table keeps of its log: each key's last record, deletes included.
+LATEST_SCHEMA = "key string, offset bigint, partition int, value string, ts timestamp"
+#: The application's live tables: the topic each follows and its schema.
+LIVE_TABLES = {
+    "ktable-C-store": ("input_c", LATEST_SCHEMA),
+    "ktable-D-store": ("input_d", LATEST_SCHEMA),
+    "reducer-E-store": ("input_e", TOTALS_SCHEMA),
+}
+
+
+def _combined(store: str):
+    return sum_lengths if LIVE_TABLES[store][1] == TOTALS_SCHEMA else latest_per_key
 
-    ``shown`` turns the last row of each key into what the view shows.  The view
-    is replaced after every micro-batch, so whoever queries it while the job runs
-    sees the newest values."""
-    root = f"{run}/changes"
 
-    def refresh() -> None:
-        shown(latest_changes(spark, root, changes.schema)).createOrReplaceTempView(name)
+def live_table(ledger: Ledger, store: str) -> DataFrame:
+    """A live table as of the last micro-batch, one row per key; deletes included."""
+    return _combined(store)(ledger.read(store, LIVE_TABLES[store][1]))
 
-    finish(start_changes(changes, root, f"{run}/checkpoints/changes", name, after_batch=refresh))
-    refresh()
+
+def _as_values(store: str, rows: DataFrame) -> DataFrame:
+    """Live rows of a table as ``key, value, ts_ms, offset``."""
+    if _combined(store) is sum_lengths:
+        return rows.select("key", wrap_int32("total").cast("string").alias("value"), "ts_ms", "offset")
+    return rows.where(F.col("value").isNotNull()).select("key", "value", epoch_millis("ts").alias("ts_ms"), "offset")
+
+
+def follow_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    run: str,
+    stores: tuple[str, ...],
+    refresh: Callable[[Ledger], None],
+    max_files_per_trigger: int | None = None,
+) -> Ledger:
+    """Keep live tables up to date until the available input is read.
+
+    A micro-batch adds one row for each key it touches, and the ledger merges such
+    rows as they add up, so reading a table costs as much as it has keys.
+    ``refresh`` is called after every micro-batch."""
+    ledger = Ledger(spark, f"{run}/tables")
+
+    def step(ledger: Ledger, rows: DataFrame) -> None:
+        for store in stores:
+            new = of_topic(rows, LIVE_TABLES[store][0])
+            if _combined(store) is sum_lengths:
+                new = new_lengths(first_deliveries(ledger, new.withColumn("topic", F.lit(store))))
+            else:
+                new = latest_per_key(changelog(new))
+            ledger.add(store, new, _combined(store))
+
+    topics = {table: topic_stream(spark, tables_dir, table, max_files_per_trigger) for table in (LIVE_TABLES[s][0] for s in stores)}
+    finish(start_steps(labelled(topics), ledger, step, f"{run}/checkpoints/tables", "live_tables", after_batch=lambda: refresh(ledger)))
+    refresh(ledger)
+    return ledger
+
+
+def _live_view(spark: SparkSession, tables_dir: str, job: str, stores, name: str, run_dir: str | None, shown, **options) -> DataFrame:
+    """Follow tables and keep view ``name`` on what ``shown`` makes of the ledger.
+
+    The view is replaced after every micro-batch, so whoever queries it while the
+    job runs sees the newest values."""
+    run = _start(spark, job, run_dir)
+    follow_tables(spark, tables_dir, run, stores, lambda ledger: shown(ledger).createOrReplaceTempView(name), **options)
     return spark.table(name)
 
 
 def materialize_table(
-    spark: SparkSession, tables_dir: str, name: str = "table_d_current", run_dir: str | None = None
+    spark: SparkSession, tables_dir: str, name: str = "table_d_current", run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep table D's current values in a changes folder, one overwritten
-    folder per micro-batch, and expose the live keys as view ``name``."""
-    run = _start(spark, "materialize_table", run_dir)
-    latest = flows.table_latest(topic_stream(spark, tables_dir, "input_d"))
-    return live_view(spark, latest, run, name, lambda rows: rows.where(F.col("value").isNotNull()))
+    """Keep table D's current values up to date and expose the live keys as view
+    ``name``."""
+    store = "ktable-D-store"
+    shown = lambda ledger: _as_values(store, live_table(ledger, store))
+    return _live_view(spark, tables_dir, "materialize_table", (store,), name, run_dir, shown, max_files_per_trigger=max_files_per_trigger)
 
 
 def live_key_state(
@@ -140,32 +200,65 @@ def live_key_state(
 ) -> DataFrame:
     """Each key's current C value, current D value and E length total in one
     view ``name``, kept up to date while the three topics are read."""
-    run = _start(spark, "live_key_state", run_dir)
-    state = flows.key_state(*(topic_stream(spark, tables_dir, t) for t in ("input_c", "input_d", "input_e")))
-    return live_view(spark, state, run, name, lambda rows: rows.dropna("all", subset=["c_value", "d_value", "e_total"]))
+
+    def shown(ledger: Ledger) -> DataFrame:
+        c, d, e = (live_table(ledger, store) for store in LIVE_TABLES)
+        state = c.select("key", F.col("value").alias("c_value")).join(d.select("key", F.col("value").alias("d_value")), "key", "full")
+        state = state.join(e.select("key", wrap_int32("total").alias("e_total")), "key", "full")
+        return state.dropna("all", subset=["c_value", "d_value", "e_total"])
+
+    return _live_view(spark, tables_dir, "live_key_state", tuple(LIVE_TABLES), name, run_dir, shown)
+
+
+def compact_live_tables(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Follow tables C and D and the totals of E, then merge each into one stored row
+    per live key: ``store, key, value, ts_ms, offset``.
+
+    Each table is a view under its store's name with ``_`` for ``-``.  Readers of the
+    earlier folders see the same rows; the merged ones count from the commit on."""
+    run = _start(spark, "compact_live_tables", run_dir)
+
+    def refresh(ledger: Ledger) -> None:
+        for store in LIVE_TABLES:
+            _as_values(store, live_table(ledger, store)).createOrReplaceTempView(store.replace("-", "_"))
+
+    ledger = follow_tables(spark, tables_dir, run, tuple(LIVE_TABLES), refresh)
+    stored = [ledger.replace(store, live_table(ledger, store)) for store in LIVE_TABLES]
+    ledger.commit()
+    refresh(ledger)
+    parts = [_as_values(store, rows).select(F.lit(store).alias("store"), "*") for store, rows in zip(LIVE_TABLES, stored)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # ---------------------------------------------------------------- totals
 
 
 def running_length_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Each E key's running trimmed-length total, emitted as it changes;
-    returns the last total emitted per key."""
+    """Each E key's running trimmed-length total, emitted to output-c as it
+    changes; returns the last total emitted per key."""
     run = _start(spark, "running_length_stream", run_dir)
-    totals = flows.length_totals(topic_stream(spark, tables_dir, "input_e"))
-    totals = totals.select("key", "value", "ts_ms", "offset")
-    finish(start_changes(totals, f"{run}/output-c", f"{run}/checkpoints/output-c", "running_length"))
-    return latest_changes(spark, f"{run}/output-c", totals.schema)
+    ledger = Ledger(spark, f"{run}/output-c")
+    last = latest_change(("key",))
+
+    def step(ledger: Ledger, rows: DataFrame) -> None:
+        new = ledger.add("totals", new_lengths(first_deliveries(ledger, rows)), sum_lengths)
+        changed = sum_lengths(ledger.read("totals", TOTALS_SCHEMA).join(new.select("key"), "key", "left_semi"))
+        values = changed.select("key", wrap_int32("total").cast("string").alias("value"), "ts_ms", "offset")
+        ledger.add("output", values.withColumn("batch", F.lit(ledger.batch_id).cast("bigint")), last)
+
+    stream = labelled({"input_e": topic_stream(spark, tables_dir, "input_e")})
+    finish(start_steps(stream, ledger, step, f"{run}/checkpoints/output-c", "running_length"))
+    emitted = ledger.read("output", "key string, value string, ts_ms bigint, offset bigint, batch bigint")
+    return last(emitted).drop("batch")
 
 
 def materialize_length_totals(
     spark: SparkSession, tables_dir: str, name: str = "length_totals", run_dir: str | None = None
 ) -> DataFrame:
     """The reduce state of the running-length job as view ``name``."""
-    run = _start(spark, "materialize_length_totals", run_dir)
-    totals = flows.length_totals(topic_stream(spark, tables_dir, "input_e"))
-    totals = totals.select("key", "total", "ts_ms", "offset")
-    return live_view(spark, totals, run, name, lambda rows: rows)
+    store = "reducer-E-store"
+    shown = lambda ledger: live_table(ledger, store).withColumn("total", wrap_int32("total"))
+    return _live_view(spark, tables_dir, "materialize_length_totals", (store,), name, run_dir, shown)
 
 
 # ---------------------------------------------------------------- lanes and mirrors
@@ -173,32 +266,27 @@ def materialize_length_totals(
 
 def _two_lanes(spark, tables_dir, job: str, build, run_dir: str | None) -> DataFrame:
     run = _start(spark, job, run_dir)
-    queries = []
+    lanes = {}
     for table, out in (("input_a", "output-a"), ("input_b", "output-b")):
-        df = as_sink_rows(build(topic_stream(spark, tables_dir, table)), POSITIONED_SCHEMA)
-        queries.append(start_append(df, f"{run}/{out}", f"{run}/checkpoints/{out}", f"{job}_{out}"))
-    finish(*queries)
-    a = read_published(spark, f"{run}/output-a", POSITIONED_SCHEMA)
-    b = read_published(spark, f"{run}/output-b", POSITIONED_SCHEMA)
-    cols = ["partition", "offset", "key", "value", "ts_ms"]
-    return a.select(F.lit("output-a").alias("topic"), *cols).unionByName(
-        b.select(F.lit("output-b").alias("topic"), *cols)
-    )
+        stream = labelled({table: topic_stream(spark, tables_dir, table)})
+        lanes[out] = _start_publishing(stream, build, run, out)
+    finish(*(query for query, _ in lanes.values()))
+    columns = ["partition", "offset", "key", "value", "ts_ms"]
+    a, b = (ledger.read("output", PUBLISHED).select(F.lit(out).alias("topic"), *columns) for out, (_, ledger) in lanes.items())
+    return a.unionByName(b)
 
 
 def filter_and_normalize_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The two filter-and-normalize lanes as two queries with their own
     checkpoints."""
-    return _two_lanes(spark, tables_dir, "filter_and_normalize_stream", lambda s: lane_output(s, "x"), run_dir)
+    lane = lambda rows: with_ts_ms(primary.normalized_lane(rows)).select("partition", "offset", "key", "value", "ts_ms")
+    return _two_lanes(spark, tables_dir, "filter_and_normalize_stream", lane, run_dir)
 
 
 def mirror_topics(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Copy A to output-a and B to output-b as two independent queries."""
-    return _two_lanes(
-        spark, tables_dir, "mirror_topics",
-        lambda s: flows.mirror(s).withColumn("ts_ms", F.unix_millis("ts")).drop("ts"),
-        run_dir,
-    )
+    copy = lambda rows: with_ts_ms(rows).select("partition", "offset", "key", "value", "ts_ms")
+    return _two_lanes(spark, tables_dir, "mirror_topics", copy, run_dir)
 
 
 # ---------------------------------------------------------------- raw records
@@ -207,14 +295,11 @@ def mirror_topics(spark: SparkSession, tables_dir: str, run_dir: str | None = No
 def decode_wire_records_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw connector records decoded continuously from the earliest record."""
     run = _start(spark, "decode_wire_records_stream", run_dir)
-    wire = stream_table(spark, tables_dir, "wire_log", WIRE_SCHEMA)
-    decoded = flows.decoded_wire(wire)
-    finish(start_append(decoded, f"{run}/decoded", f"{run}/checkpoints/decoded", "decode_wire"))
-    back = spark.read.schema(decoded.schema).parquet(f"{run}/decoded")
-    return back.select(
-        "topic", "partition", "offset", "key", "value",
-        F.unix_millis("ts").alias("ts_ms"), "timestamp_type",
-    )
+    wire = stream_table(spark, tables_dir, "wire_log", WIRE_SCHEMA).drop("headers")
+    decode = lambda rows: with_ts_ms(decode_wire(rows)).select("topic", "partition", "offset", "key", "value", "ts_ms", "timestamp_type")
+    query, output = _start_publishing(wire, decode, run, "decoded")
+    finish(query)
+    return output.read("output", f"topic string, {PUBLISHED}, timestamp_type int")
 
 
 def route_by_topic_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -241,79 +326,39 @@ def windowed_join_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     return spark.read.schema(PAIRS_SCHEMA).parquet(f"{run}/pairs").drop("ts")
 
 
-def _with_drained(spark, run: str, name: str, schema, rows_of_hits) -> DataFrame:
-    """The sink's rows plus the rows still buffered in the query's state,
-    resolved in batch and written beside the sink (the file sink's own log
-    decides what its folder holds, so they get their own folder)."""
-    drained = rows_of_hits(drain_pending(spark, f"{run}/checkpoints/{name}"))
-    publish(drained, f"{run}/{name}-drained", schema)
-    emitted = read_published(spark, f"{run}/{name}", schema)
-    return emitted.unionByName(read_published(spark, f"{run}/{name}-drained", schema))
+def _waiting_lookup(ledger: Ledger, events: DataFrame, table: DataFrame, identity: tuple[str, ...], delay_ms: int, end: bool) -> None:
+    lookup_changes(ledger, hold_back(ledger, events, table, delay_ms, end), table, identity)
+
+
+def _run_lookup(ledger: Ledger, stream: DataFrame, look_up, checkpoint: str, name: str, drain: bool, identity: tuple[str, ...]) -> DataFrame:
+    """Run ``look_up(ledger, rows, end)`` over the available input; with ``drain``
+    also for what still waits then.  Returns the answers that stand."""
+    finish(start_steps(stream, ledger, lambda ledger, rows: look_up(ledger, rows, False), checkpoint, name))
+    if drain:
+        look_up(ledger, ledger.spark.createDataFrame([], stream.schema), True)
+        ledger.commit()
+    return standing_answers(ledger, identity)
 
 
 def stream_table_join_stream(
-    spark: SparkSession, tables_dir: str, drain: bool = True, run_dir: str | None = None
+    spark: SparkSession, tables_dir: str, drain: bool = True, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """B events enriched with table D as of their time, buffered until the
-    watermark passes them.  Runs over the available input; with ``drain``
-    (a finite replay) the events still buffered at the end are resolved too,
-    so the result is complete.  Returns the rows emitted.  A ``run_dir`` that
-    has been drained cannot be resumed."""
-    run = _start(spark, "stream_table_join_stream", run_dir, python_state=True)
-    _refuse_drained(spark, run, "enriched")
-    out = flows.lookup_stream(
-        topic_stream(spark, tables_dir, "input_b"),
-        topic_stream(spark, tables_dir, "input_d"),
-        hot_keys=_hot_keys_of_run(spark, run, tables_dir, ("input_b",)),
-    )
-    emitted = _append_and_read(spark, out, run, "enriched", POSITIONED_SCHEMA)
-    if not drain:
-        return emitted
-    return _with_drained(spark, run, "enriched", POSITIONED_SCHEMA, flows.enriched_event_rows)
-
-
-def hot_event_keys(
-    spark: SparkSession, tables_dir: str, tables: tuple[str, ...], min_share: float = 0.01
-) -> list[str]:
-    """Keys holding at least ``min_share`` of an event topic's rows, from the
-    exported tables; there cannot be more than ``1 / min_share`` per topic.
-
-    Only a salting decision rests on it, so copies are not removed: a count
-    per key combined map-side, and the table's row count."""
-    keys: set[str] = set()
-    for t in tables:
-        df = topic(spark, tables_dir, t)
-        total = df.count()
-        if total == 0:
-            continue
-        counts = df.where(F.col("key").isNotNull()).groupBy("key").count()
-        keys.update(row["key"] for row in counts.where(F.col("count") >= min_share * total).collect())
-    return sorted(keys)
-
-
-def _exists(spark: SparkSession, path: str, schema) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
-def _hot_keys_of_run(spark: SparkSession, run: str, tables_dir: str, tables: tuple[str, ...]) -> list[str]:
-    """The run's hot keys: found at its first start and stored in its folder,
-    so a resumed query finds each key's table versions where it left them."""
-    path = f"{run}/hot_keys"
-    if not _exists(spark, path, "key string"):
-        keys = hot_event_keys(spark, tables_dir, tables)
-        spark.createDataFrame([(k,) for k in keys], "key string").coalesce(1).write.parquet(path)
-    return sorted(r["key"] for r in spark.read.schema("key string").parquet(path).collect())
-
-
-def _refuse_drained(spark: SparkSession, run: str, name: str) -> None:
-    if _exists(spark, f"{run}/{name}-drained", "key string"):
-        raise ValueError(f"{run} has been drained; resuming it would repeat rows")
+    """B events enriched with table D as of their time.
+
+    An event waits until both topics are well past it.  A table update that comes
+    still later corrects the answers it changes.  With ``drain`` the events that
+    wait at the end of the input are answered too; the run can go on afterwards.
+    Returns the answers that stand."""
+    run = _start(spark, "stream_table_join_stream", run_dir)
+    streams = {table: topic_stream(spark, tables_dir, table, max_files_per_trigger) for table in ("input_b", "input_d")}
+
+    def look_up(ledger: Ledger, rows: DataFrame, end: bool) -> None:
+        events = first_deliveries(ledger, rows.where("topic = 'input_b'")).where("key is not null and value is not null")
+        events = events.select(*RECORD_ID, "key", "value", epoch_millis("ts").alias("ts_ms"))
+        _waiting_lookup(ledger, events, changelog(of_topic(rows, "input_d")), RECORD_ID, flows.lateness_bound_ms(), end)
+
+    ledger = Ledger(spark, f"{run}/lookup")
+    return _run_lookup(ledger, labelled(streams), look_up, f"{run}/checkpoints/lookup", "lookup", drain, RECORD_ID)
 
 
 def _lanes(spark, tables_dir):
@@ -322,37 +367,84 @@ def _lanes(spark, tables_dir):
     return a, b
 
 
+def _pairs_and_table(pairs: DataFrame, table_c: DataFrame) -> DataFrame:
+    """Pairs and records of table C as one stream; the columns of the other are null."""
+    table = table_c.select("partition", "offset", "key", "value", "ts")
+    return pairs.withColumn("is_pair", F.lit(True)).unionByName(table, allowMissingColumns=True)
+
+
+def _split_pairs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pairs = rows.where("is_pair").select(*PAIR_ID, "key", "value", "ts_ms")
+    return pairs, primary.enrichment_table(rows.where("is_pair is null").select("partition", "offset", "key", "value", "ts"))
+
+
 def correlate_and_enrich_stream(
     spark: SparkSession, tables_dir: str, drain: bool = True, run_dir: str | None = None
 ) -> DataFrame:
-    """The flagship job as two chained queries: the windowed join writes
-    pairs to an intermediate folder, and a second query follows that folder
-    and looks each pair up in table C, buffered until the watermark passes.
-    With ``drain`` (a finite replay) the pairs still buffered at the end are
-    resolved too, and the run cannot be resumed."""
-    run = _start(spark, "correlate_and_enrich_stream", run_dir, python_state=True)
-    _refuse_drained(spark, run, "output-a")
+    """The flagship job as two chained queries: the windowed join writes pairs to
+    an intermediate folder, and a second query follows that folder and looks each
+    pair up in table C once both are well past it.  ``drain`` is as in
+    :func:`stream_table_join_stream`."""
+    run = _start(spark, "correlate_and_enrich_stream", run_dir)
     a, b = _lanes(spark, tables_dir)
     pairs = flows.windowed_pairs(a, b)
     finish(start_append(pairs, f"{run}/pairs", f"{run}/checkpoints/pairs", "pairs"))
-    pair_stream = stream_files(spark, f"{run}/pairs", PAIRS_SCHEMA)
-    hot = _hot_keys_of_run(spark, run, tables_dir, ("input_a", "input_b"))
-    out = flows.enrich_stream(pair_stream, topic_stream(spark, tables_dir, "input_c"), buffered=True, hot_keys=hot)
-    emitted = _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
-    if not drain:
-        return emitted
-    return _with_drained(spark, run, "output-a", OUTPUT_SCHEMA, flows.enriched_pair_rows)
+    stream = _pairs_and_table(stream_files(spark, f"{run}/pairs", PAIRS_SCHEMA), topic_stream(spark, tables_dir, "input_c"))
+
+    def look_up(ledger: Ledger, rows: DataFrame, end: bool) -> None:
+        _waiting_lookup(ledger, *_split_pairs(rows), PAIR_ID, flows.lateness_bound_ms(), end)
+
+    ledger = Ledger(spark, f"{run}/lookup")
+    out = _run_lookup(ledger, stream, look_up, f"{run}/checkpoints/lookup", "enrich", drain, PAIR_ID)
+    return out.select("key", "value", "ts_ms")
 
 
 def correlate_and_enrich_low_latency(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The flagship job as one query: windowed join, then an unbuffered
-    lookup of each pair against the table C value applied so far."""
-    run = _start(spark, "correlate_and_enrich_low_latency", run_dir, python_state=True)
-    a, b = _lanes(spark, tables_dir)
-    pairs = flows.windowed_pairs(a, b)
-    hot = _hot_keys_of_run(spark, run, tables_dir, ("input_a", "input_b"))
-    out = flows.enrich_stream(pairs, topic_stream(spark, tables_dir, "input_c"), buffered=False, hot_keys=hot)
-    return _append_and_read(spark, out, run, "output-a", OUTPUT_SCHEMA)
+    """The flagship job as one query: windowed join, then a lookup of each pair at
+    once in what has arrived of table C.  Answers are never corrected."""
+    run = _start(spark, "correlate_and_enrich_low_latency", run_dir)
+    stream = _pairs_and_table(flows.windowed_pairs(*_lanes(spark, tables_dir)), topic_stream(spark, tables_dir, "input_c"))
+
+    def look_up(ledger: Ledger, rows: DataFrame, end: bool) -> None:
+        lookup_changes(ledger, *_split_pairs(rows), PAIR_ID, correct=False)
+
+    ledger = Ledger(spark, f"{run}/lookup")
+    out = _run_lookup(ledger, stream, look_up, f"{run}/checkpoints/lookup", "low_latency", False, PAIR_ID)
+    return out.select("key", "value", "ts_ms")
+
+
+def _counted(ledger: Ledger, stage: str, rows: DataFrame, count: bool) -> DataFrame:
+    """Add the number of ``rows`` to the run's count for a stage."""
+    if count:
+        ledger.numbers[stage] = ledger.numbers.get(stage, 0) + rows.count()
+    return rows
+
+
+def enrich_with_corrections(ledger: Ledger, rows: DataFrame, count: bool = False) -> None:
+    """One micro-batch of the flagship job over labelled records of A, B and C."""
+    records = first_deliveries(ledger, rows.where("topic <> 'input_c'"))
+    lanes = {t: ledger.keep(t, primary.normalized_lane(of_topic(records, f"input_{t}"))) for t in "ab"}
+    for t, lane in lanes.items():
+        _counted(ledger, f"Incoming stream{t.upper()}", of_topic(rows, f"input_{t}"), count)
+        _counted(ledger, f"Processed stream{t.upper()}", lane, count)
+    pairs = primary.pair_rows(new_pairs(ledger, lanes["a"], lanes["b"]))
+    changes = lookup_changes(ledger, pairs, primary.enrichment_table(of_topic(rows, "input_c")), PAIR_ID)
+    _counted(ledger, "Outgoing topic A joinStream_A_B_C record", changes, count)
+
+
+def enrichment_corrections_stream(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The flagship job without a lateness limit.
+
+    Pairs are published as soon as they are found.  Late records add pairs, and late
+    table updates replace or retract published rows.  The ledger's table ``changes``
+    holds all of that; returned is what stands, one row per enriched pair."""
+    run = _start(spark, "enrichment_corrections_stream", run_dir)
+    streams = {t: topic_stream(spark, tables_dir, t, max_files_per_trigger) for t in ("input_a", "input_b", "input_c")}
+    ledger = Ledger(spark, f"{run}/output-a")
+    finish(start_steps(labelled(streams), ledger, enrich_with_corrections, f"{run}/checkpoints/output-a", "corrections"))
+    return standing_answers(ledger, PAIR_ID)
 
 
 # ---------------------------------------------------------------- audit
@@ -370,10 +462,11 @@ def audit_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams and append one labelled audit row per output record to one audit
     table; returns the audit table."""
     run = _start(spark, "audit_outputs")
-    run_primary_app(spark, tables_dir, f"{run}/app")
+    outputs = run_primary_app(spark, tables_dir, f"{run}/app")
     frames = []
     for topic, label in AUDIT_LABELS.items():
-        out = stream_files(spark, f"{run}/app/{topic}", OUTPUT_SCHEMA)
+        [folder] = outputs[topic].folders("output")
+        out = stream_files(spark, folder, OUTPUT_SCHEMA)
         frames.append(
             out.select(
                 F.lit(label).alias("label"), "key", "value",
@@ -389,20 +482,25 @@ def audit_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- application
 
 
-STAGE_METRICS = {
-    "incoming_a": "Incoming streamA",
-    "processed_a": "Processed streamA",
-    "incoming_b": "Incoming streamB",
-    "processed_b": "Processed streamB",
-    "outgoing_a": "Outgoing topic A joinStream_A_B_C record",
-    "outgoing_b": "Outgoing topic B from kTable D",
-    "incoming_e": "Incoming streamE",
-    "outgoing_c": "Outgoing topic C stream_E record",
-}
+def _publish_changes(ledger: Ledger, rows: DataFrame, count: bool = False) -> None:
+    """One micro-batch of table D's changes."""
+    changes = primary.table_changelog(first_deliveries(ledger, rows))
+    _counted(ledger, "Outgoing topic B from kTable D", ledger.add("output", changes), count)
 
 
-def _counted(df: DataFrame, metric: str, observe: bool) -> DataFrame:
-    return df.observe(metric, F.count(F.lit(1)).alias("records")) if observe else df
+def _publish_lengths(ledger: Ledger, rows: DataFrame, count: bool = False) -> None:
+    """One micro-batch of E's running length totals."""
+    _counted(ledger, "Incoming streamE", rows, count)
+    totals = running_totals(ledger, first_deliveries(ledger, rows))
+    _counted(ledger, "Outgoing topic C stream_E record", totals, count)
+
+
+#: The parts of the continuous application: their inputs and what they do with them.
+APP_PARTS = {
+    "output-a": (("input_a", "input_b", "input_c"), enrich_with_corrections),
+    "output-b": (("input_d",), _publish_changes),
+    "output-c": (("input_e",), _publish_lengths),
+}
 
 
 def start_primary_app(
@@ -414,55 +512,49 @@ def start_primary_app(
     observe: bool = False,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the primary application as three continuous queries from one
-    entry point, each with its own checkpoint under ``run_dir``:
+    """Start the primary application as three continuous queries from one entry
+    point, each with its own checkpoint and ledger under ``run_dir``:
 
-    * output-a: windowed join of the normalized A and B lanes and a lookup of
-      each pair against the table C value applied so far (one query);
+    * output-a: pairs of A and B with table C's value, corrected by late data;
     * output-b: table D's upper-cased changes;
     * output-c: per-record running trimmed-length totals of E.
 
-    Starting again with the same ``run_dir`` resumes all three.  Returns the
-    started queries; with ``available_now`` they stop by themselves once the
-    available input is processed.  With ``observe`` each labelled stage
-    carries a named observation; :func:`stage_counts` reads them from the
-    queries' progress (records as received, so redelivered copies count)."""
+    Starting again with the same ``run_dir`` resumes all three.  Returns the started
+    queries; with ``available_now`` they stop by themselves once the available input
+    is processed.  :func:`read_app_outputs` reads what they have published.  With
+    ``observe`` the records through each labelled stage are counted over the whole
+    run (:func:`stage_counts`), as received, so redelivered copies count."""
     use_rocksdb_state(spark)
-    ship_package(spark)
-    def source(table: str) -> DataFrame:
-        return topic_stream(spark, tables_dir, table, max_files_per_trigger)
-
-    raw_a = _counted(source("input_a"), "incoming_a", observe)
-    raw_b = _counted(source("input_b"), "incoming_b", observe)
-    a = _counted(primary.normalized_lane(raw_a), "processed_a", observe)
-    b = _counted(primary.normalized_lane(raw_b), "processed_b", observe)
-    out_a = flows.enrich_stream(flows.windowed_pairs(a, b), source("input_c"), buffered=False)
-    out_b = flows.table_changes(source("input_d"))
-    raw_e = _counted(source("input_e"), "incoming_e", observe)
-    out_c = running_length_records(raw_e)
-    out_a = _counted(out_a, "outgoing_a", observe)
-    out_b = _counted(out_b, "outgoing_b", observe)
-    out_c = _counted(out_c, "outgoing_c", observe)
     queries = []
-    for name, df in (("output-a", out_a), ("output-b", out_b), ("output-c", out_c)):
-        rows = as_sink_rows(df.select("key", "value", "ts_ms"), OUTPUT_SCHEMA)
+    for name, (tables, step) in APP_PARTS.items():
+        stream = labelled({t: topic_stream(spark, tables_dir, t, max_files_per_trigger) for t in tables})
+        counted = lambda ledger, rows, step=step: step(ledger, rows, observe)
         queries.append(
-            start_append(rows, f"{run_dir}/{name}", f"{run_dir}/checkpoints/{name}", f"primary_{name}",
-                         available_now=available_now, interval=interval)
+            start_steps(stream, Ledger(spark, f"{run_dir}/{name}"), counted, f"{run_dir}/checkpoints/{name}", f"primary_{name}", available_now, interval)
         )
     return queries
 
 
-def primary_app_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_app_outputs(spark: SparkSession, run_dir: str) -> DataFrame:
+    """What the continuous application has published so far: topic, key, value, ts_ms."""
+    a, b, c = (Ledger(spark, f"{run_dir}/{name}") for name in APP_PARTS)
+    outputs = zip(APP_PARTS, (standing_answers(a, PAIR_ID), b.read("output", PUBLISHED), c.read("running", PUBLISHED)))
+    parts = [df.select(F.lit(name).alias("topic"), "key", "value", "ts_ms") for name, df in outputs]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def primary_app_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the continuous primary application over the available input and
     return its three outputs, labelled by topic."""
-    run = new_run_dir(spark, "primary_app_stream")
+    run = _start(spark, "primary_app_stream", run_dir)
     finish(*start_primary_app(spark, tables_dir, run))
-    return read_outputs(spark, run)
+    return read_app_outputs(spark, run)
 
 
-def stage_counts(queries) -> dict[str, int]:
-    """Records through each labelled stage of a primary application started
-    with ``observe=True``, by stage label."""
-    counts = observed_counts(queries)
-    return {label: counts.get(metric, 0) for metric, label in STAGE_METRICS.items()}
+def stage_counts(spark: SparkSession, run_dir: str) -> dict[str, int]:
+    """Records through each labelled stage of a primary application, over all
+    micro-batches that were run with ``observe=True``, restarts included."""
+    counts: dict[str, int] = {}
+    for name in APP_PARTS:
+        counts |= Ledger(spark, f"{run_dir}/{name}").numbers
+    return {stage: counts.get(stage, 0) for stage in STAGES}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from keyflow.sources.topics import RECORD_SCHEMA
 
@@ -23,6 +25,20 @@ def records(spark, rows, start_ms: int = 0):
     return spark.createDataFrame(out, RECORD_SCHEMA)
 
 
+def write_records(folder, name, rows):
+    """Write rows of ``(partition, offset, ts_ms, key, value)`` as one file."""
+    table = pa.table(
+        {
+            "partition": pa.array([r[0] for r in rows], pa.int32()),
+            "offset": pa.array([r[1] for r in rows], pa.int64()),
+            "ts": pa.array([r[2] * 1000 for r in rows], pa.timestamp("us", tz="UTC")),
+            "key": pa.array([r[3] for r in rows], pa.string()),
+            "value": pa.array([r[4] for r in rows], pa.string()),
+        }
+    )
+    pq.write_table(table, f"{folder}/{name}.parquet")
+
+
 def _sort_key(row):
     return tuple((v is None, "" if v is None else v) for v in row)
 

@@ -90,26 +90,3 @@ def test_route_replay(spark, odd, tmp_path):
     got = count_by_topic(spark.read.parquet(f"{run}/topics"))
     expected = duck(odd).execute(plans.reference_sql("route_by_topic")).fetchdf()
     assert multiset_diff(got.toPandas(), expected, got.columns) is None
-
-
-def test_primary_app_per_record_totals_replay(spark, odd, tmp_path):
-    """Per-record running totals over several micro-batches equal the batch
-    job, given each key's records arrive in log order."""
-    from keyflow.session import ship_package
-    from keyflow.streaming.running import running_length_records
-
-    ship_package(spark)
-    table = pq.read_table(f"{odd}/input_e.parquet")
-    # Arrival in log order: sort by offset, then split.
-    ordered = table.sort_by([("offset", "ascending"), ("partition", "ascending")])
-    folder = tmp_path / "e_ordered"
-    folder.mkdir()
-    step = -(-ordered.num_rows // PIECES)
-    for i in range(PIECES):
-        pq.write_table(ordered.slice(i * step, step), f"{folder}/part-{i}.parquet")
-    run = new_run_dir(spark, "replay_running")
-    out = running_length_records(_stream(spark, str(folder)))
-    finish(start_append(as_sink_rows(out, POSITIONED_SCHEMA), f"{run}/out", f"{run}/ck", "running"))
-    got = read_published(spark, f"{run}/out", POSITIONED_SCHEMA)
-    expected = duck(odd).execute(plans.reference_sql("running_length")).fetchdf()
-    assert multiset_diff(got.toPandas(), expected, got.columns) is None

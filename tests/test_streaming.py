@@ -1,14 +1,8 @@
-"""Continuous jobs: restart without lost or repeated rows, late data, and the
-stateful as-of lookup."""
+"""Continuous jobs: restart without lost or repeated rows, and late data."""
 
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-from helpers import BASE_MS, records
-from keyflow.plans import primary
+from helpers import BASE_MS, write_records
 from keyflow.session import new_run_dir
 from keyflow.sources.sinks import POSITIONED_SCHEMA, as_sink_rows, read_published
 from keyflow.sources.topics import RECORD_SCHEMA
@@ -17,20 +11,6 @@ from keyflow.streaming.runner import finish, start_append, stream_files
 from keyflow.streaming_jobs import PAIRS_SCHEMA
 
 
-def _write_batch(folder, name, rows):
-    """One file per micro-batch: rows of (partition, offset, ts_ms, key, value)."""
-    table = pa.table(
-        {
-            "partition": pa.array([r[0] for r in rows], pa.int32()),
-            "offset": pa.array([r[1] for r in rows], pa.int64()),
-            "ts": pa.array([r[2] * 1000 for r in rows], pa.timestamp("us", tz="UTC")),
-            "key": pa.array([r[3] for r in rows], pa.string()),
-            "value": pa.array([r[4] for r in rows], pa.string()),
-        }
-    )
-    pq.write_table(table, f"{folder}/{name}.parquet")
-
-
 def test_changelog_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     src = tmp_path / "input_d"
     src.mkdir()
@@ -41,10 +21,10 @@ def test_changelog_stream_resumes_without_loss_or_repeats(spark, tmp_path):
         stream = stream_files(spark, str(src), RECORD_SCHEMA)
         out = as_sink_rows(flows.table_changes(stream), POSITIONED_SCHEMA)
         finish(start_append(out, f"{run}/out", f"{run}/ck", "changes"))
-    _write_batch(src, "b1", rows1)
+    write_records(src, "b1", rows1)
     run_once()
     run_once()  # a restart with no new input adds nothing
-    _write_batch(src, "b2", rows2)
+    write_records(src, "b2", rows2)
     run_once()
     got = sorted(read_published(spark, f"{run}/out", POSITIONED_SCHEMA).select("offset", "key", "value").collect())
     assert [tuple(r) for r in got] == [(1, "k1", "A"), (2, "k2", None), (3, "k1", "SS")]
@@ -71,15 +51,15 @@ def test_late_data_join_bound(spark, tmp_path):
         finish(q)
         dropped.append(dropped_by_watermark(q))
 
-    _write_batch(a_dir, "1", [(0, 1, BASE_MS + 250 * m, "l50", "a"), (0, 2, BASE_MS + 180 * m, "l120", "a"),
+    write_records(a_dir, "1", [(0, 1, BASE_MS + 250 * m, "l50", "a"), (0, 2, BASE_MS + 180 * m, "l120", "a"),
                               (0, 3, BASE_MS + 100 * m, "l200", "a")])
     step()
-    _write_batch(a_dir, "2", [(0, 4, BASE_MS + 300 * m, "x", "a")])
-    _write_batch(b_dir, "2", [(0, 1, BASE_MS + 300 * m, "y", "b")])
+    write_records(a_dir, "2", [(0, 4, BASE_MS + 300 * m, "x", "a")])
+    write_records(b_dir, "2", [(0, 1, BASE_MS + 300 * m, "y", "b")])
     step()
-    _write_batch(a_dir, "3", [(0, 5, BASE_MS + 300 * m, "x", "a")])
+    write_records(a_dir, "3", [(0, 5, BASE_MS + 300 * m, "x", "a")])
     step()
-    _write_batch(b_dir, "4", [(0, 2, BASE_MS + 250 * m, "l50", "b"), (0, 3, BASE_MS + 180 * m, "l120", "b"),
+    write_records(b_dir, "4", [(0, 2, BASE_MS + 250 * m, "l50", "b"), (0, 3, BASE_MS + 180 * m, "l120", "b"),
                               (0, 4, BASE_MS + 100 * m, "l200", "b")])
     step()
     keys = {r.key for r in spark.read.schema(PAIRS_SCHEMA).parquet(f"{run}/pairs").collect()}
@@ -88,39 +68,6 @@ def test_late_data_join_bound(spark, tmp_path):
     assert dropped[-1] >= 1
 
 
-def test_buffered_asof_sees_late_table_update(spark, tmp_path):
-    # Pair events (already joined) and table C versions for key k; the
-    # version at 15 arrives a micro-batch after the event at 20.
-    m = 60_000
-    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
-    pairs_dir.mkdir()
-    c_dir.mkdir()
-    run = new_run_dir(spark, "test_buffered_asof")
-
-    def write_pairs(name, rows):
-        df = spark.createDataFrame(
-            [(0, i, 0, i, k, v, t, None) for i, (k, v, t) in enumerate(rows)], PAIRS_SCHEMA
-        ).withColumn("ts", F.timestamp_millis("ts_ms"))
-        df.write.mode("append").parquet(f"{pairs_dir}/{name}")
-
-    def step(buffered):
-        pair_stream = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
-        c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
-        out = flows.enrich_stream(pair_stream, c, buffered=buffered)
-        finish(start_append(out, f"{run}/{buffered}/out", f"{run}/{buffered}/ck", "asof"))
-
-    write_pairs("p1", [("k", "A1B1", BASE_MS + 20 * m)])
-    _write_batch(c_dir, "1", [(0, 1, BASE_MS, "k", "c1"), (0, 2, BASE_MS + 30 * m, "k", "c1future")])
-    step(True)
-    _write_batch(c_dir, "2", [(0, 3, BASE_MS + 15 * m, "k", "c1late")])
-    step(True)
-    write_pairs("p3", [("flush", "A1B1", BASE_MS + 2000 * m)])
-    _write_batch(c_dir, "3", [(0, 4, BASE_MS + 2000 * m, "flush", "1")])
-    step(True)
-    got = {r.value for r in spark.read.parquet(f"{run}/True/out").collect()}
-    assert "A1B1C1LATE" in got
-
-
 def test_totals_stream_counts_late_copy_once(spark, tmp_path):
     from keyflow.streaming.runner import latest_changes, start_changes
 
@@ -134,10 +81,10 @@ def test_totals_stream_counts_late_copy_once(spark, tmp_path):
         finish(start_changes(totals, f"{run}/out", f"{run}/ck", "totals"))
         return latest_changes(spark, f"{run}/out", totals.schema)
 
-    _write_batch(src, "1", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 2, BASE_MS + 3, "k", None), (0, 3, BASE_MS + 1, None, "zz")])
+    write_records(src, "1", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 2, BASE_MS + 3, "k", None), (0, 3, BASE_MS + 1, None, "zz")])
     step()
     # The copy of offset 1 arrives again with a new record.
-    _write_batch(src, "2", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 4, BASE_MS + 2, "k", "\U0001F600")])
+    write_records(src, "2", [(0, 1, BASE_MS + 5, "k", " ab "), (0, 4, BASE_MS + 2, "k", "\U0001F600")])
     got = {r.key: (r.value, r.ts_ms, r.offset) for r in step().collect()}
     assert got == {"k": ("4", BASE_MS + 5, 4)}
 
@@ -148,7 +95,7 @@ def test_materialized_view_survives_replayed_batch(spark, tmp_path):
     src = tmp_path / "input_d"
     src.mkdir()
     run = new_run_dir(spark, "test_materialize")
-    _write_batch(src, "1", [(0, 1, BASE_MS, "k1", "x"), (0, 2, BASE_MS, "k2", "y"), (0, 3, BASE_MS, "k2", None)])
+    write_records(src, "1", [(0, 1, BASE_MS, "k1", "x"), (0, 2, BASE_MS, "k2", "y"), (0, 3, BASE_MS, "k2", None)])
     latest = flows.table_latest(stream_files(spark, str(src), RECORD_SCHEMA))
     finish(start_changes(latest, f"{run}/changes", f"{run}/ck", "view"))
     # Replaying batch 0 by hand rewrites the same folder with the same rows.
@@ -161,89 +108,6 @@ def test_materialized_view_survives_replayed_batch(spark, tmp_path):
     assert len(rows) == 2
 
 
-def test_low_latency_lookup_uses_values_applied_so_far(spark, tmp_path):
-    m = 60_000
-    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
-    pairs_dir.mkdir()
-    c_dir.mkdir()
-    run = new_run_dir(spark, "test_low_latency")
-    df = spark.createDataFrame([(0, 0, 0, 0, "k", "A1B1", BASE_MS + 20 * m, None)], PAIRS_SCHEMA)
-    df.withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(f"{pairs_dir}/p1")
-    _write_batch(c_dir, "1", [(0, 1, BASE_MS, "k", "c1"), (0, 2, BASE_MS + 30 * m, "k", "c1future")])
-
-    def step():
-        pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
-        c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
-        out = flows.enrich_stream(pairs, c, buffered=False)
-        finish(start_append(out, f"{run}/out", f"{run}/ck", "low"))
-
-    step()
-    _write_batch(c_dir, "2", [(0, 3, BASE_MS + 15 * m, "k", "c1late")])
-    step()
-    assert [r.value for r in spark.read.parquet(f"{run}/out").collect()] == ["A1B1C1"]
-
-
-def test_per_record_running_totals_across_batches(spark, tmp_path):
-    from keyflow.streaming.running import running_length_records
-    from keyflow.session import ship_package
-
-    ship_package(spark)
-    src = tmp_path / "input_e"
-    src.mkdir()
-    run = new_run_dir(spark, "test_running_records")
-    b1 = [(0, 1, BASE_MS + 10, "k", " ab "), (0, 3, BASE_MS + 15, "k", "\t c\r\n"), (0, 2, BASE_MS + 20, "k", None),
-          (0, 4, BASE_MS + 50, None, "zzz")]
-    b2 = [(0, 5, BASE_MS + 30, "k", "\U0001F600"), (0, 3, BASE_MS + 15, "k", "\t c\r\n"),
-          (0, 6, BASE_MS + 40, "k", "\u00a0a\u00a0"), (0, 7, BASE_MS + 60, "j", "")]
-
-    def step():
-        out = running_length_records(stream_files(spark, str(src), RECORD_SCHEMA))
-        finish(start_append(out, f"{run}/out", f"{run}/ck", "running"))
-
-    _write_batch(src, "1", b1)
-    step()
-    _write_batch(src, "2", b2)
-    step()
-    got = sorted((r.offset, r.key, r.value, r.ts_ms - BASE_MS) for r in spark.read.parquet(f"{run}/out").collect())
-    assert got == [(1, "k", "2", 10), (2, "k", "2", 20), (3, "k", "3", 20), (5, "k", "5", 30),
-                   (6, "k", "8", 40), (7, "j", "0", 60)]
-    # The same rows as the batch job over all records.
-    batch = primary.running_length(records(spark, [[k, v, t - BASE_MS, p, o] for p, o, t, k, v in b1 + b2]))
-    assert sorted((r.offset, r.value) for r in batch.collect()) == [(g[0], g[2]) for g in got]
-
-
-def test_salted_hot_key_lookup_equals_batch(spark, tmp_path):
-    import random
-
-    from keyflow.operators.joins import asof_join
-    from keyflow.plans.primary import enrichment_table
-
-    rng = random.Random(13)
-    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
-    pairs_dir.mkdir()
-    c_dir.mkdir()
-    run = new_run_dir(spark, "test_salted")
-    events = [(0, i, 0, i, rng.choice(["hot", "hot", "hot", "cold"]), f"P{i}", BASE_MS + rng.randint(0, 5000), None)
-              for i in range(400)]
-    versions = [(0, i, BASE_MS + rng.randint(0, 5000), rng.choice(["hot", "cold"]), rng.choice(["v1", "x", None, "v12"]))
-                for i in range(80)]
-    spark.createDataFrame(events, PAIRS_SCHEMA).withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(
-        f"{pairs_dir}/p1")
-    _write_batch(c_dir, "1", versions)
-    pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
-    c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
-    out = flows.enrich_stream(pairs, c, buffered=False, hot_keys=["hot"])
-    finish(start_append(out, f"{run}/out", f"{run}/ck", "salted"))
-    got = sorted((r.key, r.value, r.ts_ms) for r in spark.read.parquet(f"{run}/out").collect())
-
-    batch_pairs = spark.read.parquet(f"{pairs_dir}/p1").drop("ts")
-    c_batch = spark.read.schema(RECORD_SCHEMA).parquet(str(c_dir))
-    hits = asof_join(batch_pairs, enrichment_table(c_batch), "ts_ms")
-    expected = sorted((r.key, r.value + r.table_value, r.ts_ms) for r in hits.collect())
-    assert got == expected
-    assert len(got) > 50
-
-
 def test_mirrors_progress_independently(spark, tmp_path):
     a_dir, b_dir = tmp_path / "a", tmp_path / "b"
     a_dir.mkdir()
@@ -256,128 +120,11 @@ def test_mirrors_progress_independently(spark, tmp_path):
         finish(start_append(out, f"{run}/{name}", f"{run}/ck-{name}", name))
         return sorted(r.offset for r in read_published(spark, f"{run}/{name}", POSITIONED_SCHEMA).collect())
 
-    _write_batch(a_dir, "1", [(0, 1, BASE_MS, "k", None), (0, 2, BASE_MS, None, "")])
-    _write_batch(b_dir, "1", [(0, 7, BASE_MS, "k", "x")])
+    write_records(a_dir, "1", [(0, 1, BASE_MS, "k", None), (0, 2, BASE_MS, None, "")])
+    write_records(b_dir, "1", [(0, 7, BASE_MS, "k", "x")])
     assert mirror(a_dir, "output-a") == [1, 2]
-    _write_batch(a_dir, "2", [(0, 3, BASE_MS, "k", "y"), (0, 1, BASE_MS, "k", None)])
+    write_records(a_dir, "2", [(0, 3, BASE_MS, "k", "y"), (0, 1, BASE_MS, "k", None)])
     assert mirror(a_dir, "output-a") == [1, 2, 3]
     # B's query starts later with its own checkpoint and sees only its input.
     assert mirror(b_dir, "output-b") == [7]
     assert mirror(b_dir, "output-b") == [7]
-
-
-def test_drain_resolves_buffered_events_without_a_flush_record(spark, tmp_path):
-    from keyflow.session import ship_package
-    from keyflow.streaming.asof import drain_pending
-
-    ship_package(spark)
-    m = 60_000
-    pairs_dir, c_dir = tmp_path / "pairs", tmp_path / "c"
-    pairs_dir.mkdir()
-    c_dir.mkdir()
-    run = new_run_dir(spark, "test_drain")
-    df = spark.createDataFrame([(0, 0, 0, 0, "k", "A1B1", BASE_MS + 20 * m, None)], PAIRS_SCHEMA)
-    df.withColumn("ts", F.timestamp_millis("ts_ms")).write.parquet(f"{pairs_dir}/p1")
-    _write_batch(c_dir, "1", [(0, 1, BASE_MS, "k", "c1"), (0, 2, BASE_MS + 30 * m, "k", "c1future")])
-
-    def step():
-        pairs = stream_files(spark, str(pairs_dir) + "/*", PAIRS_SCHEMA)
-        c = stream_files(spark, str(c_dir), RECORD_SCHEMA)
-        finish(start_append(flows.enrich_stream(pairs, c, buffered=True), f"{run}/out", f"{run}/ck", "drain"))
-
-    step()
-    _write_batch(c_dir, "2", [(0, 3, BASE_MS + 15 * m, "k", "c1late")])
-    step()
-    # Nothing passed the watermark, so nothing was emitted; draining the state
-    # resolves the pair against the late version.
-    assert spark.read.parquet(f"{run}/out").count() == 0
-    drained = flows.enriched_pair_rows(drain_pending(spark, f"{run}/ck"))
-    assert [r.value for r in drained.collect()] == ["A1B1C1LATE"]
-
-
-def test_continuous_app_stage_counts(spark, tables_root):
-    import pyarrow.parquet as pq
-
-    from keyflow.jobs import read_outputs
-    from keyflow.streaming_jobs import stage_counts, start_primary_app
-
-    tables = f"{tables_root}/odd"
-    run = new_run_dir(spark, "test_stage_counts")
-    queries = start_primary_app(spark, tables, run, observe=True)
-    finish(*queries)
-    counts = stage_counts(queries)
-    outputs = {r.topic: r["count"] for r in read_outputs(spark, run).groupBy("topic").count().collect()}
-    assert counts["Incoming streamA"] == pq.read_metadata(f"{tables}/input_a.parquet").num_rows
-    assert counts["Incoming streamE"] == pq.read_metadata(f"{tables}/input_e.parquet").num_rows
-    assert 0 < counts["Processed streamA"] < counts["Incoming streamA"]
-    assert counts["Outgoing topic A joinStream_A_B_C record"] == outputs["output-a"]
-    assert counts["Outgoing topic B from kTable D"] == outputs["output-b"]
-    assert counts["Outgoing topic C stream_E record"] == outputs["output-c"]
-
-
-def test_table_updates_behind_the_watermark_still_apply(spark, tmp_path):
-    m = 60_000
-    b_dir, d_dir = tmp_path / "b", tmp_path / "d"
-    b_dir.mkdir()
-    d_dir.mkdir()
-    run = new_run_dir(spark, "test_late_updates")
-
-    def step(number, events, versions):
-        _write_batch(b_dir, number, events)
-        _write_batch(d_dir, number, versions)
-        b, d = (stream_files(spark, str(folder), RECORD_SCHEMA) for folder in (b_dir, d_dir))
-        finish(start_append(flows.lookup_stream(b, d), f"{run}/out", f"{run}/ck", "late_updates"))
-
-    def ahead(number, minutes):
-        return (0, number, BASE_MS + minutes * m, "clock", "x")
-
-    step(1, [ahead(1, 1000)], [(0, 1, BASE_MS, "k", "old"), (0, 2, BASE_MS + 9 * m, "gone", None), ahead(3, 1000)])
-    # The watermark is now at minute 850; both updates of the tables are older.
-    step(2, [(0, 2, BASE_MS + 900 * m, "k", "e"), (0, 3, BASE_MS + 900 * m, "gone", "e")],
-         [(0, 4, BASE_MS + 5 * m, "k", "new"), (0, 5, BASE_MS + 5 * m, "gone", "before its delete")])
-    step(3, [ahead(4, 2000)], [ahead(6, 2000)])
-    got = {(r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect()}
-    assert got == {("k", "enew"), ("clock", "xx")}
-
-
-def test_view_shows_new_values_after_every_batch(spark, tmp_path):
-    from keyflow.streaming_jobs import live_view
-
-    src = tmp_path / "input_d"
-    src.mkdir()
-    _write_batch(src, "1", [(0, 1, BASE_MS, "k", "first")])
-    _write_batch(src, "2", [(0, 2, BASE_MS, "k", "second")])
-    seen = []
-
-    def shown(rows):
-        if spark.catalog.tableExists("live_values"):
-            seen.append([r.value for r in spark.table("live_values").collect()])
-        return rows
-
-    latest = flows.table_latest(stream_files(spark, str(src), RECORD_SCHEMA, max_files_per_trigger=1))
-    final = live_view(spark, latest, new_run_dir(spark, "test_live_view"), "live_values", shown)
-    # The second batch finds the first one's values, the end finds the second's.
-    assert seen == [["first"], ["second"]]
-    assert [r.value for r in final.collect()] == ["second"]
-
-
-def test_hot_keys_stay_the_same_when_a_run_resumes(spark, tmp_path):
-    from keyflow.streaming_jobs import stream_table_join_stream
-
-    m = 60_000
-    tables, run = tmp_path / "tables", str(tmp_path / "run")
-    for table in ("input_b", "input_d"):
-        (tables / f"{table}.parquet").mkdir(parents=True)
-
-    def add(table, name, rows):
-        _write_batch(tables / f"{table}.parquet", name, rows)
-
-    # "late" has under a hundredth of the first events and most of the later ones.
-    add("input_b", "1", [(0, i, BASE_MS + i, "early" if i else "late", f"e{i}") for i in range(200)])
-    add("input_d", "1", [(0, 1, BASE_MS - m, "late", "L"), (0, 2, BASE_MS - m, "early", "E")])
-    stream_table_join_stream(spark, str(tables), drain=False, run_dir=run)
-    add("input_b", "2", [(0, i, BASE_MS + i, "late", f"e{i}") for i in range(200, 800)])
-    got = stream_table_join_stream(spark, str(tables), run_dir=run)
-    assert sorted(r.offset for r in got.collect()) == list(range(800))
-    with pytest.raises(ValueError, match="drained"):
-        stream_table_join_stream(spark, str(tables), run_dir=run)
