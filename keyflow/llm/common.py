@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from keyflow.session import new_run_dir
 
 
-ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Rows of an Arrow batch.  Texts are long, and both the JVM and the Python worker
-#: hold a batch, or several where functions follow each other.
-TEXT_ROWS = 500
+#: Rows and bytes of an Arrow batch.  Texts are long, and both the JVM and the Python
+#: worker hold a batch, or several where functions follow each other.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 500,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 
 
 def small_batches(df: DataFrame) -> None:
-    """Have the session send texts to Python in batches of at most TEXT_ROWS rows."""
+    """Have the session send texts to Python in small batches."""
     conf = df.sparkSession.conf
-    if not 0 < int(conf.get(ARROW_ROWS)) <= TEXT_ROWS:
-        conf.set(ARROW_ROWS, str(TEXT_ROWS))
+    for name, limit in BATCH_LIMITS.items():
+        if not 0 < int(conf.get(name).rstrip("bB")) <= limit:
+            conf.set(name, str(limit))
 
 
 def return_freed_memory() -> None:

@@ -13,10 +13,10 @@ counts, with two of its documents: the most central one, which agrees with the
 most others over all bands, and one chosen by a hash.  That joins nearly all of
 a family into one group for less than 2 n comparisons in a bucket of n.
 
-What remains are buckets whose documents lie in different groups.  There every
-pair from two groups is checked: first by how many registers agree, in blocks of
-documents, and then, if enough do, by the true shingle counts.  Pairs within a
-group need no check, as a link between them would change nothing.
+What remains are buckets whose documents lie in different groups.  There all
+documents are compared by their true shingle counts, many at a time as products of
+matrices, and of the similar pairs only those come out that join two groups.  So
+the rows grow with the documents, however many pairs there are.
 """
 
 from __future__ import annotations
@@ -34,12 +34,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 registers miss a pair at similarity 0.8 three times in 100,000.
 BANDS, ROWS = 20, 4
-#: Registers that must agree before texts are compared: fewer do once in a billion
-#: pairs at similarity 0.8.
-AGREE = 40
-#: Documents of a bucket that are checked against as many others in one step.
-CHUNK = 256
-SKETCH = "struct<words:binary,bands:array<bigint>,marks:binary>"
+#: Shingles of the documents that are compared with as many others in one step, and
+#: what each document counts on top of its own.
+CHUNK, PER_DOCUMENT = 1 << 17, 128
+SKETCH = "struct<words:binary,bands:array<bigint>>"
 #: Shingles that are handled in one numpy step.
 BLOCK = 150_000
 
@@ -97,41 +95,31 @@ def band_hashes(times: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def register_marks(times: np.ndarray) -> np.ndarray:
-    """One byte for each register, equal where registers are."""
-    return mix(times.view(np.uint64)).astype(np.uint8)
-
-
 def _sketch() -> Column:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         import hashlib
 
-        digests, found, bags, held = [], [], [], 0
-        for text in texts.to_pylist():
-            digests.append(hashlib.blake2b(b" ".join((text or "").encode().split()), digest_size=16).digest())
+        digests, bands, bags, held = [], [], [], 0
+        for text in texts:
+            text = text.as_py() or ""
+            digests.append(hashlib.blake2b(b" ".join(text.encode().split()), digest_size=16).digest())
             bags.append(shingles(text))
             held += len(bags[-1])
             if held > BLOCK:
-                found += _bands_and_marks(bags)
+                bands += bands_of(bags)
                 bags, held = [], 0
-        found += _bands_and_marks(bags)
-        bands, marks = zip(*found) if found else ((), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["words", "bands", "marks"]
-        )
+        bands += bands_of(bags)
+        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["words", "bands"])
 
     return sketch.asNondeterministic()
 
 
-def _bands_and_marks(bags: list[np.ndarray]) -> list[tuple[np.ndarray, bytes]]:
-    """Band hashes and register marks of each bag; an empty text has none."""
+def bands_of(bags: list[np.ndarray]) -> list[np.ndarray]:
+    """Band hashes of each bag; an empty text has none."""
     full = [b for b in bags if len(b)]
-    if not full:
-        return [(np.empty(0, np.int64), b"")] * len(bags)
-    times = signatures(full, BANDS * ROWS)
-    found = zip(band_hashes(times, BANDS, ROWS), map(bytes, register_marks(times)))
-    return [next(found) if len(b) else (np.empty(0, np.int64), b"") for b in bags]
+    found = iter(band_hashes(signatures(full, BANDS * ROWS), BANDS, ROWS) if full else ())
+    return [next(found) if len(b) else np.empty(0, np.int64) for b in bags]
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -166,93 +154,133 @@ def central_pairs(members: DataFrame) -> DataFrame:
     return met.select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct()
 
 
-def _close() -> Column:
+def _items() -> Column:
+    @F.arrow_udf("binary")
+    def items(texts: pa.Array) -> pa.Array:
+        return pa.array([numbered(shingles(text.as_py())).tobytes() for text in texts], pa.binary())
+
+    return items.asNondeterministic()
+
+
+def numbered(bag: np.ndarray) -> np.ndarray:
+    """A set that stands for a bag: the second, third, ... of equal hashes get their own."""
+    bag = np.sort(bag)
+    starts = np.flatnonzero(np.r_[True, bag[1:] != bag[:-1]]) if len(bag) else np.empty(0, int)
+    repeat = np.arange(len(bag)) - np.repeat(starts, np.diff(np.r_[starts, len(bag)]))
+    return np.where(repeat == 0, bag, mix(bag + mix(repeat.astype(np.uint64))))
+
+
+def common_items(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many items each set on the left shares with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.searchsorted(shared, items)
+        held = at < len(shared)
+        held[held] = shared[at[held]] == items[held]
+        order = np.argsort(at[held], kind="stable")
+        sides.append((len(sets), at[held][order], owner[held][order]))
+    out, step = np.zeros((len(left), len(right)), np.float32), 4096
+    for first in range(0, len(shared), step):
+        tables = []
+        for n, at, owner in sides:
+            part = slice(*np.searchsorted(at, [first, first + step]))
+            tables.append(np.zeros((n, min(step, len(shared) - first)), np.float32))
+            tables[-1][owner[part], at[part] - first] = 1
+        out += tables[0] @ tables[1].T
+    return out
+
+
+def joining_pairs(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the ``similar`` pairs that are needed to connect the groups on the
+    ``left`` with those on the ``right``."""
+    _, groups = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right, out = groups[: len(left)], groups[len(left) :], []
+    for i in np.flatnonzero(similar.any(1)):
+        others = np.flatnonzero(similar[i] & (right != left[i]))
+        found, first = np.unique(right[others], return_index=True)
+        out += [(i, j) for j in others[first]]
+        groups[np.isin(groups, found)] = left[i]
+    return out
+
+
+def _joining(similarity: float) -> Column:
     @F.arrow_udf("array<struct<i:int,j:int>>")
-    def close(left: pa.Array, right: pa.Array, same: pa.Array) -> pa.Array:
-        sides = []
-        for side in (left, right):
-            groups, marks = side.flatten().field("group").to_numpy(), b"".join(side.flatten().field("marks").to_pylist())
-            ends = np.cumsum([0, *(len(x) for x in side)])
-            sides.append((groups, np.frombuffer(marks, np.uint8).reshape(-1, BANDS * ROWS), ends))
-        (g, x, at), (h, y, to) = sides
-        firsts, seconds = [], []
-        for k, own in enumerate(same.to_pylist()):
-            a, b = slice(at[k], at[k + 1]), slice(to[k], to[k + 1])
-            agree = (x[a, None] == y[None, b]).view(np.uint8).sum(2, dtype=np.uint8)
-            i, j = np.nonzero((agree >= AGREE) & (g[a, None] != h[None, b]))
-            once = i < j if own else slice(None)
-            firsts.append(i[once])
-            seconds.append(j[once])
-        ends = np.cumsum([0, *map(len, firsts)])
-        columns = [pa.array(np.concatenate([np.empty(0, np.int64), *c]).astype(np.int32)) for c in (firsts, seconds)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["i", "j"]))
-
-    return close.asNondeterministic()
-
-
-def pairs_between_groups(members: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no group, and agree in enough registers.
-
-    In each bucket the documents outside its largest group meet all others.
-    Documents are packed in chunks, so that the work of a large bucket spreads
-    over many tasks."""
+    def joining(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for pair in zip(left, right):
+            sets, groups = zip(*(([np.frombuffer(x, np.uint64) for x in side.values.field("items").to_pylist()], side.values.field("group").to_numpy()) for side in pair))
+            both = common_items(*sets)
+            a, b = (np.array([len(x) for x in side], np.float32) for side in sets)
+            similar = both >= similarity * np.maximum(a[:, None] + b[None, :] - both, 1).astype(float)
+            out.append([{"i": i, "j": j} for i, j in joining_pairs(similar, *groups)])
+        return pa.array(out, pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())])))
+
+    return joining.asNondeterministic()
+
+
+def links_between_groups(members: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that connect the groups of a bucket wherever two of its documents
+    are similar.
+
+    The documents outside a bucket's largest group meet all others.  They are packed
+    in chunks, so that the work of a large bucket spreads over many tasks."""
     placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("group", "doc").alias("group"))
     parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("home"), F.sum("n").alias("n"))
     # The centres have met all others, which leaves nothing in a bucket of two.
-    mixed = mixed.where("n > 2 and home.n < n").select(
-        "bucket",
-        F.col("home.group").alias("home"),
-        F.ceil(F.col("home.n") / CHUNK).cast("int").alias("inside"),
-        F.ceil((F.col("n") - F.col("home.n")) / CHUNK).cast("int").alias("outside"),
-    )
-    mixed = stored(mixed, "mixed_buckets")
+    mixed = mixed.where("n > 2 and home.n < n").select("bucket", F.col("home.group").alias("home"))
+    placed = stored(placed.join(mixed, "bucket").select("bucket", "doc", "group", (F.col("group") == F.col("home")).alias("inside")), "open_buckets")
+    items = stored(texts_of(placed, texts).select("doc", _items()("text").alias("items")), "items")
+
+    weight = F.length("items") / 8 + PER_DOCUMENT
+    sizes = placed.join(items.select("doc", weight.alias("weight")), "doc").groupBy("bucket")
+    chunks = lambda inside: F.ceil(F.sum(F.when(F.col("inside") == inside, F.col("weight")).otherwise(0)) / CHUNK).cast("int")
+    sizes = sizes.agg(chunks(True).alias("n_inside"), chunks(False).alias("n_outside"), (F.sum("weight") <= CHUNK).alias("whole"))
+    sizes = stored(sizes, "bucket_sizes")
     spread = F.xxhash64("doc")
-    chunk = F.when(F.col("group") == F.col("home"), -1 - F.pmod(spread, "inside")).otherwise(F.pmod(spread, "outside")).cast("int")
-    packed = placed.join(mixed, "bucket").withColumn("chunk", chunk).join(marks, "doc")
-    packed = packed.groupBy("bucket", "chunk").agg(F.collect_list(F.struct("doc", F.xxhash64("group").alias("group"), "marks")).alias("docs"))
+    chunk = F.when(F.col("whole"), 0).when(F.col("inside"), -1 - F.pmod(spread, "n_inside")).otherwise(F.pmod(spread, "n_outside")).cast("int")
+    packed = placed.join(sizes, "bucket").withColumn("chunk", chunk).join(items, "doc")
+    packed = packed.groupBy("bucket", "chunk", "whole").agg(F.collect_list(F.struct("doc", F.xxhash64("group").alias("group"), "items")).alias("docs"))
     packed = stored(packed, "chunks")
-    met = mixed.withColumn("chunk", F.explode(F.expr("sequence(0, outside - 1)")))
-    met = met.select("bucket", "chunk", F.explode(F.expr("concat(sequence(chunk, outside - 1), sequence(-inside, -1))")).alias("other"))
-    met = met.join(packed.withColumnRenamed("docs", "left"), ["bucket", "chunk"])
-    met = met.join(packed.withColumnsRenamed({"chunk": "other", "docs": "right"}), ["bucket", "other"])
-    plain = lambda side: F.transform(side, lambda d: F.struct(d["group"].alias("group"), d["marks"].alias("marks")))
-    met = met.select("left", "right", _close()(plain("left"), plain("right"), F.col("chunk") == F.col("other")).alias("close"))
-    ids = F.transform("close", lambda p: F.struct(F.col("left")[p["i"]]["doc"].alias("a"), F.col("right")[p["j"]]["doc"].alias("b")))
-    found = met.select(ids.alias("ids")).select(F.explode("ids").alias("p"))
-    return found.select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
-
-
-def texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` (doc, text) that ``pairs`` compare."""
-    compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+
+    met = sizes.where("not whole").withColumn("chunk", F.explode(F.expr("sequence(0, n_outside - 1)")))
+    others = F.expr("if(n_inside = 0, sequence(chunk, n_outside - 1), concat(sequence(chunk, n_outside - 1), sequence(-n_inside, -1)))")
+    met = met.select("bucket", "chunk", F.explode(others).alias("other"))
+    met = met.join(packed.where("not whole").select("bucket", "chunk", F.col("docs").alias("left")), ["bucket", "chunk"])
+    met = met.join(packed.select("bucket", F.col("chunk").alias("other"), F.col("docs").alias("right")), ["bucket", "other"])
+    met = met.select("left", "right").union(packed.where("whole").select("docs", "docs"))
+    plain = lambda side: F.transform(side, lambda d: F.struct(d["group"].alias("group"), d["items"].alias("items")))
+    met = met.select(F.col("left.doc").alias("left"), F.col("right.doc").alias("right"), _joining(similarity)(plain("left"), plain("right")).alias("found"))
+    return met.select("left", "right", F.explode("found").alias("p")).select(F.col("left")[F.col("p.i")].alias("a"), F.col("right")[F.col("p.j")].alias("b"))
+
+
+def texts_of(compared: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (doc, text) for the column doc of ``compared``."""
+    compared = compared.select("doc").distinct()
     # Few texts are compared, so most stay where they are read.
     texts = texts.where(hashfilter.may_hold(compared.select(F.xxhash64("doc").alias("hash")), "hash")(F.xxhash64("doc")))
-    return stored(texts.join(compared.hint("merge"), "doc"), "compared_texts")
+    return texts.join(compared.hint("merge"), "doc").dropDuplicates(["doc"])
 
 
 def similar_links(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts (doc, text) are similar."""
-    texts = texts.dropDuplicates(["doc"])
     sides = pairs.join(texts.withColumnsRenamed({"doc": "b", "text": "right"}), "b")
     sides = sides.join(texts.withColumnsRenamed({"doc": "a", "text": "left"}), "a")
     return sides.select("a", "b", _similar()("left", "right").alias("similarity")).where(F.col("similarity") >= similarity).select("a", "b")
 
 
-def similar_groups(texts: DataFrame, members: DataFrame, marks: DataFrame) -> DataFrame:
+def similar_groups(texts: DataFrame, members: DataFrame) -> DataFrame:
     """node and group of the documents that similarity connects.
 
-    ``texts`` has doc and text, ``marks`` doc and marks; ``members`` has bucket
-    and doc, with two or more documents in each bucket."""
+    ``texts`` has doc and text; ``members`` has bucket and doc, with two or more
+    documents in each bucket."""
     pairs = stored(central_pairs(members), "pairs")
-    texts = texts_of(pairs, texts)
-    groups = connected(similar_links(pairs, texts))
-    known = pairs.select("a", "b").union(pairs.select("b", "a"))
-    rest = stored(pairs_between_groups(members, marks, groups).join(known, ["a", "b"], "left_anti"), "pairs")
-    if rest.isEmpty():
-        return groups
-    links = similar_links(rest, texts_of(rest, texts))
-    return connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(links))
+    compared = stored(texts_of(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")), texts), "compared_texts")
+    groups = connected(similar_links(pairs, compared))
+    links = stored(links_between_groups(members, texts, groups), "links")
+    return groups if links.isEmpty() else connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(links))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -264,13 +292,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     group (null) when only such rows hold it."""
     small_batches(docs)
     sketched = stored(docs.select("doc_id", _sketch()(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
-    classes = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks")).where("doc is not null")
+    classes = sketched.groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).where("doc is not null")
     classes = stored(classes, "classes")
     banded = classes.select("doc", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(banded.join(shared, "bucket"), "buckets").select("bucket", "doc")
     texts = docs.select(F.col("doc_id").alias("doc"), "text").where("doc is not null")
-    groups = similar_groups(texts, members, classes.select("doc", "marks"))
+    groups = similar_groups(texts, members)
     classes = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("words", F.coalesce("group", "doc").alias("group_id"))
     placed = sketched.select("doc_id", "words").join(classes, "words", "left").select("doc_id", "group_id")
     sizes = placed.groupBy("group_id").agg(F.count("*").alias("group_size"))

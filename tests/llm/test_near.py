@@ -63,7 +63,7 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(got.values())
 
 
-@pytest.mark.parametrize("chunk", [near.CHUNK, 7])
+@pytest.mark.parametrize("chunk", [near.CHUNK, 2000])
 def test_pairs_unlike_the_centres_are_found(spark, monkeypatch, chunk):
     # Made-up texts: ten pairs of near copies, all in one bucket.
     monkeypatch.setattr(near, "CHUNK", chunk)
@@ -72,12 +72,34 @@ def test_pairs_unlike_the_centres_are_found(spark, monkeypatch, chunk):
     for _ in range(10):
         base = [f"v{rnd.randrange(10**6)}" for _ in range(150)]
         texts += [" ".join(base), changed(base, 1, rnd)]
-    marks = [m for _, m in near._bands_and_marks([near.shingles(t) for t in texts])]
-    docs = spark.createDataFrame(list(zip(range(20), texts, marks)), "doc long, text string, marks binary")
-    groups = near.similar_groups(docs.select("doc", "text"), docs.selectExpr("1L as bucket", "doc"), docs.select("doc", "marks"))
+    docs = spark.createDataFrame(list(zip(range(20), texts)), "doc long, text string")
+    groups = near.similar_groups(docs, docs.selectExpr("1L as bucket", "doc"))
     assert {r.node: r.group for r in groups.collect()} == {i: i - i % 2 for i in range(20)}
 
 
+def test_links_grow_with_documents_not_pairs(spark, monkeypatch):
+    # Made-up texts: one bucket of 3 families, each of 100 copies with a changed word.
+    monkeypatch.setattr(near, "CHUNK", 20_000)
+    rnd = random.Random(8)
+    bases = [[f"v{rnd.randrange(10**6)}" for _ in range(150)] for _ in range(3)]
+    texts = [changed(base, 1, rnd) for base in bases for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    alone = docs.selectExpr("doc as node", "doc as `group`")
+    links = near.links_between_groups(docs.selectExpr("1L as bucket", "doc"), docs, alone)
+    links.persist()
+    assert {r.node: r.group for r in connected(links).collect()} == {i: i - i % 100 for i in range(300)}
+    # All pairs would be 14,850.
+    assert links.count() < 2000
+
+
+def test_shared_items_are_counted():
+    rnd = np.random.default_rng(2)
+    bags = [rnd.integers(0, 40, n).astype(np.uint64) for n in (0, 1, 30, 500)]
+    sets = [near.numbered(b) for b in bags]
+    want = [[sum((Counter(a.tolist()) & Counter(b.tolist())).values()) for b in bags] for a in bags]
+    assert near.common_items(sets, sets).tolist() == want
+
+
 def test_registers_agree_as_often_as_texts_are_alike():
     rnd = np.random.default_rng(1)
     a = np.repeat(rnd.integers(0, 2**63, 300).astype(np.uint64), rnd.integers(1, 9, 300))
