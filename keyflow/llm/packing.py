@@ -16,6 +16,7 @@ length that most pieces share is never ordered in one task.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -28,6 +29,10 @@ from keyflow.llm.bpe import byte_letters
 from keyflow.llm.common import fresh, small_batches, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Takes a text as one piece.
+WHOLE = r"[\s\S]+"
+#: White space that SPLIT keeps in one piece, but in such runs can't take in.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -38,7 +43,7 @@ ROUNDING = (1.0, 0.9, 0.7, 0.4)
 # -- tokens --------------------------------------------------------------
 
 @lru_cache(2)
-def byte_level_encoding(definition: str):
+def byte_level_encoding(definition: str, split: str = SPLIT):
     """The byte-level vocabulary of a tokenizers JSON file, as a tiktoken encoding.
 
     Both give the same ids, tiktoken several times faster.  It needs ids that
@@ -53,12 +58,31 @@ def byte_level_encoding(definition: str):
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     return tiktoken.Encoding(
         "byte_level",
-        pat_str=SPLIT,
+        pat_str=split,
         mergeable_ranks={bytes(map(value.__getitem__, token)): i for token, i in vocab.items()},
         special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]},
     )
 
 
+def encode(definition: str, text: str) -> np.ndarray:
+    """Token ids of a text of any length."""
+    coding = byte_level_encoding(definition)
+    if not LONG_SPACE.search(text):
+        return coding.encode_to_numpy(text, allowed_special="all")
+    out = []
+    special = "|".join(map(re.escape, sorted(coding.special_tokens_set, key=len, reverse=True)))
+    for part in re.split(f"({special})", text) if special else [text]:
+        start = 0
+        for run in LONG_SPACE.finditer(part):
+            # The last space before a word belongs to that word.
+            end = run.end() - (run.end() < len(part))
+            out += [coding.encode_to_numpy(part[start : run.start()], allowed_special="all")]
+            out += [byte_level_encoding(definition, WHOLE).encode_to_numpy(part[run.start() : end])]
+            start = end
+        out.append(coding.encode_to_numpy(part[start:], allowed_special="all"))
+    return np.concatenate(out)
+
+
 def cut(ids: np.ndarray, longest: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: a shorter first one, then full ones."""
     first = len(ids) % longest
@@ -72,10 +96,9 @@ def token_pieces(definition, longest: int, end: int) -> Column:
 
     @F.arrow_udf(PIECE)
     def pieces(texts: pa.Array) -> pa.Array:
-        coding = byte_level_encoding(definition.value)
         number, start, length, data, ends = [], [], [], [], [0]
         for text in texts.to_pylist():
-            ids = np.append(coding.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+            ids = np.append(encode(definition.value, text or ""), end).astype("<u4")
             for i, (s, n) in enumerate(cut(ids, longest)):
                 number.append(i)
                 start.append(s)

@@ -94,7 +94,8 @@ def calibrate(scores: np.ndarray, good: np.ndarray, steps: int = 60) -> tuple[fl
 
 
 def fit(texts: list[str], good: np.ndarray, steps: int = 150, rate: float = 2.0) -> QualityModel:
-    """Learn from four fifths of the texts and calibrate on the rest.
+    """Learn from four fifths of the texts of each kind and calibrate on the rest, or
+    on all texts where the rest has one kind only.
 
     Without texts of both kinds there is nothing to tell apart: the model then
     gives every text the probability of the kind it saw, or 1 when it saw none."""
@@ -114,8 +115,10 @@ def fit(texts: list[str], good: np.ndarray, steps: int = 150, rate: float = 2.0)
             column.append(found + offset)
             value.append(n / max(len(part), 1))
     row, column, value = np.concatenate(row), np.concatenate(column), np.concatenate(value)
-    learn = np.arange(len(texts)) % 5 != 0
-    balance = np.where(good == 1, 0.5 / good[learn].sum(), 0.5 / max((1 - good)[learn].sum(), 1)) * learn
+    place = np.where(good == 1, np.cumsum(good), np.cumsum(1 - good))
+    learn = place % 5 != 0
+    held = ~learn if len(set(good[~learn].tolist())) == 2 else np.ones(len(texts), bool)
+    balance = np.where(good == 1, 0.5 / good[learn].sum(), 0.5 / (1 - good)[learn].sum()) * learn
     weights, bias, seen, seen_bias = np.zeros(2 * size), 0.0, np.full(2 * size, 1e-12), 1e-12
     for _ in range(steps):
         score = bias + np.bincount(row, value * weights[column], len(texts))
@@ -126,7 +129,7 @@ def fit(texts: list[str], good: np.ndarray, steps: int = 150, rate: float = 2.0)
         weights += rate * step / np.sqrt(seen)
         bias += 0.1 * error.sum() / np.sqrt(seen_bias)
     score = bias + np.bincount(row, value * weights[column], len(texts))
-    slope, shift = calibrate(score[~learn], good[~learn])
+    slope, shift = calibrate(score[held], good[held])
     return QualityModel(weights[:size].astype(np.float32), weights[size:].astype(np.float32), bias, slope, shift)
 
 

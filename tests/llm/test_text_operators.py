@@ -82,6 +82,19 @@ def test_packed_pieces_match_the_library_and_leave_no_gaps(spark, small_docs, to
     assert len(sequences) <= 1.02 * total / 1024 + 1
 
 
+def test_very_long_texts_have_the_library_s_tokens(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation(), library.no_padding()
+    definition = open(path, encoding="utf-8").read()
+    special = sorted(packing.byte_level_encoding(definition).special_tokens_set)[0]
+    space = " " * 1_000_000
+    for text in [space, f"a b{space}c  d", "\n" * 1_000_000 + "x", f"a{space}\n{special}{space}b{special}", "word 12, " * 100_000]:
+        assert packing.encode(definition, text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_every_piece_once_in_few_sequences():
     rng = np.random.default_rng(5)
     for lengths in (rng.integers(1, 1025, 4000), np.full(70, 600), np.array([1]), np.array([], int)):
@@ -238,3 +251,13 @@ def test_quality_classifier_on_documents_it_did_not_learn_from(spark, tables_roo
     good = [r.probability for r in rows if r.quality == 1]
     bad = [r.probability for r in rows if r.quality == 0]
     assert np.mean(good) > 0.8 > 0.3 > np.mean(bad)
+
+
+def test_quality_is_learned_from_a_single_good_text():
+    # Made-up texts: one good label among twelve.
+    texts = ["the river runs past the old mill and the quiet town"] + [f"### $$ || {i} %% ## {i} ||" for i in range(11)]
+    for place in (0, 4, 11):
+        order = texts[1 : place + 1] + texts[:1] + texts[place + 1 :]
+        model = quality.fit(order, np.array([t is texts[0] for t in order]).astype(np.int64))
+        good, bad = (model.probability(t.encode(), quality.word_hashes(t.encode().split())) for t in ("the old town past the river", "## || $$ %%"))
+        assert good > 0.5 > bad
