@@ -12,6 +12,10 @@ with the text, so no gram is left out and no task needs more than one segment.
 Scoring: every task sends the different grams of its texts to their segments,
 which answer with a byte for each, and the answers meet the texts again.
 
+Within its range a gram goes by 32 bits of its hash.  A range holds a few million
+grams at any size of the corpus, so one in a thousand or fewer meets another, which
+is less than the filter's own errors.  Words keep 64 bits for their exact counts.
+
 Exact counts: the most frequent words, a bounded number, are broadcast.  All
 other words of the texts are looked up by a join.
 """
@@ -68,6 +72,11 @@ def _slice(grams: np.ndarray, slices: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
 
+def short(grams: np.ndarray) -> np.ndarray:
+    """What tells grams of one hash range apart: their lower 32 bits."""
+    return grams.astype(np.uint32)
+
+
 def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     """The filter's segment of each hash range, with exact counts of its words, and the number of ranges."""
     small_batches(texts)
@@ -91,17 +100,18 @@ def gram_counts(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
             grams, counts = np.unique(np.concatenate(found), return_counts=True)
             ends = np.searchsorted(_slice(grams, slices), np.arange(slices + 1))
             parts = [(s, a, b) for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-            yield _packed([(kind, s, grams[a:b], counts[a:b]) for s, a, b in parts])
+            held = short(grams) if kind == PAIR else grams
+            yield _packed([(kind, s, held[a:b], counts[a:b]) for s, a, b in parts])
 
     def add(part: pa.Table) -> pa.Table:
         kind, number = part["kind"][0].as_py(), part["slice"][0].as_py()
-        grams, counts = _unpacked(part)
+        grams, counts = _unpacked(part, np.uint32 if kind == PAIR else np.uint64)
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order]
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         grams, counts = grams[starts], np.add.reduceat(counts, starts)
         segment = _packed([(kind, number, grams, counts) if kind == WORD else (kind, number, grams[:0], counts[:0])])
-        bits = pa.array([filter_segment(grams, counts.astype(np.int64), 1).tobytes()], pa.binary())
+        bits = pa.array([filter_segment(short(grams), counts.astype(np.int64), 1).tobytes()], pa.binary())
         return pa.Table.from_batches([segment]).append_column("bits", bits)
 
     found = texts.select(text).mapInArrow(count, PACKED)
@@ -113,15 +123,15 @@ def _packed(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBat
         [
             pa.array([r[0] for r in rows], pa.int32()),
             pa.array([r[1] for r in rows], pa.int32()),
-            pa.array([r[2].astype(np.uint64).tobytes() for r in rows], pa.binary()),
+            pa.array([r[2].tobytes() for r in rows], pa.binary()),
             pa.array([r[3].astype(np.uint64).tobytes() for r in rows], pa.binary()),
         ],
         ["kind", "slice", "grams", "counts"],
     )
 
 
-def _unpacked(part) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(part[c].to_pylist()), np.uint64) for c in ("grams", "counts"))
+def _unpacked(part, grams: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(part[c].to_pylist()), kind) for c, kind in (("grams", grams), ("counts", np.uint64)))
 
 
 def word_rows(packed: DataFrame, below: int) -> DataFrame:
@@ -294,16 +304,20 @@ def _asked(rows: list[tuple[int, int, int, bytes, bytes]]) -> pa.RecordBatch:
 
 
 def _ask(block: int, keys: list[int], texts: list[np.ndarray], slices: int) -> Iterator[pa.RecordBatch]:
-    """The texts, as places in their sorted words, and their different grams by hash range."""
+    """The texts, as places in a list of their words, and their different grams by hash range."""
     words = np.concatenate(texts)
-    different, back = np.unique(words, return_inverse=True)
+    different, back, times = np.unique(words, return_inverse=True, return_counts=True)
+    # Frequent words get the small places, which compress well.
+    by_use = np.argsort(-times, kind="stable")
+    place = np.empty(len(different), np.uint32)
+    place[by_use] = np.arange(len(different))
     head = np.array([len(keys), *keys, *np.cumsum([len(t) for t in texts])], np.int64)
     # Bytes of the same rank stand together, as the high ones are mostly zero.
-    places = zlib.compress(back.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-    yield _asked([(block, TEXTS, block % slices, head.tobytes() + different.tobytes(), places)])
+    places = zlib.compress(place[back].view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    yield _asked([(block, TEXTS, block % slices, head.tobytes() + different[by_use].tobytes(), places)])
     for kind, grams in ((WORD, different), (PAIR, np.unique(pairs(words)))):
         ends = np.searchsorted(_slice(grams, slices), np.arange(slices + 1))
-        yield _asked([(block, kind, s, grams[a:b].tobytes(), b"") for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b])
+        yield _asked([(block, kind, s, short(grams[a:b]).tobytes(), b"") for s, (a, b) in enumerate(zip(ends, ends[1:])) if a < b])
 
 
 def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
@@ -313,9 +327,9 @@ def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
     data = asked["data"].to_pylist()
     if len(segment):
         bits = np.frombuffer(segment["bits"][0].as_py(), np.uint8)
-        data = [filter_levels(bits, np.frombuffer(d, np.uint64)).astype(np.uint8).tobytes() for d in data]
+        data = [filter_levels(bits, np.frombuffer(d, np.uint32)).astype(np.uint8).tobytes() for d in data]
     else:
-        data = [bytes(len(d) // 8) for d in data]
+        data = [bytes(len(d) // 4) for d in data]
     return asked.set_column(asked.schema.get_field_index("data"), "data", pa.array(data, pa.binary()))
 
 
@@ -347,6 +361,7 @@ def pair_scores(texts: DataFrame, model: GramModel, segments: DataFrame) -> Data
         # Hash ranges follow each other as sorted grams do.
         reach = [np.frombuffer(b"".join(r[2] for r in answers if r[0] == kind), np.uint8) for kind in (WORD, PAIR)]
         single, pair = map(level_counts, reach)
+        single[np.argsort(different)] = single.copy()
         at = np.unique(pairs(different[back]), return_inverse=True)[1]
         scores = np.add.reduceat(light.score(single[back], pair[at]), np.concatenate([[0], ends[:-1]]))
         return pa.table({"key": keys, "score": scores})
