@@ -12,7 +12,8 @@ from keyflow.llm import exact, language, near, packing, passages
 from keyflow.llm.common import stored, table
 from keyflow.llm.jobs import vocabulary
 
-#: Repeated passages of more than 50 words go.  So many words have 150 bytes or more.
+#: Repeated passages of more than 50 words go.  In running text so many words have 150
+#: bytes or more; lists of one-letter words may have fewer and then stay.
 PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
 
 
