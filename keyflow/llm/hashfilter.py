@@ -1,4 +1,4 @@
-"""A set of hashes as a bit field of fixed size that workers can hold.
+"""A set of hashes as a bit field of bounded size that workers can hold.
 
 It never misses a hash that it was built from and may accept others, more of
 them the fuller it is.  Use it to leave out rows early, before an exact step."""
@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: log2 of the number of bits: 16 MB, whatever the number of hashes.
+#: log2 of the most bits: 16 MB, whatever the number of hashes.
 SIZE = 27
+#: Bits of the field for each one that is set, if that takes fewer.
+ROOM = 32
 _MASK = (1 << SIZE) - 1
 
 
@@ -20,9 +22,9 @@ class HashFilter:
         self.words = words
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
+        found, mask = np.ones(len(hashes), bool), np.uint64(64 * len(self.words) - 1)
         for shift in (0, SIZE):
-            spot = (hashes.view(np.uint64) >> np.uint64(shift)) & np.uint64(_MASK)
+            spot = (hashes.view(np.uint64) >> np.uint64(shift)) & mask
             found &= (self.words[spot >> np.uint64(6)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
         return found
 
@@ -36,6 +38,10 @@ def build(hashes: DataFrame, column: str) -> HashFilter:
     got = rows.groupBy(F.shiftright("spot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(1 << (SIZE - 6), np.uint64)
     words[got["at"].to_numpy()] = got["bits"].to_numpy().view(np.uint64)
+    held = int(np.bitwise_count(words).sum())
+    while len(words) > 64 and 32 * len(words) >= ROOM * held:
+        # Both halves in one: the highest bit of each place no longer counts.
+        words = words[: len(words) // 2] | words[len(words) // 2 :]
     return HashFilter(words)
 
 

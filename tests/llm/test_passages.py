@@ -4,9 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from keyflow.llm import passages
+from keyflow.llm import hashfilter, passages
 
 
 def removed_by_hand(texts, length):
@@ -59,3 +60,13 @@ def test_documents_keep_their_columns(spark):
     assert out.schema == docs.schema
     assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, "a", 1, 1, "p"), (2, "b", 1, 1, "p"), rows[2], rows[3]], key=str)
     assert passages.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_filters_are_as_large_as_their_hashes_need(spark):
+    rnd = np.random.default_rng(6)
+    others = rnd.integers(-(2**63), 2**63, 100_000)
+    for n in (0, 1, 20_000):
+        held = rnd.integers(-(2**63), 2**63, n)
+        found = hashfilter.build(spark.createDataFrame([(int(h),) for h in held], "h long"), "h")
+        assert found(held).all() and found(others).mean() < 0.01
+        assert len(found.words) <= max(64, 2 * n)
