@@ -6,13 +6,16 @@ against their own reference query.
 
 from __future__ import annotations
 
+import datetime
+
 import pandas as pd
 
 
 def _norm(v):
     """One cell as a plain Python value: every kind of missing value (None,
     NaN, pandas NA, NaT) becomes None, integral floats become ints (a nullable
-    integer column may arrive as float), other floats are rounded."""
+    integer column may arrive as float), other floats are rounded, dates become
+    timestamps at midnight."""
     if v is None:
         return None
     try:
@@ -20,6 +23,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()

@@ -19,7 +19,7 @@ from keyflow.operators.aggregates import running_reduce
 from keyflow.operators.joins import windowed_join as join_within_window
 from keyflow.operators.streams import keep_containing, map_values
 from keyflow.operators.tables import changelog, snapshot, snapshot_as_of
-from keyflow.plans import lanes, output_lag, primary, topic_health
+from keyflow.plans import exports, lanes, output_lag, primary, retries, topic_health
 from keyflow.session import new_run_dir, table_path
 from keyflow.sources.sinks import (
     OUTPUT_SCHEMA,
@@ -30,6 +30,7 @@ from keyflow.sources.sinks import (
     publish,
     read_published,
     route_by_topic as write_routed,
+    write_folders,
 )
 from keyflow.sources.topics import INPUT_TOPICS, distinct_records, read_topic
 from keyflow.sources.wire import WIRE_RECORD_ID, decode_wire, read_wire
@@ -426,3 +427,37 @@ def table_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of every key of tables C and D with the version that replaced each."""
     topics = input_topics(spark, tables_dir)
     return topic_health.table_version_history({t: topics[t] for t in topic_health.TABLE_TOPICS})
+
+
+def producer_retry_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with records that the producer wrote twice, and what the outputs owe to them."""
+    return retries.producer_retry_impact(input_topics(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def _in_folders(df: DataFrame, job: str, *by: str) -> DataFrame:
+    """Write a job's result with one folder per value of ``by``; returns what was written."""
+    root = new_run_dir(df.sparkSession, job)
+    write_folders(df, root, *by)
+    return df.sparkSession.read.schema(df.schema).parquet(root).select(*df.columns)
+
+
+def daily_table_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes of tables C and D per UTC day, one folder per topic
+    and day, for systems that load once a day."""
+    topics = input_topics(spark, tables_dir)
+    deltas = exports.daily_table_deltas({t: topics[t] for t in topic_health.TABLE_TOPICS})
+    return _in_folders(deltas, "daily_table_deltas", "topic", "day")
+
+
+def reload_topics(spark: SparkSession, tables_dir: str, partitions: int = 150) -> DataFrame:
+    """The five topics placed for a new cluster with ``partitions`` partitions per topic,
+    one folder per topic."""
+    return _in_folders(exports.reload_topics(input_topics(spark, tables_dir), partitions), "reload_topics", "topic")
+
+
+def events_with_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All A, B and E events with their key's C value, D value and E total at that time."""
+    return exports.events_with_context(input_topics(spark, tables_dir))

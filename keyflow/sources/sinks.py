@@ -27,15 +27,20 @@ def read_sink_stream(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.readStream.schema(schema).parquet(path)
 
 
-def route_by_topic(df: DataFrame, root: str, topic: str = "topic", mode: str = "append") -> None:
-    """Write each record under the folder of the topic it names.
+def write_folders(df: DataFrame, root: str, *by: str, mode: str = "append") -> None:
+    """Write each record under the folder of its values in the columns ``by``.
 
-    ``partitionBy`` gives one ``topic=<name>`` folder per topic; readers that
-    filter on the topic prune the others.  Rows are first gathered by topic, where
-    Spark splits a large topic over several tasks and joins small ones in one, so
-    the number of files follows the data and not tasks times topics.
+    ``partitionBy`` gives one ``column=<value>`` folder per value; readers that
+    filter on the columns prune the others.  Rows are first gathered by folder, where
+    Spark splits a large one over several tasks and joins small ones in one, so
+    the number of files follows the data and not tasks times folders.
     """
-    df.hint("rebalance", topic).write.mode(mode).partitionBy(topic).parquet(root)
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(root)
+
+
+def route_by_topic(df: DataFrame, root: str, topic: str = "topic", mode: str = "append") -> None:
+    """Write each record under the folder of the topic it names."""
+    write_folders(df, root, topic, mode=mode)
 
 
 def topic_folder(root: str, name: str) -> str:

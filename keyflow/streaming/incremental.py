@@ -17,7 +17,7 @@ from keyflow.operators.aggregates import running_reduce
 from keyflow.operators.joins import HOUR_MS, windowed_join
 from keyflow.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from keyflow.sources.topics import RECORD_SCHEMA
-from keyflow.streaming.ledger import Combine, Ledger
+from keyflow.streaming.ledger import FIRST_RUN, Combine, Ledger
 
 PAIR_ID = ("a_partition", "a_offset", "b_partition", "b_offset")
 RECORD_ID = ("partition", "offset")
@@ -91,8 +91,10 @@ def lookup_changes(
     Events have the columns ``identity``, key, value and ts_ms.  Returns and stores
     one row for each answer that differs from the last one given: the event's columns,
     with the table's value appended to ``value``; ``change``, which is insert, replace
-    or retract (then value is null); and the micro-batch.  Without ``correct`` an
-    answer stands as first given, and events are not kept."""
+    or retract (then value is null); and the micro-batch.  An answer of a bounded first
+    run is also given again when it comes to rest on a later version of equal value, so
+    its micro-batch tells whether anything later had a part in it.  Without ``correct``
+    an answer stands as first given, and events are not kept."""
     columns = [*identity, "key", "value", "ts_ms"]
     events = events.where(F.col("key").isNotNull()).select(*columns)
     now = ledger.batch_id
@@ -107,7 +109,7 @@ def lookup_changes(
     if correct:
         ledger.add("events", asked.where("not answered").select(*columns))
 
-    version = F.struct(epoch_millis("ts").alias("t"), "offset", "partition", "value")
+    version = F.struct(epoch_millis("ts").alias("t"), "offset", "partition", "value", "batch")
     table = ledger.read("versions", VERSION_SCHEMA).join(asked.select("key").distinct(), "key", "left_semi")
     table = table.select(
         "key", epoch_millis("ts").alias("t"), F.lit(0).alias("side"), version.alias("version"),
@@ -127,7 +129,8 @@ def lookup_changes(
     old = F.when(F.col("event.answered"), F.col("before.value"))
     new = F.col("found.value")
     change = F.when(new.isNull(), "retract").when(old.isNull(), "insert").otherwise("replace")
-    changed = scanned.where(~new.eqNullSafe(old)).select(
+    moved = old.isNotNull() & new.isNotNull() & (F.col("before.batch") <= FIRST_RUN) & (F.col("found.batch") > FIRST_RUN)
+    changed = scanned.where(~new.eqNullSafe(old) | moved).select(
         *[F.col(f"event.{c}") if c != "key" else F.col(c) for c in columns if c != "value"],
         F.concat("event.value", new).alias("value"),
         change.alias("change"),
@@ -136,12 +139,12 @@ def lookup_changes(
     return ledger.add("changes", changed.select(*columns, "change", "batch"), latest_change(identity))
 
 
-def standing_answers(ledger: Ledger, identity: tuple[str, ...]) -> DataFrame:
+def standing_answers(ledger: Ledger, identity: tuple[str, ...], *more: str) -> DataFrame:
     """What a reader of all changes so far is left with: one row per event that has
-    an answer."""
+    an answer.  ``more`` may name ``change`` and ``batch``, those of the last change."""
     ids = ", ".join(f"{c} {'int' if c.endswith('partition') else 'bigint'}" for c in identity)
     changes = ledger.read("changes", f"{ids}, key string, value string, ts_ms bigint, change string, batch bigint")
-    return latest_change(identity)(changes).where(F.col("value").isNotNull()).select(*identity, "key", "value", "ts_ms")
+    return latest_change(identity)(changes).where(F.col("value").isNotNull()).select(*identity, "key", "value", "ts_ms", *more)
 
 
 def hold_back(ledger: Ledger, events: DataFrame, versions: DataFrame, delay_ms: int, end: bool = False) -> DataFrame:

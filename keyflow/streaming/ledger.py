@@ -33,6 +33,8 @@ COMMIT_SCHEMA = (
     "batch_id bigint, sequence bigint, tables map<string,array<struct<folder:string,level:int>>>, numbers map<string,bigint>"
 )
 Combine = Callable[[DataFrame], DataFrame]
+#: The number that a bounded run before the first micro-batch commits under.
+FIRST_RUN = -1
 
 
 class Ledger:
@@ -43,7 +45,7 @@ class Ledger:
         self.tables: dict[str, list[tuple[str, int]]] = {}
         #: Totals that the job carries along, such as the latest time seen.
         self.numbers: dict[str, int] = {}
-        self.batch_id, self.sequence, self._committed = -1, 0, False
+        self.batch_id, self.sequence, self._committed = FIRST_RUN, 0, False
         self.resume()
 
     def resume(self, batch_id: int | None = None) -> None:
@@ -141,6 +143,16 @@ def start_steps(
     return start_batches(stream, run, checkpoint, name, available_now=available_now, interval=interval)
 
 
+def run_first(ledger: Ledger, rows: DataFrame, step: Callable[[Ledger, DataFrame], None]) -> None:
+    """Run ``step`` over bounded ``rows`` that come before the stream.
+
+    The stream's first micro-batch then goes on from its tables.  Does nothing if the
+    ledger has a commit already."""
+    if ledger.sequence == 0:
+        step(ledger, ledger.keep("incoming", rows))
+        ledger.commit()
+
+
 SEEN_SCHEMA = "topic string, partition int, block bigint, offsets bigint"
 
 

@@ -11,6 +11,7 @@ that their sink holds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import (
 from keyflow.functions.text import audit_line, epoch_millis, wrap_int32
 from keyflow.operators.tables import changelog, latest_per_key
 from keyflow.plans import primary
-from keyflow.jobs import STAGES, run_primary_app
+from keyflow.jobs import DEFAULT_AS_OF_MS, STAGES, run_primary_app, topic
 from keyflow.session import new_run_dir
 from keyflow.sources.sinks import OUTPUT_SCHEMA, count_by_topic
 from keyflow.sources.topics import RECORD_SCHEMA, with_ts_ms
@@ -48,7 +49,7 @@ from keyflow.streaming.incremental import (
     standing_answers,
     sum_lengths,
 )
-from keyflow.streaming.ledger import Ledger, first_deliveries, start_steps
+from keyflow.streaming.ledger import FIRST_RUN, Ledger, first_deliveries, run_first, start_steps
 from keyflow.streaming.runner import (
     finish,
     latest_changes,
@@ -511,6 +512,7 @@ def start_primary_app(
     interval: str = "30 seconds",
     observe: bool = False,
     max_files_per_trigger: int | None = None,
+    starts: DataFrame | None = None,
 ):
     """Start the primary application as three continuous queries from one entry
     point, each with its own checkpoint and ledger under ``run_dir``:
@@ -523,11 +525,14 @@ def start_primary_app(
     queries; with ``available_now`` they stop by themselves once the available input
     is processed.  :func:`read_app_outputs` reads what they have published.  With
     ``observe`` the records through each labelled stage are counted over the whole
-    run (:func:`stage_counts`), as received, so redelivered copies count."""
+    run (:func:`stage_counts`), as received, so redelivered copies count.  With
+    ``starts`` only records from these positions on are followed (:func:`live_starts`)."""
     use_rocksdb_state(spark)
     queries = []
     for name, (tables, step) in APP_PARTS.items():
         stream = labelled({t: topic_stream(spark, tables_dir, t, max_files_per_trigger) for t in tables})
+        if starts is not None:
+            stream = with_phase(stream, starts).where("phase = 'live'").drop("phase")
         counted = lambda ledger, rows, step=step: step(ledger, rows, observe)
         queries.append(
             start_steps(stream, Ledger(spark, f"{run_dir}/{name}"), counted, f"{run_dir}/checkpoints/{name}", f"primary_{name}", available_now, interval)
@@ -558,3 +563,68 @@ def stage_counts(spark: SparkSession, run_dir: str) -> dict[str, int]:
     for name in APP_PARTS:
         counts |= Ledger(spark, f"{run_dir}/{name}").numbers
     return {stage: counts.get(stage, 0) for stage in STAGES}
+
+
+# ---------------------------------------------------------------- taking over
+
+
+STARTS_SCHEMA = "topic string, partition int, start bigint"
+
+
+def live_starts(records: DataFrame, since_ms: int) -> DataFrame:
+    """Per topic and partition of labelled records the offset at which the live ones
+    start: that of the first record with a time of ``since_ms`` or later, or the end
+    of the partition if there is none."""
+    live = F.min(F.when(epoch_millis("ts") >= since_ms, F.col("offset")))
+    return records.groupBy("topic", "partition").agg(F.coalesce(live, F.max("offset") + 1).alias("start"))
+
+
+def with_phase(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``phase``: ``history`` before the start of a record's partition, else ``live``.
+
+    ``starts`` has one row per log partition, whatever the number of records."""
+    joined = records.join(F.broadcast(starts), ["topic", "partition"], "left")
+    return joined.withColumn("phase", F.when(F.col("offset") < F.col("start"), "history").otherwise("live")).drop("start")
+
+
+def backfill_and_follow(
+    spark: SparkSession,
+    tables_dir: str,
+    since_ms: int = DEFAULT_AS_OF_MS,
+    run_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Take over a running application: one bounded run builds the outputs' history,
+    and the continuous application goes on from where it ended.
+
+    Where each partition's live records start is fixed in the first run and kept under
+    ``run_dir``.  The history goes through the application's own steps as one large
+    batch, so late live records correct or retract its rows like any others.  Streams
+    drop history as they scan a file that holds both.  A run that was stopped, in
+    either part, goes on when it is called with the same ``run_dir``.
+
+    Returns what stands: ``topic, key, value, ts_ms`` and ``phase``, which is ``live``
+    if a live record had a part in the row, else ``history``."""
+    run = _start(spark, "backfill_and_follow", run_dir)
+    tables = {t: topic(spark, tables_dir, t) for names, _ in APP_PARTS.values() for t in names}
+    positions = Ledger(spark, f"{run}/starts")
+    run_first(positions, live_starts(labelled(tables), since_ms), lambda ledger, rows: ledger.add("starts", rows))
+    starts = positions.read("starts", STARTS_SCHEMA)
+
+    def backfill(name: str) -> None:
+        names, step = APP_PARTS[name]
+        history = with_phase(labelled({t: tables[t] for t in names}), starts).where("phase = 'history'").drop("phase")
+        run_first(Ledger(spark, f"{run}/{name}"), history, step)
+
+    with ThreadPoolExecutor(max_workers=len(APP_PARTS)) as pool:
+        list(pool.map(backfill, APP_PARTS))
+    finish(*start_primary_app(spark, tables_dir, run, max_files_per_trigger=max_files_per_trigger, starts=starts))
+
+    a, b, c = (Ledger(spark, f"{run}/{name}") for name in APP_PARTS)
+    columns = ["key", "value", "ts_ms", "phase"]
+    phase = F.when(F.col("batch") > FIRST_RUN, "live").otherwise("history")
+    out = standing_answers(a, PAIR_ID, "batch").withColumn("phase", phase).select(F.lit("output-a").alias("topic"), *columns)
+    for name, source, rows in (("output-b", "input_d", b.read("output", PUBLISHED)), ("output-c", "input_e", c.read("running", PUBLISHED))):
+        rows = with_phase(rows.withColumn("topic", F.lit(source)), starts)
+        out = out.unionByName(rows.select(F.lit(name).alias("topic"), *columns))
+    return out

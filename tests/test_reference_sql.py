@@ -5,7 +5,7 @@ import pytest
 
 from helpers import duck
 from keyflow import jobs, plans, streaming, streaming_jobs
-from keyflow.plans import primary, topic_health
+from keyflow.plans import exports, primary, retries, topic_health
 from keyflow.compare import multiset_diff
 
 BATCH = plans.reference_sql_names()
@@ -111,6 +111,8 @@ SPLIT_JOBS = {
     "join_fanout_by_key": lambda t, n: topic_health.join_fanout_by_key(t["input-a"], t["input-b"], rows_per_chunk=n),
     "table_version_history": lambda t, n: topic_health.table_version_history(
         {k: t[k] for k in topic_health.TABLE_TOPICS}, rows_per_chunk=n),
+    "events_with_context": lambda t, n: exports.events_with_context(t, rows_per_chunk=n),
+    "producer_retry_impact": lambda t, n: retries.producer_retry_impact(t, rows_per_chunk=n),
 }
 
 
