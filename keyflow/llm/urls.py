@@ -38,16 +38,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), path
 
 
+def is_address(name: Column) -> Column:
+    """True for an IP address in place of a host name."""
+    return name.rlike(r"^([0-9]{1,3}\.){3}[0-9]{1,3}$") | name.startswith("[")
+
+
 def registered_domain(host: Column) -> Column:
-    """The host's last two labels, or three below names such as ``co.uk``."""
+    """The host's last two labels, or three below names such as ``co.uk``, without a
+    port.  IP addresses stay whole."""
+    host = F.regexp_replace(host, ":[0-9]*$", "")
     labels = F.split(host, r"\.")
     country = (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*REGISTRY_NAMES)
-    return F.when(country, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return F.when(is_address(host), host).when(country, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def public_suffix(domain: Column) -> Column:
-    """What follows the first label of a registered domain."""
-    return F.when(F.instr(domain, ".") > 0, F.regexp_extract(domain, r"^[^.]*\.(.*)$", 1)).otherwise(domain)
+    """What follows the first label of a registered domain; IP addresses share one suffix."""
+    return F.when(is_address(domain), "(address)").when(F.instr(domain, ".") > 0, F.regexp_extract(domain, r"^[^.]*\.(.*)$", 1)).otherwise(domain)
 
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:

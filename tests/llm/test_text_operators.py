@@ -185,6 +185,20 @@ def test_bad_hosts_are_blocked_and_unseen_ones_follow_their_domain(spark):
     assert got[900] == "block" and got[901] == "allow" and got[902] == "allow" and got[903] == "allow"
 
 
+def test_ports_and_addresses_in_reputation(spark):
+    want = {
+        "a.shop.com:8080": ("shop.com", "com"), "a.shop.co.uk:": ("shop.co.uk", "co.uk"), "localhost:80": ("localhost", "localhost"),
+        "10.0.0.1": ("10.0.0.1", "(address)"), "9.9.0.1:81": ("9.9.0.1", "(address)"), "[::1]:8080": ("[::1]", "(address)"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string").withColumn("domain", urls.registered_domain(F.col("host")))
+    assert {r.host: (r.domain, r.suffix) for r in hosts.withColumn("suffix", urls.public_suffix(F.col("domain"))).collect()} == want
+
+
+def test_urls_of_an_empty_table(spark):
+    pages, outcomes = (spark.createDataFrame([], s) for s in ("page_id long, url string", "page_id long, good int"))
+    assert urls.judge_urls(pages, outcomes, URL_RULES).count() == 0
+
+
 # -- language -----------------------------------------------------------------
 
 
