@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyflow.llm import hashfilter, passages
@@ -70,3 +71,30 @@ def test_filters_are_as_large_as_their_hashes_need(spark):
         found = hashfilter.build(spark.createDataFrame([(int(h),) for h in held], "h long"), "h")
         assert found(held).all() and found(others).mean() < 0.01
         assert len(found.words) <= max(64, 2 * n)
+
+
+def test_short_texts_are_hashed_together(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(passages, "Text", lambda data, plain=passages.Text: hashed.append(len(data)) or plain(data))
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choice("ab é") for _ in range(rnd.choice([0, 150, 500]))) for _ in range(200)]
+    own = lambda r: list(zip(*(x.tolist() for x in (r.first + r.shift, r.last + r.shift, r.piece, r.context))))
+    together = [(row, run) for r in passages.all_runs(pa.array(texts), 400) for row, run in zip(r.row.tolist(), own(r))]
+    assert len(hashed) <= 1 + sum(hashed) // passages.TOGETHER
+    assert together == [(i, run) for i, t in enumerate(texts) for r in passages.all_runs(pa.array([t]), 400) for run in own(r)]
+
+
+def test_memory_of_shared_contexts_is_bounded():
+    recent, values = passages.Recent(places=64), np.array([5, 0, 5, -1, 69])
+    assert recent.new(values[:4]).tolist() == [True, True, False, True]
+    assert not recent.new(values[:4]).any()
+    assert recent.new(values[4:]).all() and recent.new(values[:1]).all()
+    recent.new(np.arange(10_000))
+    assert len(recent.held) == 64
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keyflow.llm.common.new_run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    docs = spark.createDataFrame([(1, "a" + "x" * 450), (2, "b" + "x" * 450)], "doc_id long, text string")
+    assert {r.n_removed for r in passages.removal_report(docs).collect()} == {450}
+    assert [p.name for p in tmp_path.iterdir()] == ["spans"]
