@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from helpers import records
 from keyflow import jobs
 from keyflow.plans import exports
-from keyflow.sources.partitioner import murmur2
+from keyflow.sources.partitioner import hash_all, murmur2
 
 DAY = 86_400_000
 
@@ -36,6 +37,13 @@ def test_murmur2(spark):
     assert {t: got[t] - (1 << 32) * (got[t] >> 31) for t in known} == known
 
 
+def test_keys_of_all_lengths_are_hashed_together():
+    texts = ["x" * 9, "left out", "", None, *("kéy-" * 5)[:19], *("0123456789"[:n] for n in range(11)), "日本" * 300]
+    got = hash_all(pa.array(texts)[2:]).tolist()
+    assert got == [plain_murmur2((t or "").encode()) for t in texts[2:]]
+    assert hash_all(pa.array([], pa.string())).tolist() == []
+
+
 @pytest.mark.parametrize("folder, partitions, chunk", [("odd", 150, 1 << 20), ("odd", 7, 50)])
 def test_reloaded_topics_keep_each_key_in_order(spark, tables_root, folder, partitions, chunk):
     topics = jobs.input_topics(spark, f"{tables_root}/{folder}")
