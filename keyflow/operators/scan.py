@@ -21,6 +21,9 @@ consecutive positions and computes a two-level prefix:
 3. A window per ``(group, chunk)`` adds the running value inside the chunk to
    its carry.
 
+Inputs of more than ``rows_per_chunk`` rows are spread over so many tasks that each
+scans about that many at most, so a task's memory does not grow with the input.
+
 Chunks are ranges of the leading ordering column, so chunk order agrees with
 row order and equal positions never straddle two chunks.
 """
@@ -114,6 +117,17 @@ def in_chunks(df: DataFrame, split_on: str, cuts: list[tuple[list[str], DataFram
     return df
 
 
+def _spread(df: DataFrame, columns: list[str], rows: int, rows_per_chunk: int) -> DataFrame:
+    """``df`` partitioned by ``columns``, in tasks of about ``rows_per_chunk`` rows at most.
+
+    Small inputs leave the number of tasks to adaptive execution, which goes by their
+    compressed size; a scan holds its rows uncompressed and more than once."""
+    if rows <= rows_per_chunk:
+        return df.repartition(*columns)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // rows_per_chunk)), *columns)
+
+
 def ordered_scan(
     df: DataFrame,
     by: list[str],
@@ -139,9 +153,10 @@ def ordered_scan(
     docstring.
     """
     cuts = chunk_cuts(df, by, split_on, rows_per_chunk, broadcast_limit)
+    size = df.count()
 
     if not cuts:
-        rows = df.repartition(*by)
+        rows = _spread(df, by, size, rows_per_chunk)
         if distinct:
             rows = rows.distinct()
         window = Window.partitionBy(*by).orderBy(*order)
@@ -151,7 +166,7 @@ def ordered_scan(
         return rows
 
     parts = [*by, "_chunk"]
-    chunked = in_chunks(df, split_on, cuts).repartition(*parts)
+    chunked = _spread(in_chunks(df, split_on, cuts), parts, size, rows_per_chunk)
     if distinct:
         chunked = chunked.distinct()
     split = chunked.where(F.col("_chunk").isNotNull())

@@ -13,6 +13,8 @@ from keyflow.plans.topic_health import distinct_labelled, labelled
 from keyflow.sources.partitioner import key_partition
 
 DAY_MS = 86_400_000
+#: Rows that carry several running values of other tables take much more memory each.
+WIDE_ROWS_PER_CHUNK = DEFAULT_ROWS_PER_CHUNK // 4
 
 
 def daily_table_deltas(tables: dict[str, DataFrame]) -> DataFrame:
@@ -63,7 +65,7 @@ def reload_topics(
     )
 
 
-def events_with_context(topics: dict[str, DataFrame], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def events_with_context(topics: dict[str, DataFrame], rows_per_chunk: int = WIDE_ROWS_PER_CHUNK) -> DataFrame:
     """All A, B and E events, each with its key's C value, D value and total of
     trimmed E lengths as of the event's time.
 

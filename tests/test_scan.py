@@ -81,3 +81,13 @@ def test_outlying_position_leaves_chunks_near_the_budget(spark):
     scanned = ordered_scan(rows, ["key"], ["t"], [Running("n", "sum", "one")], "t", rows_per_chunk=1_000)
     wrong = scanned.where(F.col("n") != F.when(F.col("t") == 10**12, 20_000).otherwise(F.col("t")))
     assert (scanned.count(), wrong.count()) == (20_000, 0)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    scan = lambda df, chunk: ordered_scan(df, ["k"], ["t"], [Running("n", "sum", "t")], split_on="t", rows_per_chunk=chunk)
+    light = spark.range(1000).selectExpr("id % 100 as k", "id as t")
+    heavy = light.unionByName(spark.range(1000, 1200).selectExpr("7L as k", "id as t"))
+    for df in (light, heavy):
+        found = scan(df, 50)
+        assert found.rdd.getNumPartitions() >= df.count() // 50
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, scan(df, 1 << 20).collect()))
