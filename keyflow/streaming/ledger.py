@@ -147,9 +147,10 @@ def run_first(ledger: Ledger, rows: DataFrame, step: Callable[[Ledger, DataFrame
     """Run ``step`` over bounded ``rows`` that come before the stream.
 
     The stream's first micro-batch then goes on from its tables.  Does nothing if the
-    ledger has a commit already."""
+    ledger has a commit already.  ``rows`` may be read more than once and should come
+    from files; unlike a micro-batch they are not copied first."""
     if ledger.sequence == 0:
-        step(ledger, ledger.keep("incoming", rows))
+        step(ledger, rows)
         ledger.commit()
 
 
@@ -166,12 +167,14 @@ def first_deliveries(ledger: Ledger, rows: DataFrame) -> DataFrame:
 
     What was seen is kept as the bits of one integer for each block of 64 offsets.
     Full blocks are all alike and take almost no space, so the memory grows with the
-    gaps in the offsets more than with the records, and nothing is forgotten."""
+    gaps in the offsets more than with the records, and nothing is forgotten.  Rows move
+    once, to their block, where copies among them and earlier records are both found."""
     block, bit = F.shiftright("offset", 6), F.expr("shiftleft(1L, cast(offset & 63 as int))")
-    placed = rows.distinct().withColumns({"_block": block, "_bit": bit})
+    placed = rows.withColumn("_block", block).repartition("topic", "partition", "_block").distinct()
     seen = _merge_seen(ledger.read("seen", SEEN_SCHEMA)).withColumnsRenamed({"topic": "_topic", "partition": "_partition"})
     same = [F.col("topic") == F.col("_topic"), F.col("partition") == F.col("_partition"), F.col("_block") == F.col("block")]
-    fresh = ledger.keep("fresh", placed.join(seen, [*same, F.expr("offsets & _bit <> 0")], "left_anti"))
-    marks = fresh.select("topic", "partition", F.col("_block").alias("block"), F.col("_bit").alias("offsets"))
+    known = F.col("offsets").bitwiseAND(bit) != 0
+    fresh = ledger.keep("fresh", placed.join(seen, [*same, known], "left_anti").drop("_block"))
+    marks = fresh.select("topic", "partition", block.alias("block"), bit.alias("offsets"))
     ledger.add("seen", _merge_seen(marks), _merge_seen)
-    return fresh.drop("_block", "_bit")
+    return fresh
