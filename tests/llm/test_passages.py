@@ -53,6 +53,21 @@ def test_real_tables(spark, small_docs):
     assert got == dict(zip([r.doc_id for r in rows], removed_by_hand([(r.text or "").encode() for r in rows], 400)))
 
 
+def test_clean_texts_and_shorter_repeats_stay_whole(spark):
+    # Made-up texts; pairs of them share one passage of 305, 399, 400 or 539 bytes.
+    rnd = random.Random(8)
+    write = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    texts = []
+    for size in (305, 399, 400, 539):
+        shared = write(size)
+        texts += [f"{write(350)}1{shared}2{write(350)}", f"3{shared}4"]
+    texts.append(write(1200))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.removal_report(docs).orderBy("doc_id").collect()
+    assert [r.n_bytes for r in got] == [len(t) for t in texts]
+    assert [r.n_removed for r in got] == [0, 0, 0, 0, 400, 400, 539, 539, 0]
+
+
 def test_documents_keep_their_columns(spark):
     same = "é" * 250
     rows = [(1, "a" + same, 7, 1, "p"), (2, same + "b", 7, 1, "p"), (3, None, None, 1, "q"), (3, "own", 3, 1, "q")]
