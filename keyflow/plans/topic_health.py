key_variants: count keys once and store the records they select

Symptom: key_variants read the five topics again for each of its three pair counts, and twice more for each count's group sizes.
Evidence: on 2.7 million records (0.08 GB) it read 29,403,042 rows and shuffled 695 MB; the plan had 125 exchanges and 29 sort-merge joins.
Fix: the records per key, and the A and B records whose keys have variants, are written to the checkpoint folder once; all later steps read these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1982 -> 736 s, shuffle 7.55 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 624 -> 218 MB; at 6 GB of input CPU 9316 -> 2589 s, shuffle 47.04 -> 16.85 GB, spill 0.00 -> 0.00 GB, read 23.33 -> 7.18 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 1281 -> 436 MB; with hot keys, at 1 GB of input CPU 3470 -> 841 s, shuffle 13.62 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 1.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 506 -> 218 MB.

@@ -176,13 +176,14 @@ def key_variants(
     zeros, with the pairs of A and B records that each one misses for it.
 
     Missed pairs are those of equal base keys less those of equal keys, counted
-    from both sides without forming them."""
+    from both sides without forming them.  The counts per key, and the A and B records
+    whose keys have variants, are stored: each is used several times."""
     counts = distinct_labelled(topics).where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    counts = counts.withColumn("base_key", base_key("key"))
+    counts = counts.withColumn("base_key", base_key("key")).checkpoint()
     shared = counts.groupBy("base_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("base_key")
     variants = counts.join(shared, "base_key")
     a, b = (
-        _joinable(topics[t]).withColumn("base_key", base_key("key")).join(shared, "base_key", "left_semi")
+        _joinable(topics[t]).withColumn("base_key", base_key("key")).join(shared, "base_key", "left_semi").checkpoint()
         for t in ("input-a", "input-b")
     )
     alike = partner_counts(a, b, "base_key", within_ms, rows_per_chunk).unionByName(

@@ -5,10 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import records, rows_of, sorted_rows
+from helpers import BASE_MS, records, rows_of, sorted_rows, write_records
 from keyflow.operators.joins import asof_join
 from keyflow.operators.scan import Running, ordered_scan
 from keyflow.plans import primary, topic_health
+from keyflow.sources.topics import read_topic
 
 
 def _events(spark, n=600, seed=3):
@@ -68,6 +69,18 @@ def test_join_fanout_counts_pairs_without_forming_them(spark):
     assert {r.key: r.pairs for r in out.collect()} == expected
 
 
+def test_key_variants_leave_the_topics_once_counted(spark, tmp_path):
+    """The result rests on stored counts, so using it does not read the topics again."""
+    a = [(0, 1, BASE_MS, "7", "x"), (0, 1, BASE_MS, "7", "x"), (0, 2, BASE_MS, None, "x"), (0, 3, BASE_MS, " 7", None), (0, 4, BASE_MS, "8", "x")]
+    b = [(0, 1, BASE_MS, "007", "y"), (0, 2, BASE_MS, "7", "y"), (0, 3, BASE_MS + 3_600_001, "07", "y")]
+    for name, rows in (("a", a), ("b", b), ("c", [])):
+        write_records(tmp_path, name, rows)
+    out = topic_health.key_variants({f"input-{t}": read_topic(spark, f"{tmp_path}/{t}.parquet") for t in "abc"})
+    expected = [(" 7", "7", 1, 0), ("007", "7", 1, 1), ("07", "7", 1, 0), ("7", "7", 2, 1)]
+    assert rows_of(out, "key", "base_key", "records", "missed_pairs") == expected
+    assert out.inputFiles() == []
+
+
 def test_outlying_position_leaves_chunks_near_the_budget(spark):
     from pyspark.sql import functions as F
 
