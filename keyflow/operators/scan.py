output_topic_lag: size groups in one pass and store reused progress

Symptom: output_topic_lag read each topic three times to compute its progress, and C and E up to three times more for the lookup and the running totals.
Evidence: on 2.7 million records (0.08 GB) it read 13,802,287 rows and shuffled 470 MB with 46 exchanges; one pass only looked for heavy groups, another only counted rows.
Fix: ordered_scan gets the row count and the largest group from one aggregate; the progress of C and E is stored once, and the pairs' texts, which no lag needs, stay out of the lookup.
Effect: at 1 GB of input CPU 1298 -> 939 s, shuffle 6.94 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 1.73 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 672 -> 638 MB; at 6 GB of input CPU 4449 -> 3044 s, shuffle 44.33 -> 22.37 GB, spill 0.00 -> 0.00 GB, read 26.39 -> 11.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 1183 -> 974 s, shuffle 6.92 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.70 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 672 -> 638 MB.

@@ -5,13 +5,13 @@ task.  When one key (or one log partition) holds a third of all rows, that
 task is the job.  ``ordered_scan`` splits heavy groups into chunks of
 consecutive positions and computes a two-level prefix:
 
-1. A cheap aggregate counts rows per group and finds its position range.
-   Groups with more than ``rows_per_chunk`` rows are cut into equal ranges that
-   would hold about that many rows if positions were spread evenly.  Ranges
-   that still hold over twice as many are cut again by their own positions,
-   until all fit or hold a single position.  The tables of cuts have at most
-   ``rows / rows_per_chunk`` rows; each is stored once, and broadcast only when
-   that count is under ``broadcast_limit``.
+1. A cheap aggregate counts rows per group.  Only when a group has more than
+   ``rows_per_chunk`` rows, position ranges are looked at: heavy groups are cut
+   into equal ranges that would hold about that many rows if positions were
+   spread evenly.  Ranges that still hold over twice as many are cut again by
+   their own positions, until all fit or hold a single position.  The tables of
+   cuts have at most ``rows / rows_per_chunk`` rows; each is stored once, and
+   broadcast only when that count is under ``broadcast_limit``.
 2. Rows are hash partitioned once on ``(group, chunk)``.  Chunk totals of the
    heavy groups are aggregated, a small window over them gives every chunk
    of a heavy group the total of all chunks before it (the carry), and the
@@ -99,11 +99,10 @@ def chunk_cuts(
     found: list[tuple[list[str], DataFrame]] = []
     rest, keys, limit = df, by, rows_per_chunk
     while True:
-        cuts = _oversized(rest, keys, split_on, rows_per_chunk, limit)
+        cuts = _oversized(rest, keys, split_on, rows_per_chunk, limit).checkpoint()
         n = cuts.count()
         if n == 0:
             return found
-        cuts = cuts.checkpoint()
         found.append((keys, F.broadcast(cuts) if n <= broadcast_limit else cuts))
         rest = in_chunks(df, split_on, found).where(F.col("_chunk").isNotNull())
         keys, limit = [*by, "_chunk"], 2 * rows_per_chunk
@@ -152,8 +151,9 @@ def ordered_scan(
     window; otherwise heavy groups are split as described in the module
     docstring.
     """
-    cuts = chunk_cuts(df, by, split_on, rows_per_chunk, broadcast_limit)
-    size = df.count()
+    groups = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    size, largest = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.max("_n"), F.lit(0))).first()
+    cuts = chunk_cuts(df, by, split_on, rows_per_chunk, broadcast_limit) if largest > rows_per_chunk else []
 
     if not cuts:
         rows = _spread(df, by, size, rows_per_chunk)

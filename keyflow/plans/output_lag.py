@@ -51,22 +51,24 @@ def lag_summary(lags: DataFrame, share: int = 99, rows_per_chunk: int = DEFAULT_
 
 def output_topic_lag(topics: dict[str, DataFrame], pairs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Lag per output topic and partition (of the A, D or E record) over the whole
-    history of the input ``topics``.  ``pairs`` are the correlated A and B records."""
+    history of the input ``topics``.  ``pairs`` are the correlated A and B records.
+
+    The progress of C and E is stored, because the scans after it read it more than once."""
     a, b, c, d, e = (source_progress(topics[f"input-{t}"], rows_per_chunk) for t in "abcde")
     # The lookup carries the version's progress along with the value it tests.
     value = F.when(F.col("value").isNotNull(), F.col("progress").cast("string"))
-    versions = enrichment_table(c).withColumn("value", value)
-    hits = asof_join(pairs, versions, "ts_ms", rows_per_chunk=rows_per_chunk).withColumn("c_progress", F.col("table_value").cast("bigint"))
+    versions = enrichment_table(c).select("key", "partition", "offset", "ts", value.alias("value")).checkpoint()
+    hits = asof_join(pairs.drop("value"), versions, "ts_ms", rows_per_chunk=rows_per_chunk).withColumn("c_progress", F.col("table_value").cast("bigint"))
     for side, df in (("a", a), ("b", b)):
         df = df.select(F.col("partition").alias(f"{side}_partition"), F.col("offset").alias(f"{side}_offset"), F.col("progress").alias(f"{side}_progress"))
         hits = hits.join(df, [f"{side}_partition", f"{side}_offset"])
     out_a = _lags(F.greatest("a_progress", "b_progress", "c_progress"), F.col("ts_ms"), "output-a", hits.withColumnRenamed("a_partition", "partition"))
     out_b = _lags(F.col("progress"), F.col("t"), "output-b", d.where(F.col("key").isNotNull()))
     # The time of a running total is the greatest of its key so far.
-    keyed = e.where(F.col("key").isNotNull())
+    keyed = e.where(F.col("key").isNotNull()).select("key", "partition", "offset", "t", "progress").checkpoint()
     totals = ordered_scan(
-        keyed.select("key", "partition", "offset", "t", "progress"), by=["key"], order=["offset", "partition"],
-        measures=[Running("ts_ms", "max", "t")], split_on="offset", rows_per_chunk=rows_per_chunk,
+        keyed, by=["key"], order=["offset", "partition"], measures=[Running("ts_ms", "max", "t")],
+        split_on="offset", rows_per_chunk=rows_per_chunk,
     )
     out_c = _lags(F.col("progress"), F.col("ts_ms"), "output-c", totals)
     return lag_summary(out_a.unionByName(out_b).unionByName(out_c), rows_per_chunk=rows_per_chunk)

@@ -57,3 +57,15 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     for t in ["input_a", "input_b", "input_c", "input_d", "input_e", "wire_log", "topic_catalog"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
+
+
+def counting_reads(df):
+    """``df``, and a counter of the rows that were read from it by all uses so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read

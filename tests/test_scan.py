@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import BASE_MS, records, rows_of, sorted_rows, write_records
+from helpers import BASE_MS, counting_reads, records, rows_of, sorted_rows, write_records
 from keyflow.operators.joins import asof_join
 from keyflow.operators.scan import Running, ordered_scan
 from keyflow.plans import primary, topic_health
@@ -96,6 +96,17 @@ def test_outlying_position_leaves_chunks_near_the_budget(spark):
     assert (scanned.count(), wrong.count()) == (20_000, 0)
 
 
+def test_group_sizes_take_one_pass(spark):
+    """One pass to size the groups, null keys and repeated rows included, and one to scan them."""
+    rows = [(None, 1), (None, 2), ("k", 1), ("k", 1), ("k", 3)]
+    df, read = counting_reads(spark.createDataFrame(rows, "k string, t long"))
+    out = ordered_scan(df, ["k"], ["t"], [Running("n", "sum", "t")], "t", distinct=True)
+    assert rows_of(out, "k", "t", "n") == [("k", 1, 1), ("k", 3, 4), (None, 1, 1), (None, 2, 3)]
+    assert read.value == 2 * len(rows)
+    empty = ordered_scan(df.limit(0), ["k"], ["t"], [Running("n", "sum", "t")], "t")
+    assert empty.collect() == []
+
+
 def test_tasks_follow_the_number_of_rows(spark):
     scan = lambda df, chunk: ordered_scan(df, ["k"], ["t"], [Running("n", "sum", "t")], split_on="t", rows_per_chunk=chunk)
     light = spark.range(1000).selectExpr("id % 100 as k", "id as t")
