@@ -100,14 +100,13 @@ def lookup_changes(
     now = ledger.batch_id
     new_versions = versions.where(F.col("key").isNotNull()).select("key", "ts", "offset", "partition", "value")
     new_versions = ledger.add("versions", new_versions.withColumn("batch", F.lit(now).cast("bigint")))
-    asked = events.withColumn("answered", F.lit(False))
     if correct:
         since = new_versions.groupBy("key").agg(F.min(epoch_millis("ts")).alias("since"))
         again = ledger.read("events", events.schema).join(since, "key").where("ts_ms >= since")
-        asked = asked.unionByName(again.select(*columns, F.lit(True).alias("answered")))
-    asked = ledger.keep("asked", asked)
-    if correct:
-        ledger.add("events", asked.where("not answered").select(*columns))
+        again = ledger.keep("again", again.select(*columns, F.lit(True).alias("answered")))
+        asked = ledger.add("events", events).withColumn("answered", F.lit(False)).unionByName(again)
+    else:
+        asked = ledger.keep("asked", events.withColumn("answered", F.lit(False)))
 
     version = F.struct(epoch_millis("ts").alias("t"), "offset", "partition", "value", "batch")
     table = ledger.read("versions", VERSION_SCHEMA).join(asked.select("key").distinct(), "key", "left_semi")

@@ -115,9 +115,11 @@ class Ledger:
         return [folder for folder, _ in self.tables.get(name, [])]
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """A table as of now; empty if nothing was ever added."""
+        """A table as of now; empty if nothing was ever added.
+
+        The limit tells the optimizer so, which then leaves out joins with such a table."""
         folders = self.folders(name)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
 
 
 def start_steps(

@@ -424,7 +424,7 @@ def _counted(ledger: Ledger, stage: str, rows: DataFrame, count: bool) -> DataFr
 def enrich_with_corrections(ledger: Ledger, rows: DataFrame, count: bool = False) -> None:
     """One micro-batch of the flagship job over labelled records of A, B and C."""
     records = first_deliveries(ledger, rows.where("topic <> 'input_c'"))
-    lanes = {t: ledger.keep(t, primary.normalized_lane(of_topic(records, f"input_{t}"))) for t in "ab"}
+    lanes = {t: primary.normalized_lane(of_topic(records, f"input_{t}")) for t in "ab"}
     for t, lane in lanes.items():
         _counted(ledger, f"Incoming stream{t.upper()}", of_topic(rows, f"input_{t}"), count)
         _counted(ledger, f"Processed stream{t.upper()}", lane, count)
